@@ -47,7 +47,7 @@ def distribution(values: DataFrame, group_cols: list[str], value: str, extra: di
         at(F.floor(n / 2)).alias("p50"),
         at(F.floor(3 * n / 4)).alias("p75"),
         F.max(v).alias("max"),
-        (F.sum(v.cast("decimal(38,0)") * F.col("__c")) / F.first(n)).cast("double").alias("mean"),
+        (F.sum(v.cast("bigint") * F.col("__c")).cast("double") / F.first(n)).alias("mean"),
         *[agg.alias(name) for name, agg in extra.items()],
     )
     return out.select(

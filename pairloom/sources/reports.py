@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 # Ship this module's task functions by value, so Python workers need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-METRIC_SCHEMA = "report_id bigint, metric string, value double"
+# Values cross the Arrow boundary as text: pandas would turn NaN into a missing value.
+METRIC_SCHEMA = "report_id bigint, metric string, value string"
 STATUS_SCHEMA = "report_id bigint, readable boolean, error string"
 
 
@@ -59,9 +60,9 @@ def _flatten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for metric, value in _numeric_leaves(doc, ""):
                 ids.append(rid)
                 metrics.append(metric)
-                values.append(value)
-        yield pd.DataFrame({"report_id": pd.Series(ids, dtype="int64"), "metric": metrics,
-                            "value": pd.Series(values, dtype="float64")})
+                values.append(repr(value))
+        yield pd.DataFrame({"report_id": pd.Series(ids, dtype="int64"), "metric": pd.Series(metrics, dtype=object),
+                            "value": pd.Series(values, dtype=object)})
 
 
 def _status(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -80,7 +81,9 @@ def report_metrics(reports: DataFrame) -> DataFrame:
     """One row per readable report and numeric leaf outside 'samples': dotted key path and value."""
     leaves = reports.select("report_id", "body").mapInPandas(_flatten, METRIC_SCHEMA)
     meta = reports.select("report_id", "run_id", "path", "written_at")
-    return meta.join(leaves, "report_id").select("report_id", "run_id", "path", "written_at", "metric", "value")
+    return meta.join(leaves, "report_id").select(
+        "report_id", "run_id", "path", "written_at", "metric", F.col("value").cast("double").alias("value")
+    )
 
 
 def report_quarantine(reports: DataFrame) -> DataFrame:
