@@ -215,3 +215,25 @@ def accuracy_summary(deltas: DataFrame, delta_col: str = "delta") -> DataFrame:
         F.coalesce(F.avg(d), F.lit(0.0)).cast("double").alias("mean_score_delta"),
         n.cast("bigint").alias("num_eval"),
     )
+
+
+def first_turn_accuracy(rows: DataFrame, reward_model=standin_reward) -> DataFrame:
+    """Reward agreement on prompt + first assistant reply of each branch; rows without one are skipped.
+
+    ``rows`` are pairs already cut to the evaluation cap, so the cap applies
+    before skipping and skipped rows leave the denominator.
+    """
+    from pairloom.operators.turns import first_turn_pairs
+
+    firsts = first_turn_pairs(rows, keep_unusable=True)
+    kept = F.col("usable")
+    delta = F.when(kept, reward_model(conv.render(F.col("chosen"))) - reward_model(conv.render(F.col("rejected"))))
+    d = F.col("delta")
+    n = F.count_if(kept)
+    return firsts.select("usable", delta.alias("delta")).agg(
+        F.coalesce(F.try_divide(F.count_if(kept & F.coalesce((d > 0) & ~F.isnan(d), F.lit(False))), n), F.lit(0.0))
+        .cast("double").alias("accuracy"),
+        F.coalesce(F.avg(F.when(kept, d)), F.lit(0.0)).cast("double").alias("mean_score_delta"),
+        n.cast("bigint").alias("num_eval"),
+        F.count_if(~kept).cast("bigint").alias("skipped"),
+    )

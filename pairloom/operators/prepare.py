@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.jsonconv import validate_conversations
 from pairloom.session import materialize
-from pairloom.sources.shards import NoRowsError, NoShardsError, raw_rows, source_of
+from pairloom.sources.shards import NoRowsError, raw_rows, source_of
 
 PAIR_COLUMNS = ["pair_id", "source", "thread_id", "prompt", "chosen", "rejected", "score_delta", "crawled_at"]
 
@@ -258,7 +258,7 @@ def load_pairs(
     counts = {r["status"]: r["count"] for r in staged.groupBy("status").count().collect()}
     loaded = sum(counts.values())
     if loaded == 0:
-        raise NoShardsError(f"no raw rows loaded for source prefix {source!r}")
+        raise NoRowsError(f"no raw rows loaded for source prefix {source!r}")
     kept_n = counts.get("kept", 0)
     if kept_n == 0:
         raise AllFilteredError(

@@ -117,21 +117,7 @@ def reward_accuracy(spark: SparkSession, tables_dir: str, max_samples: int | Non
 def first_turn_accuracy(spark: SparkSession, tables_dir: str, max_samples: int | None = None,
                         reward_model=inf.standin_reward) -> DataFrame:
     """Reward agreement on first replies; the cap applies before unusable rows are skipped."""
-    rows = turns.first_turn_pairs(test_rows(spark, tables_dir, max_samples), keep_unusable=True)
-    delta = F.when(
-        F.col("usable"),
-        reward_model(conv.render(F.col("chosen"))) - reward_model(conv.render(F.col("rejected"))),
-    )
-    d = F.col("delta")
-    kept = F.col("usable")
-    n = F.count_if(kept)
-    return rows.select("usable", delta.alias("delta")).agg(
-        F.coalesce(F.try_divide(F.count_if(kept & F.coalesce((d > 0) & ~F.isnan(d), F.lit(False))), n), F.lit(0.0))
-        .cast("double").alias("accuracy"),
-        F.coalesce(F.avg(F.when(kept, d)), F.lit(0.0)).cast("double").alias("mean_score_delta"),
-        n.cast("bigint").alias("num_eval"),
-        F.count_if(~kept).cast("bigint").alias("skipped"),
-    )
+    return inf.first_turn_accuracy(test_rows(spark, tables_dir, max_samples), reward_model)
 
 
 def score_generations(spark: SparkSession, tables_dir: str, num_samples: int | None = None,

@@ -7,8 +7,6 @@ from a folder of shard files, where the name comes from the file itself.
 
 from __future__ import annotations
 
-import glob as _glob
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
@@ -83,13 +81,13 @@ def read_shard_folder(spark: SparkSession, folder: str, source: str | None = Non
     when the files lack ``pair_id`` it is derived from the file name and row
     position, which is stable for a given file.
     """
-    pattern = f"{folder.rstrip('/')}/{_glob_escape(source or '')}*.parquet"
-    try:
-        df = spark.read.parquet(pattern)
-    except Exception as err:  # Spark raises PATH_NOT_FOUND for a glob matching nothing
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            raise NoShardsError(f"no parquet shards in {folder} for source {source!r}") from err
-        raise
+    folder = folder.rstrip("/")
+    df = _read_glob(spark, f"{folder}/*.parquet", NoShardsError(f"no parquet shards in {folder}"))
+    if source:
+        df = _read_glob(
+            spark, f"{folder}/{_glob_escape(source)}*.parquet",
+            NoRowsError(f"no shard in {folder} starts with source {source!r}"),
+        )
     file_name = F.col("_metadata.file_name")
     if "pair_id" not in df.columns:
         df = df.withColumn("pair_id", F.xxhash64(file_name, F.col("_metadata.row_index")))
@@ -100,9 +98,14 @@ def read_shard_folder(spark: SparkSession, folder: str, source: str | None = Non
     return raw_rows(df)
 
 
-def list_shard_files(folder: str, source: str | None = None) -> list[str]:
-    """Shard files in a local folder, sorted by name; used to report empty shards."""
-    return sorted(_glob.glob(f"{_glob.escape(folder.rstrip('/'))}/{_glob.escape(source or '')}*.parquet"))
+def _read_glob(spark: SparkSession, pattern: str, missing: Exception) -> DataFrame:
+    try:
+        return spark.read.parquet(pattern)
+    except Exception as err:
+        # A glob that matches nothing raises PATH_NOT_FOUND; report it as the loader's own error.
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            raise missing from err
+        raise
 
 
 def shard_counts(raw: DataFrame) -> DataFrame:
