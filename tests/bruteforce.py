@@ -944,3 +944,22 @@ def q_report_overwrites(d):
         lost = sorted({r["run_id"] for r in rs if r is not surv and r["run_id"] is not None and r["run_id"] != surv["run_id"]})
         out.append((path, len(rs), len(runs), surv["report_id"], tuple(lost)))
     return out
+
+
+def q_quarantine_bad_rows(d):
+    out = []
+    for r in rows(d, "trajectories"):
+        col, reason, _ = decode(r)
+        if reason:
+            out.append((r["pair_id"], r["shard"], naive(r["crawled_at"]), col, reason))
+    return out
+
+
+def q_load_pairs(d):
+    return [(r["pair_id"], r["source"], r["thread_id"], _conv_t(r["prompt"]), _conv_t(r["chosen"]),
+             _conv_t(r["rejected"]), r["score_delta"], naive(r["crawled_at"]), r["split"], r["order_key"])
+            for r in load_pairs(d)]
+
+
+def q_split_pairs(d):
+    return [(r["pair_id"], naive(r["crawled_at"]), r["order_key"], r["split"]) for r in load_pairs(d)]

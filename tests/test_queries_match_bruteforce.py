@@ -13,6 +13,9 @@ CASES = {
     "scan_source": (loading.scan_source, B.q_scan_source),
     "shard_counts": (loading.shard_counts, B.q_shard_counts),
     "parse_pairs": (loading.parse_pairs, B.q_parse_pairs),
+    "quarantine_bad_rows": (loading.quarantine_bad_rows, B.q_quarantine_bad_rows),
+    "load_pairs": (loading.load_pairs, B.q_load_pairs),
+    "split_pairs": (loading.split_pairs, B.q_split_pairs),
     "filter_score_delta": (loading.filter_score_delta, B.q_filter_score_delta),
     "filter_stats": (loading.filter_stats, B.q_filter_stats),
     "split_counts": (loading.split_counts, B.q_split_counts),
