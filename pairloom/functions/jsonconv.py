@@ -25,6 +25,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairloom.session import spread
+
 # Ship this module's task functions by value, so Python workers need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -108,7 +110,7 @@ def validate_conversations(
     """
     if not 1 <= len(columns) <= len(_SLOTS):
         raise ValueError("one to three conversation columns can be decoded at once")
-    staged = df.withColumn("__d", _decoder(tuple(columns))(*[F.col(c) for c in columns]))
+    staged = spread(df).withColumn("__d", _decoder(tuple(columns))(*[F.col(c) for c in columns]))
     null_score = F.col(score_col).isNull() if score_col else F.lit(False)
     conv_bad = F.col("__d.reason").isNotNull()
     bad_column = F.when(conv_bad, F.col("__d.bad_column")).when(null_score, F.lit(score_col))

@@ -1,15 +1,20 @@
-"""MAUVE: how close generated texts are to human texts, from clustered embeddings.
-
-Embeddings of both sets are L2-normalised together, projected onto the
-principal components that explain ``variance`` of their spread, and
-quantised with k-means into ``max(2, round(min(nP, nQ) / 10))`` buckets
-(capped by ``max_clusters``, since it grows with the data). With bucket
-histograms p (human) and q (generated) and r = w*p + (1-w)*q for weights w
-in (0, 1), the divergence curve is the points
-(exp(-s*KL(q||r)), exp(-s*KL(p||r))) between (1, 0) and (0, 1); MAUVE is the
-area under it by trapezoids in weight order. Empty buckets add 0 to a
-divergence. The fit uses Spark ML (distributed PCA and k-means); the curve is
-computed over the bucket histogram, whose size is the bucket count.
+"""MAUVE: how close each run's generated texts are to human texts, from clustered embeddings.
+
+Embeddings of the human texts (P) and of every run's generations are
+L2-normalised together, projected onto the principal components that explain
+``variance`` of their spread, and quantised with k-means into
+``max(2, round(min(nP, nQ) / 10))`` buckets, with nQ the generations of all
+runs and the count capped by ``max_clusters`` since it grows with the data.
+All runs share this one quantisation, so their scores are comparable and the
+fit runs once however many runs there are.
+
+Per run, with bucket histograms p (human) and q (its generations) and
+r = w*p + (1-w)*q for weights w in (0, 1), the divergence curve is the
+points (exp(-s*KL(q||r)), exp(-s*KL(p||r))) between (1, 0) and (0, 1), and
+MAUVE is the area under it by trapezoids in weight order. Empty buckets add
+0 to a divergence. Buckets where only the human side has mass add
+p*log(1/w) to KL(p||r), so they are summed in closed form and a run's rows
+are only its own buckets.
 """
 
 from __future__ import annotations
@@ -21,69 +26,92 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pairloom.session import materialize
+
+EMPTY_SCHEMA = "run_id string, mauve double, num_generations bigint, num_references bigint"
+
 
 def cluster_count(n_p: int, n_q: int, max_clusters: int) -> int:
     return int(min(max_clusters, max(2, round(min(n_p, n_q) / 10))))
 
 
-def quantize(embedded: DataFrame, k: int, variance: float = 0.9, seed: int = 25, max_iter: int = 100) -> DataFrame:
-    """Cluster id per row of (origin, id, embedding) after normalising and PCA."""
-    vec = embedded.select("origin", "id", array_to_vector(F.col("embedding")).alias("raw"))
+def quantize(embedded: DataFrame, k: int, variance: float = 0.9, seed: int = 25, max_iter: int = 20) -> DataFrame:
+    """Cluster id per row of (run_id, id, embedding) after normalising and PCA.
+
+    The embeddings and the projected features are written once, so the
+    iterative fits re-read small tables instead of re-running the embedder.
+    """
+    embedded = materialize(embedded, "mauve_embeddings")
+    vec = embedded.select("run_id", "id", array_to_vector(F.col("embedding")).alias("raw"))
     normed = Normalizer(inputCol="raw", outputCol="unit", p=2.0).transform(vec)
     dims = len(embedded.select("embedding").first()["embedding"])
     pca = PCA(k=dims, inputCol="unit", outputCol="pcs").fit(normed)
     explained = np.cumsum(np.asarray(pca.explainedVariance.toArray()))
     keep = int(np.searchsorted(explained, variance * explained[-1] - 1e-12) + 1) if explained[-1] > 0 else dims
-    projected = pca.transform(normed).select(
-        "origin", "id", array_to_vector(F.slice(vector_to_array("pcs"), 1, keep)).alias("features")
-    )
+    projected = materialize(
+        pca.transform(normed).select("run_id", "id", F.slice(vector_to_array("pcs"), 1, keep).alias("features")),
+        "mauve_features",
+    ).select("run_id", "id", array_to_vector(F.col("features")).alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(projected)
-    return model.transform(projected).select("origin", "id", "cluster")
+    return model.transform(projected).select("run_id", "id", "cluster")
 
 
 def mauve_from_clusters(clusters: DataFrame, scaling: float = 5.0, n_weights: int = 25) -> DataFrame:
-    """MAUVE from (origin in {'human', 'generation'}, cluster) rows."""
-    totals = clusters.groupBy("origin").agg(F.count(F.lit(1)).alias("n"))
-    hist = clusters.groupBy("cluster").agg(
-        F.count_if(F.col("origin") == "human").alias("cp"), F.count_if(F.col("origin") == "generation").alias("cq")
+    """MAUVE per run from (run_id, cluster) rows; human rows have a null run_id."""
+    human = clusters.filter(F.col("run_id").isNull())
+    gens = clusters.filter(F.col("run_id").isNotNull())
+    n_p = human.select(F.count(F.lit(1))).scalar()
+    p = human.groupBy("cluster").agg((F.count(F.lit(1)) / n_p).alias("p"))
+    per_run = gens.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_q"))
+    q = (
+        gens.groupBy("run_id", "cluster").agg(F.count(F.lit(1)).alias("c"))
+        .join(per_run, "run_id")
+        .select("run_id", "cluster", (F.col("c") / F.col("n_q")).alias("q"))
     )
-    n_p = totals.filter(F.col("origin") == "human").select("n").scalar()
-    n_q = totals.filter(F.col("origin") == "generation").select("n").scalar()
-    probs = hist.select("cluster", (F.col("cp") / n_p).alias("p"), (F.col("cq") / n_q).alias("q"))
+    buckets = q.join(p, "cluster", "left").fillna(0.0, subset=["p"])
     weights = np.linspace(1e-6, 1 - 1e-6, n_weights).tolist()
-    grid = probs.select("p", "q", F.explode(F.array(*[F.lit(w) for w in weights])).alias("w"))
+    grid = buckets.select("run_id", "p", "q", F.explode(F.array(*[F.lit(w) for w in weights])).alias("w"))
     r = F.col("w") * F.col("p") + (F.lit(1.0) - F.col("w")) * F.col("q")
 
-    def kl(a):
-        return F.sum(F.when(a > 0, a * F.log(a / r)).otherwise(F.lit(0.0)))
+    def term(a):
+        return F.when(a > 0, a * F.log(a / r)).otherwise(F.lit(0.0))
 
-    curve = grid.groupBy("w").agg(kl(F.col("q")).alias("kl_q"), kl(F.col("p")).alias("kl_p")).select(
-        "w", F.exp(-scaling * F.col("kl_q")).alias("x"), F.exp(-scaling * F.col("kl_p")).alias("y")
+    sums = grid.groupBy("run_id", "w").agg(
+        F.sum(term(F.col("q"))).alias("kl_q"), F.sum(term(F.col("p"))).alias("kl_p_shared"), F.sum("p").alias("p_shared")
+    )
+    kl_p = F.col("kl_p_shared") + (F.lit(1.0) - F.col("p_shared")) * -F.log(F.col("w"))
+    curve = sums.select(
+        "run_id", "w", F.exp(-scaling * F.col("kl_q")).alias("x"), F.exp(-scaling * kl_p).alias("y")
     )
-    ends = curve.sparkSession.createDataFrame([(-1.0, 1.0, 0.0), (2.0, 0.0, 1.0)], "w double, x double, y double")
+    ends = per_run.select(
+        "run_id", F.explode(F.array(F.struct(F.lit(-1.0).alias("w"), F.lit(1.0).alias("x"), F.lit(0.0).alias("y")),
+                                    F.struct(F.lit(2.0).alias("w"), F.lit(0.0).alias("x"), F.lit(1.0).alias("y")))).alias("e")
+    ).select("run_id", "e.w", "e.x", "e.y")
     points = curve.unionByName(ends)
-    # The curve has n_weights + 2 points, so one ordered window over it is bounded.
-    order = Window.orderBy("w")
+    # A run's curve has n_weights + 2 points, so each window partition is small.
+    order = Window.partitionBy("run_id").orderBy("w")
     seg = points.select(
-        "x", "y", F.lag("x").over(order).alias("px"), F.lag("y").over(order).alias("py")
+        "run_id", "x", "y", F.lag("x").over(order).alias("px"), F.lag("y").over(order).alias("py")
     ).filter(F.col("px").isNotNull())
-    area = seg.agg(F.abs(F.sum((F.col("x") - F.col("px")) * (F.col("y") + F.col("py")) / 2.0)).alias("mauve"))
-    return area.select("mauve", n_q.alias("num_generations"), n_p.alias("num_references"))
+    area = seg.groupBy("run_id").agg(
+        F.abs(F.sum((F.col("x") - F.col("px")) * (F.col("y") + F.col("py")) / 2.0)).alias("mauve")
+    )
+    return area.join(per_run, "run_id").select(
+        "run_id", "mauve", F.col("n_q").cast("bigint").alias("num_generations"), n_p.cast("bigint").alias("num_references")
+    )
 
 
 def mauve(generated: DataFrame, human: DataFrame, embedder, max_clusters: int = 500, variance: float = 0.9,
           scaling: float = 5.0, n_weights: int = 25, seed: int = 25) -> DataFrame:
-    """MAUVE of generated texts against human texts; both are (id, text) tables."""
-    texts = generated.select(F.lit("generation").alias("origin"), "id", "text").unionByName(
-        human.select(F.lit("human").alias("origin"), "id", "text")
+    """MAUVE per run: ``generated`` is (run_id, id, text), ``human`` is (id, text)."""
+    texts = generated.select("run_id", "id", "text").unionByName(
+        human.select(F.lit(None).cast("string").alias("run_id"), "id", "text")
     )
-    embedded = texts.select("origin", "id", embedder(F.col("text")).alias("embedding"))
-    counts = {r["origin"]: r["count"] for r in texts.groupBy("origin").count().collect()}
-    n_p, n_q = counts.get("human", 0), counts.get("generation", 0)
+    counts = texts.groupBy(F.col("run_id").isNull().alias("human")).count().collect()
+    n_p = sum(r["count"] for r in counts if r["human"])
+    n_q = sum(r["count"] for r in counts if not r["human"])
     if n_p == 0 or n_q == 0:
-        return generated.sparkSession.createDataFrame(
-            [(None, n_q, n_p)], "mauve double, num_generations bigint, num_references bigint"
-        )
-    k = cluster_count(n_p, n_q, max_clusters)
-    clusters = quantize(embedded, k, variance, seed)
+        return generated.sparkSession.createDataFrame([], EMPTY_SCHEMA)
+    embedded = texts.select("run_id", "id", embedder(F.col("text")).alias("embedding"))
+    clusters = quantize(embedded, cluster_count(n_p, n_q, max_clusters), variance, seed)
     return mauve_from_clusters(clusters, scaling, n_weights)

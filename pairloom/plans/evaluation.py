@@ -153,27 +153,20 @@ def training_overlap_hashed(spark: SparkSession, tables_dir: str, n: int = 8, ma
 # -- distribution similarity --------------------------------------------------------
 
 
-def mauve(spark: SparkSession, tables_dir: str, run_ids: list[str] | None = None, embedder=standin_embedder,
-          max_clusters: int = 500) -> DataFrame:
-    """MAUVE per run: the run's candidate texts against the human test replies."""
+def mauve(spark: SparkSession, tables_dir: str, embedder=standin_embedder, max_clusters: int = 500) -> DataFrame:
+    """MAUVE per run: each run's candidate texts against the human test replies, one shared quantisation."""
     human = (
         turns.human_corpus(pairs(spark, tables_dir))
         .filter(F.col("split") == "test")
         .select(F.col("pair_id").alias("id"), "text")
     )
-    human = materialize(human, "mauve_references")
-    gens = materialize(candidates(spark, tables_dir).select("run_id", F.col("gen_id").alias("id"), "text"),
-                       "mauve_generations")
-    if run_ids is None:
-        run_ids = sorted(r["run_id"] for r in gens.select("run_id").distinct().collect())
-    parts = []
-    for run_id in run_ids:
-        q = gens.filter(F.col("run_id") == run_id).select("id", "text")
-        scored = mauve_op.mauve(q, human, embedder, max_clusters=max_clusters)
-        parts.append(scored.select(F.lit(run_id).alias("run_id"), "*"))
-    if not parts:
-        return spark.createDataFrame([], "run_id string, mauve double, num_generations bigint, num_references bigint")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    generated = candidates(spark, tables_dir).select("run_id", F.col("gen_id").alias("id"), "text")
+    embedded_inputs = materialize(
+        generated.unionByName(human.select(F.lit(None).cast("string").alias("run_id"), "id", "text")), "mauve_texts"
+    )
+    return mauve_op.mauve(
+        embedded_inputs.filter(F.col("run_id").isNotNull()),
+        embedded_inputs.filter(F.col("run_id").isNull()).select("id", "text"),
+        embedder,
+        max_clusters=max_clusters,
+    )

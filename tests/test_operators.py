@@ -247,9 +247,35 @@ def test_self_bleu_worked_values(spark):
 
 
 def test_mauve_of_equal_histograms_is_one(spark):
-    rows = [("human", c) for c in (0, 0, 1, 2)] + [("generation", c) for c in (0, 0, 1, 2)]
-    clusters = spark.createDataFrame(rows, "origin string, cluster int")
-    assert mauve_from_clusters(clusters).first().mauve == pytest.approx(1.0)
+    rows = [(None, c) for c in (0, 0, 1, 2)] + [("same", c) for c in (0, 0, 1, 2)] + [("apart", c) for c in (3, 3)]
+    clusters = spark.createDataFrame(rows, "run_id string, cluster int")
+    got = {r.run_id: r for r in mauve_from_clusters(clusters).collect()}
+    assert got["same"].mauve == pytest.approx(1.0)
+    assert got["apart"].mauve < 0.01
+    assert (got["same"].num_generations, got["same"].num_references) == (4, 4)
+
+
+def test_mauve_matches_a_direct_curve(spark):
+    import numpy as np
+
+    human = [0, 0, 0, 1, 1, 2]
+    gen = [0, 1, 1, 1, 3]
+    rows = [(None, c) for c in human] + [("r", c) for c in gen]
+    got = mauve_from_clusters(spark.createDataFrame(rows, "run_id string, cluster int")).first().mauve
+    p = np.bincount(human, minlength=4) / len(human)
+    q = np.bincount(gen, minlength=4) / len(gen)
+
+    def kl(a, b):
+        m = a > 0
+        return float(np.sum(a[m] * np.log(a[m] / b[m])))
+
+    pts = [(1.0, 0.0)]
+    for w in np.linspace(1e-6, 1 - 1e-6, 25):
+        r = w * p + (1 - w) * q
+        pts.append((np.exp(-5 * kl(q, r)), np.exp(-5 * kl(p, r))))
+    pts.append((0.0, 1.0))
+    area = abs(sum((x1 - x0) * (y1 + y0) / 2 for (x0, y0), (x1, y1) in zip(pts, pts[1:])))
+    assert got == pytest.approx(area, rel=1e-9)
 
 
 # -- objectives -------------------------------------------------------------------------
