@@ -170,3 +170,87 @@ def mauve(spark: SparkSession, tables_dir: str, embedder=standin_embedder, max_c
         embedder,
         max_clusters=max_clusters,
     )
+
+
+# -- reference SQL (DuckDB, tables registered as views by name) -----------------------
+
+_USED = ("list_transform(list_filter(list_zip(token_ids[2:], logprobs), lambda z: z[1] <> 0), lambda z: z[2])")
+
+SEQUENCE_LOGPROB_SQL = f"""
+select score_id, run_id, model_role, pair_id, side,
+       len(list_filter(token_ids[2:], lambda i: i <> 0))::integer as tokens_used,
+       case when logprobs is null then null
+            when len({_USED}) = 0 then 'NaN'::double
+            else list_sum({_USED}) / len({_USED}) end as mean_logprob
+from seq_logprobs
+"""
+
+LOGPROB_ACCURACY_SQL = f"""
+with m as ({SEQUENCE_LOGPROB_SQL}), p as (
+  select run_id, pair_id, arg_min(mean_logprob, score_id) filter (where side = 'chosen') as c,
+         arg_min(mean_logprob, score_id) filter (where side = 'rejected') as r,
+         count(*) filter (where side = 'chosen') as nc, count(*) filter (where side = 'rejected') as nr
+  from m where model_role = 'policy' group by run_id, pair_id
+)
+select run_id, count(*) as pairs,
+       count(*) filter (where c is not null and r is not null and not isnan(c) and not isnan(r) and c > r) as correct,
+       (count(*) filter (where c is not null and r is not null and not isnan(c) and not isnan(r) and c > r)) / count(*)
+         as accuracy
+from p where nc > 0 and nr > 0 group by run_id
+"""
+
+SFT_LOSS_SQL = f"""
+select run_id, count(*) as sequences, sum(len({_USED})) as tokens,
+       case when sum(len({_USED})) > 0 then -sum(coalesce(list_sum({_USED}), 0)) / sum(len({_USED})) end as loss
+from seq_logprobs where model_role = 'policy' and side = 'chosen' and logprobs is not null group by run_id
+"""
+
+_UNIQUE_GENS = "(select distinct on (gen_id) * from generations)"
+
+BEST_OF_N_SQL = f"""
+with c as (select * from {_UNIQUE_GENS} g where kind = 'candidate' and rm_score is not null)
+select run_id, pair_id, count(*)::integer as n,
+       arg_max(sample_idx, (rm_score, -sample_idx, -gen_id)) as best_idx,
+       arg_max(text, (rm_score, -sample_idx, -gen_id)) as best_text, max(rm_score) as best_score,
+       arg_min(sample_idx, (rm_score, -sample_idx, -gen_id)) as worst_idx,
+       arg_min(text, (rm_score, -sample_idx, -gen_id)) as worst_text, min(rm_score) as worst_score,
+       list_sort(list(rm_score), 'DESC') as all_scores, max(rm_score) - min(rm_score) as score_spread
+from c group by run_id, pair_id
+"""
+
+MEAN_SPREAD_SQL = f"""
+with b as ({BEST_OF_N_SQL})
+select e.run_id, e.best_of_n as n, count(b.run_id) as groups, avg(b.score_spread) as mean_spread
+from eval_runs e left join b on b.run_id = e.run_id group by e.run_id, e.best_of_n
+"""
+
+INFORMALITY_SQL = f"""
+select g.run_id, l.classifier, count(*) as num_texts,
+       avg(case when contains(lower(l.label), 'informal') then l.score else 1 - l.score end) as mean_informal_prob
+from text_labels l join {_UNIQUE_GENS} g on g.gen_id = l.gen_id
+where l.score is not null group by g.run_id, l.classifier
+"""
+
+# Words: maximal runs of characters other than Python's whitespace set.
+_WORDS = ("regexp_extract_all({t}, '[^\\x09-\\x0d\\x1c-\\x20\\x{{85}}\\x{{a0}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}"
+          "\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}]+')")
+
+WORD_TOKENS_SQL = f"""
+select gen_id, {_WORDS.format(t='text')} as tokens, len({_WORDS.format(t='text')})::integer as n_tokens
+from {_UNIQUE_GENS} g where text is not null
+"""
+
+DISTINCT_N_SQL = f"""
+with c as (select run_id, {_WORDS.format(t='text')} as w from {_UNIQUE_GENS} g
+           where kind = 'candidate' and text is not null),
+grams as (
+  select run_id, 1 as n, unnest(w) as gram from c
+  union all
+  select run_id, 2 as n, unnest(list_transform(range(1, len(w)), lambda i: w[i] || ' ' || w[i + 1])) as gram from c
+),
+runs as (select distinct run_id from c),
+per as (select run_id, n, count(*) as total, count(distinct gram) as distinct_ from grams group by run_id, n)
+select r.run_id, s.n::integer as n, coalesce(p.total, 0) as total, coalesce(p.distinct_, 0) as "distinct",
+       coalesce(p.distinct_ / p.total, 0.0) as ratio
+from runs r cross join (select 1 as n union all select 2) s left join per p on p.run_id = r.run_id and p.n = s.n
+"""

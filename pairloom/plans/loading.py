@@ -128,3 +128,93 @@ def pair_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def head_rows(spark: SparkSession, tables_dir: str, split: str = "test", n: int | None = 500) -> DataFrame:
     ranked = prepare.first_rows(pairs(spark, tables_dir), n, split)
     return ranked.select("rank", "pair_id", "order_key", "crawled_at")
+
+
+# -- reference SQL (DuckDB, tables registered as views by name) -----------------------
+
+# Decoded and validated raw rows: reason is null on valid rows; conversations are lists of structs.
+_CONV_REASON = """case when {c} is null or not json_valid({c}) then 'not_json'
+         when json_type({c}) <> 'ARRAY' then 'not_array'
+         when not coalesce(list_bool_and(list_transform(json_extract({c}, '$[*]'), lambda e:
+              coalesce(json_type(e) = 'OBJECT' and json_type(e, '$.role') = 'VARCHAR'
+                       and json_type(e, '$.content') = 'VARCHAR', false))), true) then 'bad_turn' end"""
+_CONV_VALUE = ("list_transform(json_extract({c}, '$[*]'), lambda e: "
+               "{{'role': json_extract_string(e, '$.role'), 'content': json_extract_string(e, '$.content')}})")
+
+DECODED_ROWS_SQL = f"""
+with r as (
+  select pair_id, shard, split_part(shard, '_shard_', 1) as source, thread_id, prompt, chosen, rejected,
+         score_delta, timezone('UTC', crawled_at) as crawled_at,
+         {_CONV_REASON.format(c='prompt')} as r_prompt,
+         {_CONV_REASON.format(c='chosen')} as r_chosen,
+         {_CONV_REASON.format(c='rejected')} as r_rejected
+  from trajectories
+)
+select *,
+  case when r_prompt is not null then 'prompt' when r_chosen is not null then 'chosen'
+       when r_rejected is not null then 'rejected' when score_delta is null then 'score_delta' end as bad_column,
+  coalesce(r_prompt, r_chosen, r_rejected, case when score_delta is null then 'null_score' end) as reason
+from r
+"""
+
+VALID_PAIRS_SQL = f"""
+select pair_id, shard, source, thread_id,
+       {_CONV_VALUE.format(c='prompt')} as prompt, {_CONV_VALUE.format(c='chosen')} as chosen,
+       {_CONV_VALUE.format(c='rejected')} as rejected, score_delta, crawled_at
+from ({DECODED_ROWS_SQL}) d where reason is null
+"""
+
+# The default load: kept rows, md5 order key, ceil(n * 0.05) lowest keys as test.
+LOADED_PAIRS_SQL = f"""
+with kept as (
+  select *, md5('42:' || pair_id::varchar) as order_key
+  from ({VALID_PAIRS_SQL}) v where score_delta > 0 and not isnan(score_delta)
+), ranked as (
+  select *, row_number() over (order by order_key, crawled_at) as rn, count(*) over () as n from kept
+)
+select * exclude (rn, n), case when rn <= ceil(n * 0.05::double) then 'test' else 'train' end as split from ranked
+"""
+
+SCAN_SOURCE_SQL = """
+select pair_id, shard, thread_id, prompt, chosen, rejected, score_delta, timezone('UTC', crawled_at) as crawled_at
+from trajectories where starts_with(shard, 'reddit')
+"""
+
+SHARD_COUNTS_SQL = """
+select shard, split_part(shard, '_shard_', 1) as source, count(*) as rows, count(distinct pair_id) as pairs,
+       (select count(distinct shard) from trajectories) as shards_total
+from trajectories group by shard
+"""
+
+QUARANTINE_BAD_ROWS_SQL = f"""
+select pair_id, shard, crawled_at, bad_column, reason from ({DECODED_ROWS_SQL}) d where reason is not null
+"""
+
+FILTER_SCORE_DELTA_SQL = f"""
+select pair_id, crawled_at, score_delta from ({VALID_PAIRS_SQL}) v where score_delta > 0 and not isnan(score_delta)
+"""
+
+FILTER_STATS_SQL = f"""
+select count(*) as loaded, count(*) filter (where reason is not null) as invalid,
+       count(*) filter (where reason is null and score_delta > 0 and not isnan(score_delta)) as kept,
+       count(*) - count(*) filter (where reason is not null)
+         - count(*) filter (where reason is null and score_delta > 0 and not isnan(score_delta)) as dropped,
+       0.0::double as threshold
+from ({DECODED_ROWS_SQL}) d
+"""
+
+SPLIT_PAIRS_SQL = f"select pair_id, crawled_at, order_key, split from ({LOADED_PAIRS_SQL}) p"
+
+SPLIT_COUNTS_SQL = f"select split, count(*) as rows from ({LOADED_PAIRS_SQL}) p group by split"
+
+PAIR_VERSIONS_SQL = """
+select pair_id, count(distinct crawled_at) as versions, count(*) as copies,
+       timezone('UTC', min(crawled_at)) as first_crawled_at, timezone('UTC', max(crawled_at)) as last_crawled_at,
+       arg_min(score_delta, crawled_at) as first_delta, arg_max(score_delta, crawled_at) as last_delta
+from trajectories group by pair_id having count(distinct crawled_at) > 1
+"""
+
+HEAD_ROWS_SQL = f"""
+select row_number() over (order by order_key, crawled_at)::integer as rank, pair_id, order_key, crawled_at
+from ({LOADED_PAIRS_SQL}) p where split = 'test' order by order_key, crawled_at limit 500
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.operators import profile, turns
-from pairloom.plans.loading import latest_pairs, loaded_pairs, pairs
+from pairloom.plans.loading import LOADED_PAIRS_SQL, latest_pairs, loaded_pairs, pairs
 from pairloom.session import new_table_path, read_table
 
 log = logging.getLogger(__name__)
@@ -133,3 +133,94 @@ def prepare_preference_splits(spark: SparkSession, tables_dir: str, output: str
     prefs = pairs(spark, tables_dir).select("pair_id", "split", "prompt", "chosen", "rejected")
     return export_splits(prefs, output or new_table_path(spark, "preference_splits"), fmt)
 
+
+
+# -- reference SQL (DuckDB, tables registered as views by name) -----------------------
+
+_LOADED = f"({LOADED_PAIRS_SQL})"
+_TOKENS = "(coalesce(list_sum(list_transform({c}, lambda t: length(t.content))), 0) // 4)"
+_BRANCH = "{side}[len(prompt) + 1:]"
+
+TURN_COUNTS_SQL = f"""
+select pair_id, crawled_at, split, len(prompt)::integer as prompt_turns, len(chosen)::integer as chosen_turns,
+       len(rejected)::integer as rejected_turns
+from {_LOADED} p
+"""
+
+APPROX_TOKENS_SQL = f"""
+select pair_id, crawled_at, split, {_TOKENS.format(c='prompt')} as prompt_tokens,
+       {_TOKENS.format(c='chosen')} as chosen_tokens, {_TOKENS.format(c='rejected')} as rejected_tokens
+from {_LOADED} p
+"""
+
+DISTRIBUTION_SQL = f"""
+with t as (select split, {_TOKENS.format(c='chosen')} as v from {_LOADED} p)
+select split, count(*) as n, min(v) as min, list_sort(list(v))[count(*) // 4 + 1] as p25,
+       list_sort(list(v))[count(*) // 2 + 1] as p50, list_sort(list(v))[3 * count(*) // 4 + 1] as p75,
+       max(v) as max, sum(v) / count(*) as mean
+from t group by split
+"""
+
+DATASET_PROFILE_SQL = f"""
+with t as (
+  select split, unnest([
+    {{'field': 'prompt', 'measure': 'turns', 'v': len(prompt)}},
+    {{'field': 'chosen', 'measure': 'turns', 'v': len(chosen)}},
+    {{'field': 'rejected', 'measure': 'turns', 'v': len(rejected)}},
+    {{'field': 'prompt', 'measure': 'approx_tokens', 'v': {_TOKENS.format(c='prompt')}}},
+    {{'field': 'chosen', 'measure': 'approx_tokens', 'v': {_TOKENS.format(c='chosen')}}},
+    {{'field': 'rejected', 'measure': 'approx_tokens', 'v': {_TOKENS.format(c='rejected')}}}
+  ]) as m
+  from {_LOADED} p
+), f as (select split, m.field as field, m.measure as measure, m.v::bigint as v from t)
+select split, field, measure, count(*) as n, min(v) as min, list_sort(list(v))[count(*) // 4 + 1] as p25,
+       list_sort(list(v))[count(*) // 2 + 1] as p50, list_sort(list(v))[3 * count(*) // 4 + 1] as p75,
+       max(v) as max, sum(v) / count(*) as mean
+from f group by split, field, measure
+"""
+
+OVER_LENGTH_PAIRS_SQL = f"""
+with t as (select split, {_TOKENS.format(c='chosen')} > 2048 as c, {_TOKENS.format(c='rejected')} > 2048 as r
+           from {_LOADED} p)
+select split, count(*) as rows, count(*) filter (where c) as chosen_over, count(*) filter (where r) as rejected_over,
+       count(*) filter (where c or r) as either_over, (count(*) filter (where c or r)) / count(*) as over_share
+from t group by split
+"""
+
+SOURCE_MIX_SQL = f"""
+select source, split, count(*) as rows, avg(score_delta) as mean_delta, max(score_delta) as max_delta
+from {_LOADED} p group by source, split
+"""
+
+TOP_THREADS_SQL = f"""
+with per as (
+  select thread_id, count(*) as rows, count(*) filter (where split = 'test') as test_rows from {_LOADED} p
+  group by thread_id
+)
+select row_number() over (order by rows desc, thread_id)::integer as rank, thread_id, rows, test_rows,
+       rows / (select count(*) from {_LOADED} q) as share
+from per order by rows desc, thread_id limit 10
+"""
+
+DRY_RUN_SUMMARY_SQL = f"""
+select split, count(*) as rows,
+       arg_min(len(prompt), (order_key, crawled_at))::integer as prompt_turns,
+       arg_min(len(chosen), (order_key, crawled_at))::integer as chosen_turns,
+       arg_min(len(rejected), (order_key, crawled_at))::integer as rejected_turns,
+       arg_min(coalesce(left(prompt[1].content, 120), ''), (order_key, crawled_at)) as first_prompt_text
+from {_LOADED} p group by split
+"""
+
+PAIR_SHAPE_AUDIT_SQL = f"""
+with b as (
+  select split, prompt, chosen, rejected, {_BRANCH.format(side='chosen')} as cb, {_BRANCH.format(side='rejected')} as rb
+  from {_LOADED} p
+)
+select split, count(*) as rows, count(*) filter (where len(rb) = 0) as empty_rejected,
+       count(*) filter (where len(cb) = 0 or cb[1].role <> 'assistant') as chosen_not_assistant_first,
+       count(*) filter (where len(list_filter(cb, lambda t: t.role = 'assistant')) > 0
+                         and len(list_filter(rb, lambda t: t.role = 'assistant')) > 0) as first_turn_usable,
+       count(*) filter (where len(list_filter(prompt || chosen || rejected,
+                         lambda t: t.role not in ('system', 'user', 'assistant'))) > 0) as odd_roles
+from b group by split
+"""

@@ -215,3 +215,20 @@ def _report_samples(spark: SparkSession, tables_dir: str, num_samples: int) -> D
         "run_id", F.transform("samples", lambda s: s.dropFields("i")).alias("samples")
     )
 
+
+
+# -- reference SQL (DuckDB, tables registered as views by name) -----------------------
+
+REPORT_OVERWRITES_SQL = """
+with s as (
+  select path, count(*) as writes, count(distinct run_id) as runs,
+         arg_max(report_id, (written_at, report_id)) as surviving_report_id,
+         arg_max(run_id, (written_at, report_id)) as surviving_run
+  from eval_reports group by path having count(*) > 1
+)
+select s.path, s.writes, s.runs, s.surviving_report_id,
+       coalesce((select list_sort(list(distinct r.run_id)) from eval_reports r
+                 where r.path = s.path and r.report_id <> s.surviving_report_id and r.run_id is not null
+                   and (s.surviving_run is null or r.run_id <> s.surviving_run)), []) as lost_run_ids
+from s
+"""

@@ -36,6 +36,8 @@ def norm(value, digits=9):
     """A hashable, tolerance-rounded form of a result value."""
     if isinstance(value, Row):
         return tuple(norm(v, digits) for v in value)
+    if isinstance(value, dict):
+        return tuple(norm(v, digits) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(norm(v, digits) for v in value)
     if isinstance(value, float):

@@ -1,0 +1,57 @@
+"""Jobs against the DuckDB reference SQL kept beside them, over the same Parquet tables."""
+
+import duckdb
+import pytest
+
+from conftest import compare_rows
+from pairloom.plans import evaluation, loading, profiling, reports
+
+CASES = {
+    "scan_source": (loading.scan_source, loading.SCAN_SOURCE_SQL),
+    "shard_counts": (loading.shard_counts, loading.SHARD_COUNTS_SQL),
+    "quarantine_bad_rows": (loading.quarantine_bad_rows, loading.QUARANTINE_BAD_ROWS_SQL),
+    "filter_score_delta": (loading.filter_score_delta, loading.FILTER_SCORE_DELTA_SQL),
+    "filter_stats": (loading.filter_stats, loading.FILTER_STATS_SQL),
+    "split_pairs": (loading.split_pairs, loading.SPLIT_PAIRS_SQL),
+    "split_counts": (loading.split_counts, loading.SPLIT_COUNTS_SQL),
+    "pair_versions": (loading.pair_versions, loading.PAIR_VERSIONS_SQL),
+    "head_rows": (loading.head_rows, loading.HEAD_ROWS_SQL),
+    "turn_counts": (profiling.turn_counts, profiling.TURN_COUNTS_SQL),
+    "approx_tokens": (profiling.approx_tokens, profiling.APPROX_TOKENS_SQL),
+    "distribution": (profiling.distribution, profiling.DISTRIBUTION_SQL),
+    "dataset_profile": (profiling.dataset_profile, profiling.DATASET_PROFILE_SQL),
+    "over_length_pairs": (profiling.over_length_pairs, profiling.OVER_LENGTH_PAIRS_SQL),
+    "source_mix": (profiling.source_mix, profiling.SOURCE_MIX_SQL),
+    "top_threads": (profiling.top_threads, profiling.TOP_THREADS_SQL),
+    "dry_run_summary": (profiling.dry_run_summary, profiling.DRY_RUN_SUMMARY_SQL),
+    "pair_shape_audit": (profiling.pair_shape_audit, profiling.PAIR_SHAPE_AUDIT_SQL),
+    "sequence_logprob": (evaluation.sequence_logprob, evaluation.SEQUENCE_LOGPROB_SQL),
+    "logprob_accuracy": (evaluation.logprob_accuracy, evaluation.LOGPROB_ACCURACY_SQL),
+    "sft_loss": (evaluation.sft_loss, evaluation.SFT_LOSS_SQL),
+    "best_of_n": (evaluation.best_of_n, evaluation.BEST_OF_N_SQL),
+    "mean_spread": (evaluation.mean_spread, evaluation.MEAN_SPREAD_SQL),
+    "informality": (evaluation.informality, evaluation.INFORMALITY_SQL),
+    "word_tokens": (evaluation.word_tokens, evaluation.WORD_TOKENS_SQL),
+    "distinct_n": (evaluation.distinct_n, evaluation.DISTINCT_N_SQL),
+    "report_overwrites": (reports.report_overwrites, reports.REPORT_OVERWRITES_SQL),
+}
+
+TABLES = ("trajectories", "generations", "seq_logprobs", "text_labels", "eval_runs", "eval_reports")
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def duck(request, data_root):
+    folder = f"{data_root}/{request.param}"
+    con = duckdb.connect()
+    for name in TABLES:
+        con.execute(f"create view {name} as select * from read_parquet('{folder}/{name}.parquet')")
+    yield folder, con
+    con.close()
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, duck, name):
+    folder, con = duck
+    job, sql = CASES[name]
+    missing, extra = compare_rows(job(spark, folder).collect(), con.execute(sql).fetchall())
+    assert not missing and not extra, f"missing {missing[:2]} extra {extra[:2]}"
