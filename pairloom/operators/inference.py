@@ -8,7 +8,7 @@ A model is anything callable as ``model(column) -> column``. Two kinds exist:
   nothing about real model quality;
 * ``batch_model``, which wraps a caller-supplied function over pandas Series
   (an ONNX session, a tokenizer, ...) in an Arrow-batched pandas UDF. The
-  function is loaded once per Python worker and fed whole Arrow batches.
+  function is loaded once per task and fed whole Arrow batches.
 
 The operators only assume the ``model(column)`` interface, so the same job
 runs with either kind.
@@ -17,7 +17,7 @@ runs with either kind.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Callable
+from typing import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -39,10 +39,10 @@ PAD_ID = 0
 class batch_model:
     """Run ``load()``'s returned function over Arrow batches of one column.
 
-    ``load`` is called once per Python worker process and must return a
-    function mapping a pandas Series to a pandas Series of ``return_type``
-    values. Results must depend only on each input value, so retries and
-    any batching give the same output.
+    ``load`` is called once per task (a partition), not per row or batch, and
+    must return a function mapping a pandas Series to a pandas Series of
+    ``return_type`` values. Results must depend only on each input value, so
+    retries and any batching give the same output.
     """
 
     load: Callable[[], Callable[[pd.Series], pd.Series]]
@@ -50,17 +50,13 @@ class batch_model:
 
     def __call__(self, col: Column) -> Column:
         load = self.load
-        state: dict = {}
 
-        @F.pandas_udf(self.return_type)
-        def run(batches):
-            fn = state.get("fn")
-            if fn is None:
-                fn = state["fn"] = load()
+        def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            fn = load()
             for batch in batches:
                 yield fn(batch)
 
-        return run(col)
+        return F.pandas_udf(run, self.return_type)(col)
 
 
 # ---------------------------------------------------------------------------
