@@ -349,9 +349,13 @@ def upsert_latest_pairs(valid: DataFrame, target: MergedPairs | None = None) ->
 def pair_versions(raw: DataFrame) -> DataFrame:
     """Pairs crawled at more than one time, with their first and newest crawl and score."""
     rows = raw_rows(raw)
-    agg = rows.groupBy("pair_id").agg(
-        F.count_distinct("crawled_at").alias("versions"),
-        F.count(F.lit(1)).alias("copies"),
+    # Rows with equal (pair_id, crawled_at) are copies, so any of their scores stands for the crawl.
+    per_crawl = rows.groupBy("pair_id", "crawled_at").agg(
+        F.count(F.lit(1)).alias("c"), F.first("score_delta").alias("score_delta")
+    )
+    agg = per_crawl.groupBy("pair_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.sum("c").alias("copies"),
         F.min("crawled_at").alias("first_crawled_at"),
         F.max("crawled_at").alias("last_crawled_at"),
         F.min_by("score_delta", "crawled_at").alias("first_delta"),

@@ -188,11 +188,20 @@ def source_mix(pairs: DataFrame) -> DataFrame:
 
 
 def split_prompt_leakage(pairs: DataFrame) -> DataFrame:
-    """Prompts (exact turn sequences) that occur in both splits."""
-    per = pairs.groupBy("prompt").agg(
+    """Prompts (exact turn sequences) that occur in both splits.
+
+    Counted per (prompt, thread) first and then per prompt, so the prompt
+    text is shuffled once per map-side group and never copied for a
+    distinct count.
+    """
+    per_thread = pairs.groupBy("prompt", "thread_id").agg(
         F.count_if(F.col("split") == "train").alias("train_rows"),
         F.count_if(F.col("split") == "test").alias("test_rows"),
-        F.count_distinct("thread_id").alias("threads"),
+    )
+    per = per_thread.groupBy("prompt").agg(
+        F.sum("train_rows").alias("train_rows"),
+        F.sum("test_rows").alias("test_rows"),
+        F.count("thread_id").alias("threads"),
     )
     return per.filter((F.col("train_rows") > 0) & (F.col("test_rows") > 0))
 

@@ -109,10 +109,13 @@ def _read_glob(spark: SparkSession, pattern: str, missing: Exception) -> DataFra
 
 
 def shard_counts(raw: DataFrame) -> DataFrame:
-    """Rows and distinct pair ids per shard, with the number of distinct shards on every row."""
-    per_shard = raw.groupBy("shard").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("pair_id").alias("pairs")
-    )
+    """Rows and distinct pair ids per shard, with the number of distinct shards on every row.
+
+    Counted in two aggregation levels (per shard and pair, then per shard)
+    rather than with a distinct aggregate, which would copy every row.
+    """
+    per_pair = raw.groupBy("shard", "pair_id").agg(F.count(F.lit(1)).alias("c"))
+    per_shard = per_pair.groupBy("shard").agg(F.sum("c").alias("rows"), F.count(F.lit(1)).alias("pairs"))
     total = raw.select(F.count_distinct("shard").alias("n"))
     return per_shard.select(
         "shard",
