@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairloom.operators import diversity, metrics, objectives, turns
 from pairloom.operators import mauve as mauve_op
 from pairloom.operators.inference import standin_embedder
-from pairloom.plans.loading import latest_pairs, pairs
+from pairloom.plans.loading import latest_pairs, pairs, unique_generations
 from pairloom.session import broadcast_if_small, materialize, read_table
 
 
@@ -18,7 +18,9 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate generations with text, one row per gen_id."""
-    return diversity.unique_texts(_table(spark, tables_dir, "generations"), "candidate")
+    return unique_generations(spark, tables_dir).filter(
+        (F.col("kind") == "candidate") & F.col("text").isNotNull()
+    )
 
 
 def _losses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,9 +72,8 @@ def length_bias_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def best_of_n(spark: SparkSession, tables_dir: str) -> DataFrame:
-    gens = _table(spark, tables_dir, "generations")
-    scored = gens.filter((F.col("kind") == "candidate") & F.col("rm_score").isNotNull()).dropDuplicates(["gen_id"])
-    return metrics.best_of_n(scored)
+    gens = unique_generations(spark, tables_dir)
+    return metrics.best_of_n(gens.filter((F.col("kind") == "candidate") & F.col("rm_score").isNotNull()))
 
 
 def mean_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,21 +81,21 @@ def mean_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def informality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    gens = _table(spark, tables_dir, "generations").dropDuplicates(["gen_id"]).select("gen_id", "run_id")
+    gens = unique_generations(spark, tables_dir).select("gen_id", "run_id")
     return metrics.informality(_table(spark, tables_dir, "text_labels"), gens).select(
         "run_id", "classifier", "num_texts", "mean_informal_prob"
     )
 
 
 def preview_generations(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
-    gens = _table(spark, tables_dir, "generations").filter(F.col("kind") == "sample")
+    gens = unique_generations(spark, tables_dir).filter(F.col("kind") == "sample")
     if run_id is not None:
         gens = gens.filter(F.col("run_id") == run_id)
-    return metrics.preview_generations(gens.dropDuplicates(["gen_id"]), latest_pairs(spark, tables_dir))
+    return metrics.preview_generations(gens, latest_pairs(spark, tables_dir))
 
 
 def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return diversity.word_tokens(diversity.unique_texts(_table(spark, tables_dir, "generations")))
+    return diversity.word_tokens(unique_generations(spark, tables_dir).filter(F.col("text").isNotNull()))
 
 
 def ngrams(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:

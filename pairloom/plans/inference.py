@@ -13,7 +13,7 @@ from pairloom.functions import conv
 from pairloom.operators import inference as inf
 from pairloom.operators import turns
 from pairloom.operators.prepare import first_rows
-from pairloom.plans.loading import pairs
+from pairloom.plans.loading import pairs, unique_generations
 from pairloom.session import read_table
 
 
@@ -78,17 +78,15 @@ def generate_candidates(spark: SparkSession, tables_dir: str, num_prompts: int |
 
 
 def classify_texts(spark: SparkSession, tables_dir: str, classifier=inf.standin_classifier) -> DataFrame:
-    gens = read_table(spark, tables_dir, "generations")
-    unique = gens.filter(F.col("text").isNotNull()).dropDuplicates(["gen_id"])
+    unique = unique_generations(spark, tables_dir).filter(F.col("text").isNotNull())
     return inf.classify_texts(unique, classifier)
 
 
 def embedding_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(origin, id, text): unique generations and test-split human reference texts, one per pair_id."""
-    gens = read_table(spark, tables_dir, "generations")
     generated = (
-        gens.filter(F.col("text").isNotNull())
-        .dropDuplicates(["gen_id"])
+        unique_generations(spark, tables_dir)
+        .filter(F.col("text").isNotNull())
         .select(F.lit("generation").alias("origin"), F.col("gen_id").alias("id"), "text")
     )
     human = (

@@ -121,6 +121,20 @@ def latest_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _LOADS[key]
 
 
+def unique_generations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The generations table with one row per gen_id, written once per application and reused.
+
+    Rows sharing a gen_id are identical copies. Every generation metric reads
+    this table, so inference output is deduplicated and persisted once
+    before the metrics read it.
+    """
+    key = ("generations", spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    if key not in _LOADS:
+        gens = read_table(spark, tables_dir, "generations").dropDuplicates(["gen_id"])
+        _LOADS[key] = materialize(gens, "unique_generations")
+    return _LOADS[key]
+
+
 def pair_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.pair_versions(raw_trajectories(spark, tables_dir))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.operators import profile, turns
-from pairloom.plans.loading import LOADED_PAIRS_SQL, latest_pairs, loaded_pairs, pairs
+from pairloom.plans.loading import LOADED_PAIRS_SQL, latest_pairs, loaded_pairs, pairs, unique_generations
 from pairloom.session import new_table_path, read_table
 
 log = logging.getLogger(__name__)
@@ -50,8 +50,7 @@ def render_chat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_reply(spark: SparkSession, tables_dir: str) -> DataFrame:
-    gens = read_table(spark, tables_dir, "generations")
-    unique = gens.filter(F.col("text").isNotNull()).dropDuplicates(["gen_id"])
+    unique = unique_generations(spark, tables_dir).filter(F.col("text").isNotNull())
     return turns.append_reply(unique, latest_pairs(spark, tables_dir))
 
 
@@ -110,7 +109,7 @@ def pair_shape_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def generation_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.generation_length_profile(read_table(spark, tables_dir, "generations"))
+    return profile.generation_length_profile(unique_generations(spark, tables_dir))
 
 
 # -- exports for trainers -----------------------------------------------------------

@@ -12,7 +12,7 @@ from pairloom.operators import diversity, metrics
 from pairloom.operators import reports as rep
 from pairloom.plans import evaluation as ev
 from pairloom.plans import inference as inf_plans
-from pairloom.plans.loading import latest_pairs
+from pairloom.plans.loading import latest_pairs, unique_generations
 from pairloom.session import materialize, new_table_path, read_table
 from pairloom.sources import reports as report_source
 
@@ -90,7 +90,7 @@ def evaluate_run(spark: SparkSession, tables_dir: str, run_ids: list[str] | None
     if run_ids is not None:
         runs = runs.filter(F.col("run_id").isin(list(run_ids)))
     runs = materialize(runs, "eval_runs")
-    gens = materialize(read_table(spark, tables_dir, "generations").dropDuplicates(["gen_id"]), "generations")
+    gens = unique_generations(spark, tables_dir)
     cands = gens.filter((F.col("kind") == "candidate") & F.col("text").isNotNull())
     seq_means = materialize(metrics.sequence_logprob(read_table(spark, tables_dir, "seq_logprobs")), "seq_means")
 
@@ -130,6 +130,17 @@ def evaluate_run(spark: SparkSession, tables_dir: str, run_ids: list[str] | None
     return materialize(rows, "run_metrics", partition_by=["run_id"]) if output is None else _write(rows, output)
 
 
+_METRICS: dict[tuple, DataFrame] = {}
+
+
+def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """evaluate_run's rows for every run, computed once per application and reused by reports."""
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    if key not in _METRICS:
+        _METRICS[key] = evaluate_run(spark, tables_dir)
+    return _METRICS[key]
+
+
 def _write(rows: DataFrame, output: str) -> DataFrame:
     rows.write.mode("errorifexists").partitionBy("run_id").parquet(output)
     return rows.sparkSession.read.parquet(output).select("run_id", "metric", "value")
@@ -153,7 +164,7 @@ def write_report(spark: SparkSession, tables_dir: str, num_samples: int = 10, ou
     ``path`` field records where the project layout would place the file.
     """
     runs = read_table(spark, tables_dir, "eval_runs")
-    long = evaluate_run(spark, tables_dir)
+    long = run_metrics(spark, tables_dir)
     wide = long.groupBy("run_id").agg(F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("m"))
 
     def sect(names, prefix):
@@ -194,7 +205,7 @@ def write_report(spark: SparkSession, tables_dir: str, num_samples: int = 10, ou
 
 def _report_samples(spark: SparkSession, tables_dir: str, num_samples: int) -> DataFrame:
     """The first ``num_samples`` sample generations per run, by gen_id, with prompt and chosen opening."""
-    gens = read_table(spark, tables_dir, "generations").filter(F.col("kind") == "sample").dropDuplicates(["gen_id"])
+    gens = unique_generations(spark, tables_dir).filter(F.col("kind") == "sample")
     # Two-step top-n: within (run, bucket) first, so one run's samples are never sorted in one task.
     bucket = F.pmod(F.xxhash64("gen_id"), F.lit(64))
     local = Window.partitionBy("run_id", "__b").orderBy("gen_id")
