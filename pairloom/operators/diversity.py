@@ -177,27 +177,34 @@ def self_bleu_scores(candidates: DataFrame) -> DataFrame:
     left out, no unigram match scores 0, and the brevity penalty uses the
     closest sibling length (the shorter on a tie). Groups of one are skipped.
     """
-    keyed = candidates.select("run_id", "pair_id", "gen_id", bleu_tokens(F.col("text")).alias("tokens"))
+    # Every later grouping and window is by (run_id, pair_id) plus more keys, so one hash
+    # partitioning on the group serves them all without further shuffles or joins.
+    keyed = candidates.repartition("run_id", "pair_id").select(
+        "run_id", "pair_id", "gen_id", bleu_tokens(F.col("text")).alias("tokens")
+    )
     group = Window.partitionBy("run_id", "pair_id")
     keyed = keyed.withColumn("k", F.count(F.lit(1)).over(group)).filter(F.col("k") >= 2)
     keyed = keyed.withColumn("hyp_len", F.size("tokens"))
-
     by_len = group.orderBy("hyp_len", "gen_id")
     prev_len = F.lag("hyp_len").over(by_len)
     next_len = F.lead("hyp_len").over(by_len)
-    lengths = keyed.select(
-        "run_id", "pair_id", "gen_id", "hyp_len",
+    keyed = keyed.withColumn(
+        "ref_len",
         F.when(
             prev_len.isNotNull() & (next_len.isNull() | (F.col("hyp_len") - prev_len <= next_len - F.col("hyp_len"))),
             prev_len,
-        ).otherwise(next_len).alias("ref_len"),
+        ).otherwise(next_len),
     )
+    text_key = ["run_id", "pair_id", "gen_id", "hyp_len", "ref_len"]
+    def tagged(n: int):
+        return lambda g: F.struct(F.lit(n).alias("n"), g.alias("gram"))
 
-    orders = F.array(*[F.struct(F.lit(n).alias("n"), ngrams(F.col("tokens"), n).alias("g")) for n in range(1, MAX_ORDER + 1)])
+    all_orders = F.concat(*[F.transform(ngrams(F.col("tokens"), n), tagged(n)) for n in range(1, MAX_ORDER + 1)])
+    # explode_outer keeps texts without any n-gram (they score 0 and stay in the average).
     grams = (
-        keyed.select("run_id", "pair_id", "gen_id", F.explode(orders).alias("o"))
-        .select("run_id", "pair_id", "gen_id", F.col("o.n").alias("n"), F.explode("o.g").alias("gram"))
-        .groupBy("run_id", "pair_id", "gen_id", "n", "gram")
+        keyed.select(*text_key, F.explode_outer(all_orders).alias("o"))
+        .select(*text_key, F.col("o.n").alias("n"), F.col("o.gram").alias("gram"))
+        .groupBy(*text_key, "n", "gram")
         .agg(F.count(F.lit(1)).alias("c"))
     )
     same_gram = Window.partitionBy("run_id", "pair_id", "n", "gram")
@@ -208,13 +215,10 @@ def self_bleu_scores(candidates: DataFrame) -> DataFrame:
     clipped = ranked.withColumn(
         "hit", F.least(F.col("c"), F.when(F.col("c") == F.col("m1"), F.col("m2")).otherwise(F.col("m1")))
     )
-    stats = clipped.groupBy("run_id", "pair_id", "gen_id").agg(
+    stats = clipped.groupBy(*text_key).agg(
         *[F.sum(F.when(F.col("n") == n, F.col("hit")).otherwise(0)).alias(f"hit{n}") for n in range(1, MAX_ORDER + 1)]
     )
-    scored = lengths.join(stats, ["run_id", "pair_id", "gen_id"], "left").fillna(
-        0, subset=[f"hit{n}" for n in range(1, MAX_ORDER + 1)]
-    )
-    return scored.select("run_id", "pair_id", "gen_id", _sentence_bleu().alias("bleu"))
+    return stats.select("run_id", "pair_id", "gen_id", _sentence_bleu().alias("bleu"))
 
 
 def _sentence_bleu():
@@ -240,11 +244,13 @@ def _sentence_bleu():
 
 def self_bleu(candidates: DataFrame) -> DataFrame:
     """Per run: mean self-BLEU over all generations in groups of at least two, with counts."""
-    scores = self_bleu_scores(candidates)
-    return scores.groupBy("run_id").agg(
-        F.avg("bleu").alias("self_bleu"),
-        F.count(F.lit(1)).alias("generations"),
-        F.count_distinct("pair_id").alias("groups"),
+    per_group = self_bleu_scores(candidates).groupBy("run_id", "pair_id").agg(
+        F.sum("bleu").alias("s"), F.count(F.lit(1)).alias("n")
+    )
+    return per_group.groupBy("run_id").agg(
+        (F.sum("s") / F.sum("n")).alias("self_bleu"),
+        F.sum("n").alias("generations"),
+        F.count(F.lit(1)).alias("groups"),
     )
 
 
