@@ -48,11 +48,6 @@ def md5_head(text: Column) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
 
 
-def unicode_prefix(text: Column, n: int) -> Column:
-    """The first ``n`` characters (code points) of a string."""
-    return F.substring(text, 1, n)
-
-
 # Tokenisation of the "13a" BLEU scheme: pad punctuation and symbols with spaces,
 # split periods and commas off unless next to a digit, and a dash after a digit.
 _BLEU_STEPS = [

@@ -16,14 +16,6 @@ from pairloom.functions.text import bleu_tokens, ngrams, words
 # ---------------------------------------------------------------------------
 
 
-def unique_texts(generations: DataFrame, kind: str | None = None) -> DataFrame:
-    """One row per gen_id with non-null text, optionally of one kind."""
-    gens = generations
-    if kind is not None:
-        gens = gens.filter(F.col("kind") == kind)
-    return gens.filter(F.col("text").isNotNull()).dropDuplicates(["gen_id"])
-
-
 def word_tokens(texts: DataFrame) -> DataFrame:
     return texts.select("gen_id", words(F.col("text")).alias("tokens")).withColumn(
         "n_tokens", F.size("tokens").cast("int")

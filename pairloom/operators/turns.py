@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions import conv
-from pairloom.functions.text import md5_head
 
 KEY = ["pair_id", "crawled_at", "split"]
 
@@ -112,7 +111,3 @@ def odd_role_flag(*convs) -> F.Column:
     for f in flags[1:]:
         out = out | f
     return out
-
-
-def stable_hash(text_col) -> F.Column:
-    return md5_head(text_col)

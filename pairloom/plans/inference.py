@@ -14,7 +14,7 @@ from pairloom.operators import inference as inf
 from pairloom.operators import turns
 from pairloom.operators.prepare import first_rows
 from pairloom.plans.loading import pairs, unique_generations
-from pairloom.session import read_table
+
 
 
 def _rendered_sides(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ distributes the rows like any other scan.
 from __future__ import annotations
 
 import json
-import math
 import sys
 from typing import Iterator
 
@@ -95,7 +94,3 @@ def report_quarantine(reports: DataFrame) -> DataFrame:
 def report_documents(reports: DataFrame) -> DataFrame:
     """(report_id, readable) for every report; used to pick the latest readable report per run."""
     return reports.select("report_id", "body").mapInPandas(_status, STATUS_SCHEMA).select("report_id", "readable")
-
-
-def is_nan(value) -> bool:
-    return isinstance(value, float) and math.isnan(value)
