@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairloom.functions.jsonconv import validate_conversations
-from pairloom.session import materialize
+from pairloom.session import decode_batches, materialize
 from pairloom.sources.shards import NoRowsError, raw_rows, source_of
 
 PAIR_COLUMNS = ["pair_id", "source", "thread_id", "prompt", "chosen", "rejected", "score_delta", "crawled_at"]
@@ -247,14 +247,15 @@ def load_pairs(
         .when(passes_threshold(F.col("score_delta"), threshold), "kept")
         .otherwise("dropped")
     )
-    staged = materialize(
-        decoded.select(
-            "pair_id", "shard", *PAIR_COLUMNS[1:], "bad_column", "reason",
-            order_key(seed, F.col("pair_id")).alias("order_key"), status.alias("status"),
-        ),
-        "staged_pairs",
-        partition_by=["status"],
-    )
+    with decode_batches(decoded.sparkSession):
+        staged = materialize(
+            decoded.select(
+                "pair_id", "shard", *PAIR_COLUMNS[1:], "bad_column", "reason",
+                order_key(seed, F.col("pair_id")).alias("order_key"), status.alias("status"),
+            ),
+            "staged_pairs",
+            partition_by=["status"],
+        )
     counts = {r["status"]: r["count"] for r in staged.groupBy("status").count().collect()}
     loaded = sum(counts.values())
     if loaded == 0:

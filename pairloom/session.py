@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,3 +79,30 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+# Rows per Arrow batch sent to Python while conversations are decoded: three
+# conversation cells of up to tens of thousands of characters each make a
+# 10,000-row default batch hundreds of megabytes in a Python worker.
+DECODE_BATCH_ROWS = 2000
+
+
+@contextmanager
+def session_conf(spark: SparkSession, key: str, value: str):
+    """Set a SQL conf for the actions run inside the block, then restore it."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def decode_batches(spark: SparkSession):
+    """Context for actions that run the JSON decoder: smaller Arrow batches."""
+    current = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+    rows = str(min(int(current), DECODE_BATCH_ROWS))
+    return session_conf(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", rows)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pairloom.functions.jsonconv import validate_conversations
 from pairloom.functions.text import words
 from pairloom.operators.prepare import PAIR_COLUMNS, passes_threshold
-from pairloom.session import new_table_path
+from pairloom.session import decode_batches, new_table_path
 from pairloom.sources.shards import raw_rows, source_of
 
 
@@ -67,7 +67,8 @@ def _ingest_batch(output: str, threshold: float):
         try:
             valid = F.col("reason").isNull()
             kept = decoded.filter(valid & passes_threshold(F.col("score_delta"), threshold)).select(*PAIR_COLUMNS)
-            kept.write.mode("overwrite").parquet(f"{output}/pairs/batch_id={batch_id}")
+            with decode_batches(batch.sparkSession):
+                kept.write.mode("overwrite").parquet(f"{output}/pairs/batch_id={batch_id}")
             bad = decoded.filter(~valid).select("pair_id", "shard", "crawled_at", "bad_column", "reason")
             bad.write.mode("overwrite").parquet(f"{output}/quarantine/batch_id={batch_id}")
         finally:
