@@ -79,6 +79,18 @@ def _broadcast_scalars(df: DataFrame, runs: DataFrame, prefix: str, columns: lis
 
 def evaluate_run(spark: SparkSession, tables_dir: str, run_ids: list[str] | None = None,
                  output: str | None = None) -> DataFrame:
+    """Metric rows of the given runs (default: every run), written by run_id.
+
+    With the defaults the written rows are kept for the application, so a
+    report built afterwards reads them instead of evaluating again.
+    """
+    if run_ids is None and output is None:
+        return run_metrics(spark, tables_dir)
+    return _evaluate(spark, tables_dir, run_ids, output)
+
+
+def _evaluate(spark: SparkSession, tables_dir: str, run_ids: list[str] | None = None,
+              output: str | None = None) -> DataFrame:
     """Every metric each run's flags call for, as (run_id, metric, value) rows written by run_id.
 
     Generation and scoring outputs are materialised once and all metrics read
@@ -109,7 +121,7 @@ def evaluate_run(spark: SparkSession, tables_dir: str, run_ids: list[str] | None
 
     bon_runs = runs.filter(F.col("best_of_n") > 0)
     scored = gens.filter((F.col("kind") == "candidate") & F.col("rm_score").isNotNull())
-    spread = metrics.mean_spread(metrics.best_of_n(scored), bon_runs).filter(F.col("groups") > 0)
+    spread = metrics.mean_spread(metrics.best_of_n(scored), bon_runs)
     parts.append(_long(spread, "best_of_n.", ["n", "mean_spread"]))
 
     extra_runs = runs.filter(F.col("extra_metrics")).select("run_id")
@@ -137,7 +149,7 @@ def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """evaluate_run's rows for every run, computed once per application and reused by reports."""
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
     if key not in _METRICS:
-        _METRICS[key] = evaluate_run(spark, tables_dir)
+        _METRICS[key] = _evaluate(spark, tables_dir)
     return _METRICS[key]
 
 

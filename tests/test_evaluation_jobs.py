@@ -99,6 +99,7 @@ def test_evaluate_run_composes_the_metric_jobs(spark, tables):
             assert got[(run, "rm_full_trajectory_accuracy.accuracy")] == pytest.approx(full.accuracy)
         if not cfg.extra_metrics:
             assert not any(k[0] == run and k[1].startswith("diversity.") for k in got)
+        assert ((run, "best_of_n.n") in got) == (cfg.best_of_n > 0)
 
 
 def test_batch_model_matches_expression_stand_in(spark):
