@@ -121,6 +121,23 @@ def latest_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _LOADS[key]
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid raw rows counted per shard, failing column and reason, to find a broken crawl batch."""
+    bad = loaded_pairs(spark, tables_dir).quarantine
+    return bad.groupBy("shard", "bad_column", "reason").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("pair_id").alias("pairs")
+    )
+
+
+def thread_split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Threads with kept rows in both splits: their pairs share a first prompt turn across train and test."""
+    per = pairs(spark, tables_dir).groupBy("thread_id").agg(
+        F.count_if(F.col("split") == "train").alias("train_rows"),
+        F.count_if(F.col("split") == "test").alias("test_rows"),
+    )
+    return per.filter((F.col("train_rows") > 0) & (F.col("test_rows") > 0))
+
+
 def unique_generations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The generations table with one row per gen_id, written once per application and reused.
 

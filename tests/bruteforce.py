@@ -963,3 +963,28 @@ def q_load_pairs(d):
 
 def q_split_pairs(d):
     return [(r["pair_id"], naive(r["crawled_at"]), r["order_key"], r["split"]) for r in load_pairs(d)]
+
+
+def q_quarantine_summary(d):
+    by = {}
+    for pid, shard, _, col, reason in q_quarantine_bad_rows(d):
+        a = by.setdefault((shard, col, reason), [0, set()])
+        a[0] += 1
+        a[1].add(pid)
+    return [(*k, a[0], len(a[1])) for k, a in by.items()]
+
+
+def q_thread_split_leakage(d):
+    by = {}
+    for r in load_pairs(d):
+        a = by.setdefault(r["thread_id"], [0, 0])
+        a[0 if r["split"] == "train" else 1] += 1
+    return [(t, a[0], a[1]) for t, a in by.items() if a[0] and a[1]]
+
+
+def q_report_quarantine(d):
+    out = []
+    for r in rows(d, "eval_reports"):
+        if readable(r["body"]) is None:
+            out.append(r["report_id"])
+    return out

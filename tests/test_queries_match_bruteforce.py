@@ -14,6 +14,8 @@ CASES = {
     "shard_counts": (loading.shard_counts, B.q_shard_counts),
     "parse_pairs": (loading.parse_pairs, B.q_parse_pairs),
     "quarantine_bad_rows": (loading.quarantine_bad_rows, B.q_quarantine_bad_rows),
+    "quarantine_summary": (loading.quarantine_summary, B.q_quarantine_summary),
+    "thread_split_leakage": (loading.thread_split_leakage, B.q_thread_split_leakage),
     "load_pairs": (loading.load_pairs, B.q_load_pairs),
     "split_pairs": (loading.split_pairs, B.q_split_pairs),
     "filter_score_delta": (loading.filter_score_delta, B.q_filter_score_delta),
@@ -85,3 +87,10 @@ def test_query_matches_bruteforce(spark, data_root, scale, name):
     tables = f"{data_root}/{scale}"
     missing, extra = compare_rows(job(spark, tables).collect(), expected(tables))
     assert not missing and not extra, f"missing {missing[:3]} extra {extra[:3]}"
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_report_quarantine_lists_unreadable_reports(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
+    got = sorted(r.report_id for r in reports.report_quarantine(spark, tables).collect())
+    assert got == sorted(B.q_report_quarantine(tables))
