@@ -197,10 +197,9 @@ def split_pairs(kept: DataFrame, test_split: float = 0.05, seed: int = 42) -> Da
 
 
 @dataclass
-class LoadResult:
-    """Output of one load: the split pairs, the staged rows and the load counts."""
+class StagedRows:
+    """Every considered raw row, decoded once and written partitioned by status, with the status counts."""
 
-    pairs: DataFrame
     staged: DataFrame
     loaded: int
     invalid: int
@@ -223,20 +222,30 @@ class LoadResult:
         """Valid rows, kept or not, without the split."""
         return self.staged.filter(F.col("status") != "invalid").select(*PAIR_COLUMNS)
 
+    @property
+    def kept_rows(self) -> DataFrame:
+        return self.staged.filter(F.col("status") == "kept").select(*PAIR_COLUMNS, "order_key")
+
+    def stats(self) -> DataFrame:
+        """One row: loaded, invalid, kept and dropped counts and the threshold."""
+        return self.staged.sparkSession.createDataFrame(
+            [(self.loaded, self.invalid, self.kept, self.dropped, self.threshold)],
+            "loaded bigint, invalid bigint, kept bigint, dropped bigint, threshold double",
+        )
 
-def load_pairs(
-    raw: DataFrame,
-    source: str | None = None,
-    test_split: float = 0.05,
-    seed: int = 42,
-    threshold: float = 0.0,
-) -> LoadResult:
-    """Scan, decode, validate, filter and split raw shard rows; write the results once.
 
-    Decoding is done in one pass that writes a staging table partitioned by
-    row status (kept, dropped, invalid). The counts come from that table, the
-    split boundary from its kept rows' keys only, and the pairs table is then
-    written partitioned by split.
+@dataclass
+class LoadResult(StagedRows):
+    """A load: the staged rows plus the pairs table written partitioned by split."""
+
+    pairs: DataFrame = None
+
+
+def stage_rows(raw: DataFrame, source: str | None = None, seed: int = 42, threshold: float = 0.0) -> StagedRows:
+    """Decode and validate the considered raw rows once and write them partitioned by status.
+
+    Status is ``invalid``, ``kept`` (valid and above the threshold) or
+    ``dropped``. Counting the statuses reads only the partition column.
     """
     rows = raw_rows(raw)
     if source:
@@ -257,24 +266,45 @@ def load_pairs(
             partition_by=["status"],
         )
     counts = {r["status"]: r["count"] for r in staged.groupBy("status").count().collect()}
-    loaded = sum(counts.values())
-    if loaded == 0:
-        raise NoRowsError(f"no raw rows loaded for source prefix {source!r}")
-    kept_n = counts.get("kept", 0)
-    if kept_n == 0:
+    return StagedRows(
+        staged, sum(counts.values()), counts.get("invalid", 0), counts.get("kept", 0), source, float(threshold)
+    )
+
+
+def split_staged(staged: StagedRows, test_split: float = 0.05) -> LoadResult:
+    """Split the kept rows and write the pairs table partitioned by split.
+
+    No considered row and no kept row are separate errors.
+    """
+    if staged.loaded == 0:
+        raise NoRowsError(f"no raw rows loaded for source prefix {staged.source!r}")
+    if staged.kept == 0:
         raise AllFilteredError(
-            f"all {loaded} rows were invalid or had score_delta <= {threshold} (source {source!r})"
+            f"all {staged.loaded} rows were invalid or had score_delta <= {staged.threshold} "
+            f"(source {staged.source!r})"
         )
-    kept = staged.filter(F.col("status") == "kept").select(*PAIR_COLUMNS, "order_key")
+    kept = staged.kept_rows
     boundary = find_split_boundary(kept, test_split)
     pairs = materialize(assign_split(kept, boundary), "pairs", partition_by=["split"]).select(
         *PAIR_COLUMNS, "split", "order_key"
     )
-    return LoadResult(pairs, staged, loaded, counts.get("invalid", 0), kept_n, source, float(threshold))
+    return LoadResult(staged.staged, staged.loaded, staged.invalid, staged.kept, staged.source, staged.threshold, pairs)
 
 
-def load_counts(result: LoadResult) -> dict:
-    return {"loaded": result.loaded, "invalid": result.invalid, "kept": result.kept, "dropped": result.dropped}
+def load_pairs(
+    raw: DataFrame,
+    source: str | None = None,
+    test_split: float = 0.05,
+    seed: int = 42,
+    threshold: float = 0.0,
+) -> LoadResult:
+    """Scan, decode, validate, filter and split raw shard rows; write the results once.
+
+    Decoding is one pass that writes a staging table partitioned by row
+    status. The counts come from that table, the split boundary from its kept
+    rows' keys only, and the pairs table is then written partitioned by split.
+    """
+    return split_staged(stage_rows(raw, source, seed, threshold), test_split)
 
 
 def first_rows(pairs: DataFrame, n: int | None, split: str | None = "test") -> DataFrame:

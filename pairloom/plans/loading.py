@@ -37,7 +37,17 @@ def loaded_pairs(
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), source or None, float(test_split), int(seed),
            float(threshold))
     if key not in _LOADS:
-        _LOADS[key] = prepare.load_pairs(raw_trajectories(spark, tables_dir), source, test_split, seed, threshold)
+        _LOADS[key] = prepare.split_staged(staged_rows(spark, tables_dir, source, seed, threshold), test_split)
+    return _LOADS[key]
+
+
+def staged_rows(spark: SparkSession, tables_dir: str, source: str | None = None, seed: int = 42,
+                threshold: float = 0.0) -> prepare.StagedRows:
+    """The decoded, status-partitioned raw rows for these settings, written once per application."""
+    key = ("staged", spark.sparkContext.applicationId, tables_dir.rstrip("/"), source or None, int(seed),
+           float(threshold))
+    if key not in _LOADS:
+        _LOADS[key] = prepare.stage_rows(raw_trajectories(spark, tables_dir), source, seed, threshold)
     return _LOADS[key]
 
 
@@ -73,21 +83,21 @@ def shard_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare.parse_pairs(raw_trajectories(spark, tables_dir))
+    """Valid decoded rows, read from the staged load (decoded once per application)."""
+    return staged_rows(spark, tables_dir).valid
 
 
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare.quarantine_bad_rows(raw_trajectories(spark, tables_dir))
+    return staged_rows(spark, tables_dir).quarantine
 
 
 def filter_score_delta(spark: SparkSession, tables_dir: str, threshold: float = 0.0) -> DataFrame:
-    parsed = prepare.parse_pairs(raw_trajectories(spark, tables_dir))
-    return prepare.filter_score_delta(parsed, threshold).select("pair_id", "crawled_at", "score_delta")
+    staged = staged_rows(spark, tables_dir, threshold=threshold)
+    return staged.kept_rows.select("pair_id", "crawled_at", "score_delta")
 
 
 def filter_stats(spark: SparkSession, tables_dir: str, source: str | None = None, threshold: float = 0.0) -> DataFrame:
-    raw = shards.scan_source(raw_trajectories(spark, tables_dir), source, check_empty=False)
-    return prepare.filter_stats(raw, threshold)
+    return staged_rows(spark, tables_dir, source=source, threshold=threshold).stats()
 
 
 def split_pairs(spark: SparkSession, tables_dir: str, test_split: float = 0.05, seed: int = 42) -> DataFrame:
@@ -101,13 +111,13 @@ def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_threshold_sweep(spark: SparkSession, tables_dir: str,
                           thresholds=(-1, 0, 1, 2, 5, 10, 20, 50)) -> DataFrame:
-    valid = loaded_pairs(spark, tables_dir).valid.select("score_delta")
+    valid = staged_rows(spark, tables_dir).valid.select("score_delta")
     return prepare.score_threshold_sweep(valid, thresholds)
 
 
 def upsert_latest_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the valid rows into an (initially empty) keyed pairs table and write it."""
-    valid = loaded_pairs(spark, tables_dir).valid
+    valid = staged_rows(spark, tables_dir).valid
     merged = prepare.upsert_latest_pairs(valid)
     written = prepare.MergedPairs(materialize(merged.pairs, "latest_pairs"), materialize(merged.crawls, "crawl_log"))
     return written.table()
@@ -123,7 +133,7 @@ def latest_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid raw rows counted per shard, failing column and reason, to find a broken crawl batch."""
-    bad = loaded_pairs(spark, tables_dir).quarantine
+    bad = staged_rows(spark, tables_dir).quarantine
     return bad.groupBy("shard", "bad_column", "reason").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("pair_id").alias("pairs")
     )
