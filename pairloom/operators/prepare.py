@@ -307,15 +307,20 @@ def load_pairs(
     return split_staged(stage_rows(raw, source, seed, threshold), test_split)
 
 
+TOP_N_IN_MEMORY = 100_000  # above this a top-n is ranked with a distributed sort
+
+
 def first_rows(pairs: DataFrame, n: int | None, split: str | None = "test") -> DataFrame:
     """The first ``n`` rows of a split in (order_key, crawled_at) order, with a 1-based ``rank``.
 
-    A top-n of the split is a TakeOrderedAndProject: each task keeps its n
-    lowest rows and one task merges them. ``n=None`` ranks the whole split
-    with a range-partitioned sort instead.
+    A small top-n is a TakeOrderedAndProject: each task keeps its n lowest
+    rows and one task merges them. A large or absent n ranks the whole split
+    with a range-partitioned sort instead, so no task holds n rows.
     """
     rows = pairs.filter(F.col("split") == split) if split else pairs
     order = [F.col("order_key"), F.col("crawled_at"), F.col("pair_id")]
+    if n is not None and n > TOP_N_IN_MEMORY:
+        return rank_all(rows).filter(F.col("rank") <= int(n))
     if n is not None:
         top = rows.orderBy(*order).limit(int(n))
         w = Window.orderBy(*order)

@@ -353,3 +353,13 @@ def test_shard_folder_listing_and_errors(spark):
         read_shard_folder(spark, folder, "lobsters")
     with pytest.raises(prepare.AllFilteredError):
         prepare.load_pairs(read_shard_folder(spark, folder), threshold=100.0)
+
+
+def test_first_rows_large_n_uses_distributed_rank(spark):
+    rows = [(i, "test", f"{(i * 7919) % 1000:04d}", TS, [], [], []) for i in range(300)]
+    schema = f"pair_id bigint, split string, order_key string, crawled_at timestamp, prompt {CONV}, chosen {CONV}, rejected {CONV}"
+    df = spark.createDataFrame(rows, schema).repartition(5)
+    small = [(r["rank"], r.pair_id) for r in prepare.first_rows(df, 40).collect()]
+    ranked = prepare.rank_all(df.filter("split = 'test'")).filter("rank <= 40").collect()
+    assert sorted(small) == sorted((r["rank"], r.pair_id) for r in ranked)
+    assert sorted(r["rank"] for r in ranked) == list(range(1, 41))
