@@ -168,6 +168,9 @@ def self_bleu_scores(candidates: DataFrame) -> DataFrame:
     with no match use exponential smoothing, orders longer than the text are
     left out, no unigram match scores 0, and the brevity penalty uses the
     closest sibling length (the shorter on a tie). Groups of one are skipped.
+    All steps group by the prompt group plus further keys, so after one
+    partitioning by (run_id, pair_id) they run as hash aggregations without
+    further shuffles or sorts.
     """
     # Every later grouping and window is by (run_id, pair_id) plus more keys, so one hash
     # partitioning on the group serves them all without further shuffles or joins.
@@ -199,11 +202,18 @@ def self_bleu_scores(candidates: DataFrame) -> DataFrame:
         .groupBy(*text_key, "n", "gram")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    same_gram = Window.partitionBy("run_id", "pair_id", "n", "gram")
-    ranked = grams.withColumn("m1", F.max("c").over(same_gram)).withColumn(
-        "rk", F.row_number().over(same_gram.orderBy(F.col("c").desc(), F.col("gen_id")))
+    # m1 and m2 are the two highest per-text counts of a gram in its group; one ordered window
+    # (one sort) gives both. A text holding m1 is limited by m2, every other text by m1.
+    same_gram = (
+        Window.partitionBy("run_id", "pair_id", "n", "gram")
+        .orderBy(F.col("c").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    ranked = grams.select(
+        *text_key, "n", "c",
+        F.max("c").over(same_gram).alias("m1"),
+        F.coalesce(F.nth_value("c", 2).over(same_gram), F.lit(0)).alias("m2"),
     )
-    ranked = ranked.withColumn("m2", F.coalesce(F.max(F.when(F.col("rk") == 2, F.col("c"))).over(same_gram), F.lit(0)))
     clipped = ranked.withColumn(
         "hit", F.least(F.col("c"), F.when(F.col("c") == F.col("m1"), F.col("m2")).otherwise(F.col("m1")))
     )
