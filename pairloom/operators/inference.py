@@ -233,3 +233,28 @@ def first_turn_accuracy(rows: DataFrame, reward_model=standin_reward) -> DataFra
         n.cast("bigint").alias("num_eval"),
         F.count_if(~kept).cast("bigint").alias("skipped"),
     )
+
+
+def tokenizer_model(tokenizer_json: str, add_special_tokens: bool = False) -> batch_model:
+    """A subword tokenizer from the ``tokenizers`` library as a model over text columns.
+
+    ``tokenizer_json`` is the serialised tokenizer (the content of a
+    ``tokenizer.json`` file), so it travels with the task and needs no shared
+    file system. Each task builds the tokenizer once and encodes whole Arrow
+    batches with ``encode_batch``; the result is ``array<int>`` of token ids.
+    """
+
+    def load():
+        from tokenizers import Tokenizer
+
+        tok = Tokenizer.from_str(tokenizer_json)
+
+        def encode(texts: pd.Series) -> pd.Series:
+            values = texts.tolist()
+            present = [t for t in values if t is not None]
+            encoded = iter(tok.encode_batch(present, add_special_tokens=add_special_tokens)) if present else iter(())
+            return pd.Series([next(encoded).ids if t is not None else None for t in values], dtype=object)
+
+        return encode
+
+    return batch_model(load, "array<int>")

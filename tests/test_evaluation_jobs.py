@@ -136,3 +136,16 @@ def test_split_is_exact_disjoint_and_partition_free(spark, ids, share, parts):
     assert len(test) == math.ceil(len(rows) * share)
     if test and train:
         assert test[-1] <= train[0]
+
+
+def test_tokenizer_model_in_tokenize_truncate(spark):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    # A tiny word-level vocabulary made up for the test.
+    vocab = {"[UNK]": 0, "hello": 1, "world": 2, "again": 3}
+    tok = Tokenizer(models.WordLevel(vocab, unk_token="[UNK]"))
+    tok.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    texts = spark.createDataFrame([(1, "hello world"), (2, "world again hello unknown"), (3, "")], "id int, text string")
+    model = inference.tokenizer_model(tok.to_str())
+    got = {r.id: (r.token_ids, r.length) for r in inference.tokenize_truncate(texts, "text", 3, 5, model).collect()}
+    assert got == {1: ([0, 0, 0, 1, 2], 2), 2: ([0, 0, 2, 3, 1], 3), 3: ([0, 0, 0, 0, 0], 0)}
