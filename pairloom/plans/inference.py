@@ -105,7 +105,11 @@ def embed_texts(spark: SparkSession, tables_dir: str, embedder=inf.standin_embed
 
 def reward_accuracy(spark: SparkSession, tables_dir: str, max_samples: int | None = None,
                     reward_model=inf.standin_reward) -> DataFrame:
-    rows = test_rows(spark, tables_dir, max_samples)
+    return reward_accuracy_of(test_rows(spark, tables_dir, max_samples), reward_model)
+
+
+def reward_accuracy_of(rows: DataFrame, reward_model=inf.standin_reward) -> DataFrame:
+    """Reward agreement on whole conversations of the given pair rows."""
     deltas = rows.select(
         (reward_model(conv.render(F.col("chosen"))) - reward_model(conv.render(F.col("rejected")))).alias("delta")
     )

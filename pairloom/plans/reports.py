@@ -12,7 +12,8 @@ from pairloom.operators import diversity, metrics
 from pairloom.operators import reports as rep
 from pairloom.plans import evaluation as ev
 from pairloom.plans import inference as inf_plans
-from pairloom.plans.loading import latest_pairs, unique_generations
+from pairloom.operators import inference as inf
+from pairloom.plans.loading import latest_pairs, loaded_pairs, unique_generations
 from pairloom.session import materialize, new_table_path, read_table
 from pairloom.sources import reports as report_source
 
@@ -78,19 +79,23 @@ def _broadcast_scalars(df: DataFrame, runs: DataFrame, prefix: str, columns: lis
 
 
 def evaluate_run(spark: SparkSession, tables_dir: str, run_ids: list[str] | None = None,
-                 output: str | None = None) -> DataFrame:
+                 output: str | None = None, run_data: bool = False) -> DataFrame:
     """Metric rows of the given runs (default: every run), written by run_id.
 
-    With the defaults the written rows are kept for the application, so a
-    report built afterwards reads them instead of evaluating again.
+    Reward-model accuracies are computed on the default load's test split,
+    shared by every run that names a reward model; with ``run_data`` each run
+    is scored on the test split of its own data settings (source, test share,
+    seed and threshold from eval_runs.data, defaults where null). With the
+    defaults the written rows are kept for the application, so a report built
+    afterwards reads them instead of evaluating again.
     """
-    if run_ids is None and output is None:
+    if run_ids is None and output is None and not run_data:
         return run_metrics(spark, tables_dir)
-    return _evaluate(spark, tables_dir, run_ids, output)
+    return _evaluate(spark, tables_dir, run_ids, output, run_data)
 
 
 def _evaluate(spark: SparkSession, tables_dir: str, run_ids: list[str] | None = None,
-              output: str | None = None) -> DataFrame:
+              output: str | None = None, run_data: bool = False) -> DataFrame:
     """Every metric each run's flags call for, as (run_id, metric, value) rows written by run_id.
 
     Generation and scoring outputs are materialised once and all metrics read
@@ -112,10 +117,28 @@ def _evaluate(spark: SparkSession, tables_dir: str, run_ids: list[str] | None =
                        ["implicit_reward_accuracy"]))
 
     rm_runs = runs.filter(F.col("reward_model").isNotNull())
-    if not rm_runs.isEmpty():
+    cols = ["accuracy", "mean_score_delta", "num_eval"]
+    if run_data:
+        # One load per distinct data setting of the runs (a handful), each run scored on its own test split.
+        settings = rm_runs.select(
+            "run_id", F.col("data.source").alias("source"), F.col("data.test_split").alias("test_split"),
+            F.col("data.seed").alias("seed"), F.col("data.score_delta_threshold").alias("threshold"),
+        ).collect()
+        by_setting: dict[tuple, list[str]] = {}
+        for r in settings:
+            key = (r["source"] or None, 0.05 if r["test_split"] is None else r["test_split"],
+                   42 if r["seed"] is None else r["seed"], 0.0 if r["threshold"] is None else r["threshold"])
+            by_setting.setdefault(key, []).append(r["run_id"])
+        for (source, test_split, seed, threshold), run_list in by_setting.items():
+            load = loaded_pairs(spark, tables_dir, source=source, test_split=test_split, seed=seed, threshold=threshold)
+            test = load.pairs.filter(F.col("split") == "test")
+            these = rm_runs.filter(F.col("run_id").isin(run_list))
+            parts.append(_broadcast_scalars(inf_plans.reward_accuracy_of(test), these,
+                                            "rm_full_trajectory_accuracy.", cols))
+            parts.append(_broadcast_scalars(inf.first_turn_accuracy(test), these, "rm_first_turn_accuracy.", cols))
+    elif not rm_runs.isEmpty():
         full = inf_plans.reward_accuracy(spark, tables_dir)
         first = inf_plans.first_turn_accuracy(spark, tables_dir)
-        cols = ["accuracy", "mean_score_delta", "num_eval"]
         parts.append(_broadcast_scalars(full, rm_runs, "rm_full_trajectory_accuracy.", cols))
         parts.append(_broadcast_scalars(first, rm_runs, "rm_first_turn_accuracy.", cols))
 

@@ -149,3 +149,17 @@ def test_tokenizer_model_in_tokenize_truncate(spark):
     model = inference.tokenizer_model(tok.to_str())
     got = {r.id: (r.token_ids, r.length) for r in inference.tokenize_truncate(texts, "text", 3, 5, model).collect()}
     assert got == {1: ([0, 0, 0, 1, 2], 2), 2: ([0, 0, 2, 3, 1], 3), 3: ([0, 0, 0, 0, 0], 0)}
+
+
+def test_evaluate_run_with_run_data_settings(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    got = {(r.run_id, r.metric): r.value for r in reports.evaluate_run(spark, tables, run_data=True).collect()}
+    for run in spark.read.parquet(f"{tables}/eval_runs.parquet").filter("reward_model is not null").collect():
+        data = run.data
+        pairs = B.load_pairs(tables, source=data.source, test_split=data.test_split or 0.05,
+                             seed=42 if data.seed is None else data.seed,
+                             threshold=0.0 if data.score_delta_threshold is None else data.score_delta_threshold)
+        deltas = [B.reward(B.render(r["chosen"])) - B.reward(B.render(r["rejected"])) for r in pairs if r["split"] == "test"]
+        acc, mean, n = B._acc(deltas)
+        assert got[(run.run_id, "rm_full_trajectory_accuracy.num_eval")] == n
+        assert got[(run.run_id, "rm_full_trajectory_accuracy.accuracy")] == pytest.approx(acc)
