@@ -273,3 +273,10 @@ def diversity_report(candidates: DataFrame, seed: int = 42) -> DataFrame:
         .join(sb, "run_id", "left")
         .select("run_id", "distinct_1", "distinct_2", "self_bleu", "num_prompts", "samples_per_prompt")
     )
+
+
+def flatten_generations(groups: DataFrame) -> DataFrame:
+    """Prompt groups (run_id, pair_id, texts) back to one row per text with its position."""
+    return groups.select("run_id", "pair_id", F.posexplode("texts").alias("sample_idx", "text")).select(
+        "run_id", "pair_id", F.col("sample_idx").cast("int"), "text"
+    )
