@@ -173,7 +173,7 @@ def mauve(spark: SparkSession, tables_dir: str, embedder=standin_embedder, max_c
     )
 
 
-# -- reference SQL (DuckDB, tables registered as views by name) -----------------------
+# -- cross-check SQL (DuckDB, tables registered as views by name) ---------------------
 
 _USED = ("list_transform(list_filter(list_zip(token_ids[2:], logprobs), lambda z: z[1] <> 0), lambda z: z[2])")
 

@@ -171,7 +171,7 @@ def head_rows(spark: SparkSession, tables_dir: str, split: str = "test", n: int
     return ranked.select("rank", "pair_id", "order_key", "crawled_at")
 
 
-# -- reference SQL (DuckDB, tables registered as views by name) -----------------------
+# -- cross-check SQL (DuckDB, tables registered as views by name) ---------------------
 
 # Decoded and validated raw rows: reason is null on valid rows; conversations are lists of structs.
 _CONV_REASON = """case when {c} is null or not json_valid({c}) then 'not_json'

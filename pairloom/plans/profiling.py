@@ -134,7 +134,7 @@ def prepare_preference_splits(spark: SparkSession, tables_dir: str, output: str
 
 
 
-# -- reference SQL (DuckDB, tables registered as views by name) -----------------------
+# -- cross-check SQL (DuckDB, tables registered as views by name) ---------------------
 
 _LOADED = f"({LOADED_PAIRS_SQL})"
 _TOKENS = "(coalesce(list_sum(list_transform({c}, lambda t: length(t.content))), 0) // 4)"

@@ -196,7 +196,7 @@ def write_report(spark: SparkSession, tables_dir: str, num_samples: int = 10, ou
 
     Reports are written as JSON lines partitioned by run_id, so sibling
     checkpoints that share a report path no longer overwrite each other; the
-    ``path`` field records where the project layout would place the file.
+    ``path`` field records where the conventional output layout places the file.
     """
     runs = read_table(spark, tables_dir, "eval_runs")
     long = run_metrics(spark, tables_dir)
@@ -263,7 +263,7 @@ def _report_samples(spark: SparkSession, tables_dir: str, num_samples: int) -> D
 
 
 
-# -- reference SQL (DuckDB, tables registered as views by name) -----------------------
+# -- cross-check SQL (DuckDB, tables registered as views by name) ---------------------
 
 REPORT_OVERWRITES_SQL = """
 with s as (

@@ -57,7 +57,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Mark ``df`` for broadcast joins only after checking it has at most ``max_rows`` rows.
 
     Registry tables (one row per evaluation run, say) are small by nature but
-    not bounded by contract; above the limit the planner picks the join.
+    not bounded by any guarantee; above the limit the planner picks the join.
     """
     from pyspark.sql import functions as F
 

@@ -1,4 +1,4 @@
-"""Jobs against the DuckDB reference SQL kept beside them, over the same Parquet tables."""
+"""Jobs against the DuckDB cross-check SQL kept beside them, over the same Parquet tables."""
 
 import duckdb
 import pytest
@@ -50,7 +50,7 @@ def duck(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, duck, name):
+def test_job_matches_crosscheck_sql(spark, duck, name):
     folder, con = duck
     job, sql = CASES[name]
     missing, extra = compare_rows(job(spark, folder).collect(), con.execute(sql).fetchall())
