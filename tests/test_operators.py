@@ -363,3 +363,10 @@ def test_first_rows_large_n_uses_distributed_rank(spark):
     ranked = prepare.rank_all(df.filter("split = 'test'")).filter("rank <= 40").collect()
     assert sorted(small) == sorted((r["rank"], r.pair_id) for r in ranked)
     assert sorted(r["rank"] for r in ranked) == list(range(1, 41))
+
+
+def test_flatten_generations_round_trips_groups(spark):
+    gens = gens_df(spark, ["b", "", "a", "b"])
+    groups = diversity.generation_groups(gens)
+    flat = diversity.flatten_generations(groups).collect()
+    assert [(r.sample_idx, r.text) for r in sorted(flat, key=lambda r: r.sample_idx)] == [(0, "b"), (1, ""), (2, "a"), (3, "b")]
