@@ -249,9 +249,9 @@ grams as (
   union all
   select run_id, 2 as n, unnest(list_transform(range(1, len(w)), lambda i: w[i] || ' ' || w[i + 1])) as gram from c
 ),
-runs as (select distinct run_id from c),
+runs as (select distinct run_id, unnest([1, 2]) as n from c),
 per as (select run_id, n, count(*) as total, count(distinct gram) as distinct_ from grams group by run_id, n)
-select r.run_id, s.n::integer as n, coalesce(p.total, 0) as total, coalesce(p.distinct_, 0) as "distinct",
+select r.run_id, r.n::integer as n, coalesce(p.total, 0) as total, coalesce(p.distinct_, 0) as "distinct",
        coalesce(p.distinct_ / p.total, 0.0) as ratio
-from runs r cross join (select 1 as n union all select 2) s left join per p on p.run_id = r.run_id and p.n = s.n
+from runs r left join per p on p.run_id = r.run_id and p.n = r.n
 """
