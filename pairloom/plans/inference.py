@@ -13,7 +13,8 @@ from pairloom.functions import conv
 from pairloom.operators import inference as inf
 from pairloom.operators import turns
 from pairloom.operators.prepare import first_rows
-from pairloom.plans.loading import pairs, unique_generations
+from pairloom.plans.loading import LOADED_PAIRS_SQL, pairs, unique_generations
+from pairloom.plans.profiling import _RENDER
 
 
 
@@ -129,3 +130,24 @@ def score_generations(spark: SparkSession, tables_dir: str, num_samples: int | N
     human = reward_model(conv.render(conv.append_reply(F.col("prompt"), F.col("chosen_start"))))
     scored = samples.select("pair_id", "sample_idx", gen.alias("rm_score_generated"), human.alias("rm_score_chosen"))
     return scored.withColumn("rm_score_delta", F.col("rm_score_generated") - F.col("rm_score_chosen"))
+
+
+# -- cross-check SQL (DuckDB, tables registered as views by name) ---------------------
+
+# H(s): the first 8 hex digits of md5(s) as an integer, the basis of the stand-in models.
+_H = "cast(concat('0x', substr(md5({s}), 1, 8)) as bigint)"
+
+REWARD_SCORES_SQL = f"""
+with p as ({LOADED_PAIRS_SQL}), r as (
+  select pair_id, crawled_at, {_RENDER.format(c='chosen')} as c, {_RENDER.format(c='rejected')} as j from p
+)
+select pair_id, crawled_at, 'chosen' as side, ({_H.format(s='c')} % 33 - 16) / 4 as score from r
+union all
+select pair_id, crawled_at, 'rejected' as side, ({_H.format(s='j')} % 33 - 16) / 4 as score from r
+"""
+
+CLASSIFY_TEXTS_SQL = f"""
+select gen_id, case when {_H.format(s='text')} % 2 = 0 then 'informal' else 'formal' end as label,
+       0.5 + ({_H.format(s='text')} % 32) / 64 as score
+from (select distinct on (gen_id) * from generations) g where text is not null
+"""

@@ -259,3 +259,13 @@ HEAD_ROWS_SQL = f"""
 select row_number() over (order by order_key, crawled_at)::integer as rank, pair_id, order_key, crawled_at
 from ({LOADED_PAIRS_SQL}) p where split = 'test' order by order_key, crawled_at limit 500
 """
+
+SCORE_THRESHOLD_SWEEP_SQL = f"""
+with v as ({VALID_PAIRS_SQL}), t as (select unnest([-1, 0, 1, 2, 5, 10, 20, 50])::double as threshold)
+select t.threshold, count(v.pair_id) filter (where v.score_delta > t.threshold and not isnan(v.score_delta)) as kept,
+       coalesce((count(v.pair_id) filter (where v.score_delta > t.threshold and not isnan(v.score_delta)))
+                / nullif(count(v.pair_id), 0), 0.0) as kept_share,
+       ceil((count(v.pair_id) filter (where v.score_delta > t.threshold and not isnan(v.score_delta))) * 0.05)::bigint
+         as test_rows
+from t left join v on true group by t.threshold
+"""

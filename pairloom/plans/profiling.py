@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.operators import profile, turns
+from pairloom.plans.evaluation import _UNIQUE_GENS, _WORDS
 from pairloom.plans.loading import LOADED_PAIRS_SQL, latest_pairs, loaded_pairs, pairs, unique_generations
 from pairloom.session import new_table_path
 
@@ -223,3 +224,59 @@ select split, count(*) as rows, count(*) filter (where len(rb) = 0) as empty_rej
                          lambda t: t.role not in ('system', 'user', 'assistant'))) > 0) as odd_roles
 from b group by split
 """
+
+_RENDER = ("coalesce(array_to_string(list_transform({c}, lambda t: '<|im_start|>' || t.role || chr(10) || t.content "
+           "|| '<|im_end|>' || chr(10)), ''), '')")
+
+BRANCH_TURNS_SQL = f"""
+select pair_id, crawled_at, split, {_BRANCH.format(side='chosen')} as chosen_branch,
+       {_BRANCH.format(side='rejected')} as rejected_branch
+from {_LOADED} p
+"""
+
+FIRST_TURN_PAIRS_SQL = f"""
+with f as (
+  select pair_id, crawled_at, split, prompt,
+         list_filter({_BRANCH.format(side='chosen')}, lambda t: t.role = 'assistant')[1] as c,
+         list_filter({_BRANCH.format(side='rejected')}, lambda t: t.role = 'assistant')[1] as r
+  from {_LOADED} p
+)
+select pair_id, crawled_at, split, list_concat(prompt, [c]) as chosen, list_concat(prompt, [r]) as rejected
+from f where c is not null and r is not null
+"""
+
+LAST_ASSISTANT_TEXT_SQL = f"""
+select pair_id, crawled_at, split,
+       coalesce(list_filter(chosen, lambda t: t.role = 'assistant')[-1].content, '') as text
+from {_LOADED} p
+"""
+
+HUMAN_CORPUS_SQL = f"""
+select * from (
+  select pair_id, crawled_at, split, order_key,
+         coalesce(list_filter(chosen, lambda t: t.role = 'assistant')[-1].content, '') as text
+  from {_LOADED} p
+) h where text <> ''
+"""
+
+CHOSEN_START_SQL = f"""
+select pair_id, crawled_at, split, coalesce(left(chosen[len(prompt) + 1].content, 200), '') as chosen_start
+from {_LOADED} p
+"""
+
+RENDER_CHAT_SQL = f"""
+select pair_id, crawled_at, split,
+       {_RENDER.format(c='prompt')} || '<|im_start|>assistant' || chr(10) as prompt_text,
+       {_RENDER.format(c='chosen')} as chosen_text, {_RENDER.format(c='rejected')} as rejected_text
+from {_LOADED} p
+"""
+
+# Word counts use the same whitespace rule as the jobs; generations are one row per gen_id.
+GENERATION_LENGTH_PROFILE_SQL = f"""
+with g as (select run_id, kind, len({_WORDS.format(t='text')})::bigint as v
+           from {_UNIQUE_GENS} u where text is not null)
+select run_id, kind, count(*) as n, count(*) filter (where v = 0) as empty, min(v) as min,
+       list_sort(list(v))[count(*) // 4 + 1] as p25, list_sort(list(v))[count(*) // 2 + 1] as p50,
+       list_sort(list(v))[3 * count(*) // 4 + 1] as p75, max(v) as max, sum(v) / count(*) as mean
+from g group by run_id, kind
+"""

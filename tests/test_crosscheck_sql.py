@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from conftest import compare_rows
-from pairloom.plans import evaluation, loading, profiling, reports
+from pairloom.plans import evaluation, inference, loading, profiling, reports
 
 CASES = {
     "scan_source": (loading.scan_source, loading.SCAN_SOURCE_SQL),
@@ -16,6 +16,16 @@ CASES = {
     "split_counts": (loading.split_counts, loading.SPLIT_COUNTS_SQL),
     "pair_versions": (loading.pair_versions, loading.PAIR_VERSIONS_SQL),
     "head_rows": (loading.head_rows, loading.HEAD_ROWS_SQL),
+    "score_threshold_sweep": (loading.score_threshold_sweep, loading.SCORE_THRESHOLD_SWEEP_SQL),
+    "branch_turns": (profiling.branch_turns, profiling.BRANCH_TURNS_SQL),
+    "first_turn_pairs": (profiling.first_turn_pairs, profiling.FIRST_TURN_PAIRS_SQL),
+    "last_assistant_text": (profiling.last_assistant_text, profiling.LAST_ASSISTANT_TEXT_SQL),
+    "human_corpus": (profiling.human_corpus, profiling.HUMAN_CORPUS_SQL),
+    "chosen_start": (profiling.chosen_start, profiling.CHOSEN_START_SQL),
+    "render_chat": (profiling.render_chat, profiling.RENDER_CHAT_SQL),
+    "reward_scores": (inference.reward_scores, inference.REWARD_SCORES_SQL),
+    "classify_texts": (inference.classify_texts, inference.CLASSIFY_TEXTS_SQL),
+    "generation_length_profile": (profiling.generation_length_profile, profiling.GENERATION_LENGTH_PROFILE_SQL),
     "turn_counts": (profiling.turn_counts, profiling.TURN_COUNTS_SQL),
     "approx_tokens": (profiling.approx_tokens, profiling.APPROX_TOKENS_SQL),
     "distribution": (profiling.distribution, profiling.DISTRIBUTION_SQL),
