@@ -14,6 +14,7 @@ from pairloom.operators import inference as inf
 from pairloom.operators import turns
 from pairloom.operators.prepare import first_rows
 from pairloom.plans.loading import LOADED_PAIRS_SQL, pairs, unique_generations
+from pairloom.plans.evaluation import _WORDS
 from pairloom.plans.profiling import _RENDER
 
 
@@ -151,3 +152,99 @@ select gen_id, case when {_H.format(s='text')} % 2 = 0 then 'informal' else 'for
        0.5 + ({_H.format(s='text')} % 32) / 64 as score
 from (select distinct on (gen_id) * from generations) g where text is not null
 """
+
+_TEST = f"(select * from ({LOADED_PAIRS_SQL}) q where split = 'test')"
+_IDS = "list_transform({w}, lambda w: ({h} % 1000)::integer)[1:4096]"
+
+TOKENIZE_TRUNCATE_SQL = f"""
+with p as ({LOADED_PAIRS_SQL}), s as (
+  select pair_id, crawled_at, 'chosen' as side, {_RENDER.format(c='chosen')} as text from p
+  union all
+  select pair_id, crawled_at, 'rejected' as side, {_RENDER.format(c='rejected')} as text from p
+), t as (select pair_id, crawled_at, side, {_IDS.format(w=_WORDS.format(t='text'), h=_H.format(s='w'))} as ids from s)
+select pair_id, crawled_at, side, ids as token_ids, len(ids)::integer as length from t
+"""
+
+TOKEN_LOGPROBS_SQL = f"""
+with t as ({TOKENIZE_TRUNCATE_SQL})
+select pair_id, crawled_at, side, 'policy' as model, token_ids,
+       list_transform(range(2, len(token_ids) + 1), lambda i:
+         -(1 + {_H.format(s="'policy:' || token_ids[i - 1]::varchar || ':' || token_ids[i]::varchar")} % 64) / 8)
+         as logprobs
+from t
+"""
+
+_GENERATE = ("case when coalesce(len({ws}), 0) = 0 then '' else array_to_string({ws}[({h} % len({ws})) + 1:"
+             "({h} % len({ws})) + 32], ' ') end")
+_LAST_WORDS = _WORDS.format(t="prompt[-1].content")
+
+GENERATE_SAMPLES_SQL = f"""
+select pair_id, 0 as sample_idx, prompt,
+       {_GENERATE.format(ws=_LAST_WORDS, h=_H.format(s="'42:' || pair_id::varchar || ':0'"))} as generated,
+       coalesce(left(chosen[len(prompt) + 1].content, 200), '') as chosen_start
+from {_TEST} t
+"""
+
+GENERATE_CANDIDATES_SQL = f"""
+with f as (select pair_id, arg_min(prompt, crawled_at) as prompt from {_TEST} t group by pair_id),
+c as (select pair_id, prompt, unnest(range(8)) as sample_idx from f)
+select pair_id, sample_idx::integer as sample_idx,
+       {_GENERATE.format(ws=_LAST_WORDS, h=_H.format(s="'42:' || pair_id::varchar || ':' || sample_idx::varchar"))}
+         as text
+from c
+"""
+
+_REWARD = "(" + _H.format(s="{t}") + " % 33 - 16) / 4"
+
+REWARD_ACCURACY_SQL = f"""
+with d as (select {_REWARD.format(t=_RENDER.format(c='chosen'))} - {_REWARD.format(t=_RENDER.format(c='rejected'))}
+                  as delta from {_TEST} t)
+select coalesce((count(*) filter (where delta > 0 and not isnan(delta))) / nullif(count(*), 0), 0.0) as accuracy,
+       coalesce(avg(delta), 0.0) as mean_score_delta, count(*) as num_eval
+from d
+"""
+
+FIRST_TURN_ACCURACY_SQL = f"""
+with f as (
+  select prompt,
+         list_filter(chosen[len(prompt) + 1:], lambda t: t.role = 'assistant')[1] as c,
+         list_filter(rejected[len(prompt) + 1:], lambda t: t.role = 'assistant')[1] as r
+  from {_TEST} t
+), d as (
+  select c is not null and r is not null as usable,
+         case when c is not null and r is not null then
+           {_REWARD.format(t=_RENDER.format(c='list_concat(prompt, [c])'))}
+           - {_REWARD.format(t=_RENDER.format(c='list_concat(prompt, [r])'))} end as delta
+  from f
+)
+select coalesce((count(*) filter (where usable and delta > 0 and not isnan(delta)))
+                / nullif(count(*) filter (where usable), 0), 0.0) as accuracy,
+       coalesce(avg(delta) filter (where usable), 0.0) as mean_score_delta,
+       count(*) filter (where usable) as num_eval, count(*) filter (where not usable) as skipped
+from d
+"""
+
+SCORE_GENERATIONS_SQL = f"""
+with s as ({GENERATE_SAMPLES_SQL}), r as (
+  select pair_id, sample_idx,
+         {_REWARD.format(t=_RENDER.format(c="list_concat(prompt, [{'role': 'assistant', 'content': generated}])"))} as g,
+         {_REWARD.format(t=_RENDER.format(c="list_concat(prompt, [{'role': 'assistant', 'content': chosen_start}])"))} as h
+  from s
+)
+select pair_id, sample_idx, g as rm_score_generated, h as rm_score_chosen, g - h as rm_score_delta from r
+"""
+
+_EMBED = ("list_transform(range(16), lambda j: len(list_filter({ws}, lambda w: " + _H.format(s="w") + " % 16 = j))::float)")
+
+EMBED_TEXTS_SQL = f"""
+with h as (
+  select pair_id, arg_min(text, crawled_at) as text from (
+    select pair_id, crawled_at, coalesce(list_filter(chosen, lambda t: t.role = 'assistant')[-1].content, '') as text
+    from {_TEST} t
+  ) x where text <> '' group by pair_id
+)
+select 'generation' as origin, gen_id as id, {_EMBED.format(ws=_WORDS.format(t='text'))} as embedding
+from (select distinct on (gen_id) * from generations) g where text is not null
+union all
+select 'human' as origin, pair_id as id, {_EMBED.format(ws=_WORDS.format(t='text'))} as embedding from h
+"""

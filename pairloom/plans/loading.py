@@ -269,3 +269,11 @@ select t.threshold, count(v.pair_id) filter (where v.score_delta > t.threshold a
          as test_rows
 from t left join v on true group by t.threshold
 """
+
+UPSERT_LATEST_PAIRS_SQL = f"""
+select pair_id, arg_max(source, crawled_at) as source, arg_max(thread_id, crawled_at) as thread_id,
+       arg_max(prompt, crawled_at) as prompt, arg_max(chosen, crawled_at) as chosen,
+       arg_max(rejected, crawled_at) as rejected, arg_max(score_delta, crawled_at) as score_delta,
+       max(crawled_at) as crawled_at, count(distinct crawled_at) as versions
+from ({VALID_PAIRS_SQL}) v group by pair_id
+"""

@@ -280,3 +280,10 @@ select run_id, kind, count(*) as n, count(*) filter (where v = 0) as empty, min(
        list_sort(list(v))[3 * count(*) // 4 + 1] as p75, max(v) as max, sum(v) / count(*) as mean
 from g group by run_id, kind
 """
+
+SPLIT_PROMPT_LEAKAGE_SQL = f"""
+select prompt, count(*) filter (where split = 'train') as train_rows, count(*) filter (where split = 'test') as test_rows,
+       count(distinct thread_id) as threads
+from {_LOADED} p group by prompt
+having count(*) filter (where split = 'train') > 0 and count(*) filter (where split = 'test') > 0
+"""

@@ -25,6 +25,16 @@ CASES = {
     "render_chat": (profiling.render_chat, profiling.RENDER_CHAT_SQL),
     "reward_scores": (inference.reward_scores, inference.REWARD_SCORES_SQL),
     "classify_texts": (inference.classify_texts, inference.CLASSIFY_TEXTS_SQL),
+    "tokenize_truncate": (inference.tokenize_truncate, inference.TOKENIZE_TRUNCATE_SQL),
+    "token_logprobs": (inference.token_logprobs, inference.TOKEN_LOGPROBS_SQL),
+    "generate_samples": (inference.generate_samples, inference.GENERATE_SAMPLES_SQL),
+    "generate_candidates": (inference.generate_candidates, inference.GENERATE_CANDIDATES_SQL),
+    "reward_accuracy": (inference.reward_accuracy, inference.REWARD_ACCURACY_SQL),
+    "first_turn_accuracy": (inference.first_turn_accuracy, inference.FIRST_TURN_ACCURACY_SQL),
+    "score_generations": (inference.score_generations, inference.SCORE_GENERATIONS_SQL),
+    "embed_texts": (inference.embed_texts, inference.EMBED_TEXTS_SQL),
+    "upsert_latest_pairs": (loading.upsert_latest_pairs, loading.UPSERT_LATEST_PAIRS_SQL),
+    "split_prompt_leakage": (profiling.split_prompt_leakage, profiling.SPLIT_PROMPT_LEAKAGE_SQL),
     "generation_length_profile": (profiling.generation_length_profile, profiling.GENERATION_LENGTH_PROFILE_SQL),
     "turn_counts": (profiling.turn_counts, profiling.TURN_COUNTS_SQL),
     "approx_tokens": (profiling.approx_tokens, profiling.APPROX_TOKENS_SQL),
