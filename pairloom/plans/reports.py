@@ -106,10 +106,9 @@ def _evaluate(spark: SparkSession, tables_dir: str, run_ids: list[str] | None =
     runs = read_table(spark, tables_dir, "eval_runs")
     if run_ids is not None:
         runs = runs.filter(F.col("run_id").isin(list(run_ids)))
-    runs = materialize(runs, "eval_runs")
     gens = unique_generations(spark, tables_dir)
     cands = gens.filter((F.col("kind") == "candidate") & F.col("text").isNotNull())
-    seq_means = materialize(metrics.sequence_logprob(read_table(spark, tables_dir, "seq_logprobs")), "seq_means")
+    seq_means = metrics.sequence_logprob(read_table(spark, tables_dir, "seq_logprobs"))
 
     parts = []
     acc = metrics.logprob_accuracy(seq_means).join(runs.select("run_id"), "run_id", "left_semi")
