@@ -149,12 +149,16 @@ def by_side(df: DataFrame, keys: list[str], chosen: Column, rejected: Column, va
 
 
 def tokenize_truncate(texts: DataFrame, text_col: str = "text", max_length: int = 4096,
-                      pad_to: int | None = None, tokenizer=standin_token_ids) -> DataFrame:
-    """Token ids cut to ``max_length``; with ``pad_to``, left-padded with the pad id."""
+                      pad_to: int | None = None, tokenizer=standin_token_ids, pad_id: int = PAD_ID) -> DataFrame:
+    """Token ids cut to ``max_length``; with ``pad_to``, left-padded with ``pad_id``.
+
+    Tokenizers without a pad token usually pad with their end-of-sequence id;
+    pass it as ``pad_id`` (scoring then ignores those ids as padding too).
+    """
     ids = F.slice(tokenizer(F.col(text_col)), 1, max_length)
     out = texts.withColumn("token_ids", ids).withColumn("length", F.size("token_ids"))
     if pad_to is not None:
-        pad = F.array_repeat(F.lit(PAD_ID), F.greatest(F.lit(pad_to) - F.col("length"), F.lit(0)))
+        pad = F.array_repeat(F.lit(pad_id), F.greatest(F.lit(pad_to) - F.col("length"), F.lit(0)))
         out = out.withColumn("token_ids", F.concat(pad, F.col("token_ids")))
     return out.drop(text_col)
 

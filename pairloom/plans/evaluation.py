@@ -27,8 +27,9 @@ def _losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return broadcast_if_small(objectives.run_losses(_table(spark, tables_dir, "eval_runs")))
 
 
-def _scored_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return objectives.scored_pairs(_table(spark, tables_dir, "seq_logprobs"), _losses(spark, tables_dir))
+def _scored_pairs(spark: SparkSession, tables_dir: str, length_normalize: bool = False) -> DataFrame:
+    return objectives.scored_pairs(_table(spark, tables_dir, "seq_logprobs"), _losses(spark, tables_dir),
+                                   length_normalize)
 
 
 # -- scored sequences and objectives ------------------------------------------------
@@ -46,8 +47,8 @@ def completion_logprob(spark: SparkSession, tables_dir: str, ld_alpha: float | N
     return objectives.completion_logprob(_table(spark, tables_dir, "seq_logprobs"), ld_alpha)
 
 
-def preference_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return objectives.preference_loss(_scored_pairs(spark, tables_dir)).select(
+def preference_loss(spark: SparkSession, tables_dir: str, length_normalize: bool = False) -> DataFrame:
+    return objectives.preference_loss(_scored_pairs(spark, tables_dir, length_normalize)).select(
         "run_id", "loss_type", "beta", "pairs", "skipped", "mean_loss", "mean_margin", "accuracy"
     )
 
@@ -56,12 +57,12 @@ def sft_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     return objectives.sft_loss(_table(spark, tables_dir, "seq_logprobs"))
 
 
-def mixed_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return objectives.mixed_loss(_scored_pairs(spark, tables_dir))
+def mixed_loss(spark: SparkSession, tables_dir: str, length_normalize: bool = False) -> DataFrame:
+    return objectives.mixed_loss(_scored_pairs(spark, tables_dir, length_normalize))
 
 
-def lowest_margin_pairs(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    return objectives.lowest_margin_pairs(_scored_pairs(spark, tables_dir), k)
+def lowest_margin_pairs(spark: SparkSession, tables_dir: str, k: int = 20, length_normalize: bool = False) -> DataFrame:
+    return objectives.lowest_margin_pairs(_scored_pairs(spark, tables_dir, length_normalize), k)
 
 
 def length_bias_probe(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -370,3 +370,29 @@ def test_flatten_generations_round_trips_groups(spark):
     groups = diversity.generation_groups(gens)
     flat = diversity.flatten_generations(groups).collect()
     assert [(r.sample_idx, r.text) for r in sorted(flat, key=lambda r: r.sample_idx)] == [(0, "b"), (1, ""), (2, "a"), (3, "b")]
+
+
+def test_length_normalized_margins(spark):
+    comp = spark.createDataFrame(
+        [("r", "policy", 1, 4, 2, -4.0, -4.0), ("r", "reference", 1, 4, 2, -8.0, -2.0)],
+        "run_id string, model_role string, pair_id bigint, chosen_len int, rejected_len int, "
+        "chosen_sum double, rejected_sum double",
+    )
+    assert objectives.pair_margins(comp).first().h == pytest.approx((-4 + 8) - (-4 + 2))
+    assert objectives.pair_margins(comp, length_normalize=True).first().h == pytest.approx((-1 + 2) - (-2 + 1))
+
+
+def test_padding_with_a_given_pad_id(spark):
+    texts = spark.createDataFrame([(1, "a b")], "id int, text string")
+    r = inference.tokenize_truncate(texts, "text", 8, 4, pad_id=2).first()
+    assert r.token_ids[:2] == [2, 2] and r.length == 2
+
+
+def test_mixed_loss_uses_raw_sums_when_normalizing(spark):
+    comp = spark.createDataFrame(
+        [("r", "policy", 1, 2, 2, -4.0, -4.0), ("r", "reference", 1, 2, 2, -4.0, -4.0)],
+        "run_id string, model_role string, pair_id bigint, chosen_len int, rejected_len int, "
+        "chosen_sum double, rejected_sum double",
+    )
+    m = objectives.pair_margins(comp, length_normalize=True).first()
+    assert (m.h, m.policy_chosen_sum, m.policy_chosen_len) == (0.0, -4.0, 2)
