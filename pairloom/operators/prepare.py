@@ -256,14 +256,16 @@ def stage_rows(raw: DataFrame, source: str | None = None, seed: int = 42, thresh
         .when(passes_threshold(F.col("score_delta"), threshold), "kept")
         .otherwise("dropped")
     )
+    rows_out = decoded.select(
+        "pair_id", "shard", *PAIR_COLUMNS[1:], "bad_column", "reason",
+        order_key(seed, F.col("pair_id")).alias("order_key"), status.alias("status"),
+    )
+    # The partitioned write sorts each task's rows by status anyway; adding the order key to that
+    # one sort gives every Parquet row group a narrow key range, so the split boundary's prefix
+    # filters skip most row groups.
     with decode_batches(decoded.sparkSession):
         staged = materialize(
-            decoded.select(
-                "pair_id", "shard", *PAIR_COLUMNS[1:], "bad_column", "reason",
-                order_key(seed, F.col("pair_id")).alias("order_key"), status.alias("status"),
-            ),
-            "staged_pairs",
-            partition_by=["status"],
+            rows_out.sortWithinPartitions("status", "order_key"), "staged_pairs", partition_by=["status"]
         )
     counts = {r["status"]: r["count"] for r in staged.groupBy("status").count().collect()}
     return StagedRows(
