@@ -207,10 +207,10 @@ select run_id, count(*) as sequences, sum(len({_USED})) as tokens,
 from seq_logprobs where model_role = 'policy' and side = 'chosen' and logprobs is not null group by run_id
 """
 
-_UNIQUE_GENS = "(select distinct on (gen_id) * from generations)"
+UNIQUE_GENERATIONS_SQL = "(select distinct on (gen_id) * from generations)"
 
 BEST_OF_N_SQL = f"""
-with c as (select * from {_UNIQUE_GENS} g where kind = 'candidate' and rm_score is not null)
+with c as (select * from {UNIQUE_GENERATIONS_SQL} g where kind = 'candidate' and rm_score is not null)
 select run_id, pair_id, count(*)::integer as n,
        arg_max(sample_idx, (rm_score, -sample_idx, -gen_id)) as best_idx,
        arg_max(text, (rm_score, -sample_idx, -gen_id)) as best_text, max(rm_score) as best_score,
@@ -229,21 +229,21 @@ from eval_runs e left join b on b.run_id = e.run_id group by e.run_id, e.best_of
 INFORMALITY_SQL = f"""
 select g.run_id, l.classifier, count(*) as num_texts,
        avg(case when contains(lower(l.label), 'informal') then l.score else 1 - l.score end) as mean_informal_prob
-from text_labels l join {_UNIQUE_GENS} g on g.gen_id = l.gen_id
+from text_labels l join {UNIQUE_GENERATIONS_SQL} g on g.gen_id = l.gen_id
 where l.score is not null group by g.run_id, l.classifier
 """
 
 # Words: maximal runs of characters other than Python's whitespace set.
-_WORDS = ("regexp_extract_all({t}, '[^\\x09-\\x0d\\x1c-\\x20\\x{{85}}\\x{{a0}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}"
+WORDS_SQL = ("regexp_extract_all({t}, '[^\\x09-\\x0d\\x1c-\\x20\\x{{85}}\\x{{a0}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}"
           "\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}]+')")
 
 WORD_TOKENS_SQL = f"""
-select gen_id, {_WORDS.format(t='text')} as tokens, len({_WORDS.format(t='text')})::integer as n_tokens
-from {_UNIQUE_GENS} g where text is not null
+select gen_id, {WORDS_SQL.format(t='text')} as tokens, len({WORDS_SQL.format(t='text')})::integer as n_tokens
+from {UNIQUE_GENERATIONS_SQL} g where text is not null
 """
 
 DISTINCT_N_SQL = f"""
-with c as (select run_id, {_WORDS.format(t='text')} as w from {_UNIQUE_GENS} g
+with c as (select run_id, {WORDS_SQL.format(t='text')} as w from {UNIQUE_GENERATIONS_SQL} g
            where kind = 'candidate' and text is not null),
 grams as (
   select run_id, 1 as n, unnest(w) as gram from c

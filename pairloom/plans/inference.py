@@ -13,10 +13,9 @@ from pairloom.functions import conv
 from pairloom.operators import inference as inf
 from pairloom.operators import turns
 from pairloom.operators.prepare import first_rows
+from pairloom.plans.evaluation import WORDS_SQL
 from pairloom.plans.loading import LOADED_PAIRS_SQL, pairs, unique_generations
-from pairloom.plans.evaluation import _WORDS
-from pairloom.plans.profiling import _RENDER
-
+from pairloom.plans.profiling import RENDER_SQL
 
 
 def _rendered_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +139,7 @@ _H = "cast(concat('0x', substr(md5({s}), 1, 8)) as bigint)"
 
 REWARD_SCORES_SQL = f"""
 with p as ({LOADED_PAIRS_SQL}), r as (
-  select pair_id, crawled_at, {_RENDER.format(c='chosen')} as c, {_RENDER.format(c='rejected')} as j from p
+  select pair_id, crawled_at, {RENDER_SQL.format(c='chosen')} as c, {RENDER_SQL.format(c='rejected')} as j from p
 )
 select pair_id, crawled_at, 'chosen' as side, ({_H.format(s='c')} % 33 - 16) / 4 as score from r
 union all
@@ -158,10 +157,10 @@ _IDS = "list_transform({w}, lambda w: ({h} % 1000)::integer)[1:4096]"
 
 TOKENIZE_TRUNCATE_SQL = f"""
 with p as ({LOADED_PAIRS_SQL}), s as (
-  select pair_id, crawled_at, 'chosen' as side, {_RENDER.format(c='chosen')} as text from p
+  select pair_id, crawled_at, 'chosen' as side, {RENDER_SQL.format(c='chosen')} as text from p
   union all
-  select pair_id, crawled_at, 'rejected' as side, {_RENDER.format(c='rejected')} as text from p
-), t as (select pair_id, crawled_at, side, {_IDS.format(w=_WORDS.format(t='text'), h=_H.format(s='w'))} as ids from s)
+  select pair_id, crawled_at, 'rejected' as side, {RENDER_SQL.format(c='rejected')} as text from p
+), t as (select pair_id, crawled_at, side, {_IDS.format(w=WORDS_SQL.format(t='text'), h=_H.format(s='w'))} as ids from s)
 select pair_id, crawled_at, side, ids as token_ids, len(ids)::integer as length from t
 """
 
@@ -176,7 +175,7 @@ from t
 
 _GENERATE = ("case when coalesce(len({ws}), 0) = 0 then '' else array_to_string({ws}[({h} % len({ws})) + 1:"
              "({h} % len({ws})) + 32], ' ') end")
-_LAST_WORDS = _WORDS.format(t="prompt[-1].content")
+_LAST_WORDS = WORDS_SQL.format(t="prompt[-1].content")
 
 GENERATE_SAMPLES_SQL = f"""
 select pair_id, 0 as sample_idx, prompt,
@@ -197,7 +196,7 @@ from c
 _REWARD = "(" + _H.format(s="{t}") + " % 33 - 16) / 4"
 
 REWARD_ACCURACY_SQL = f"""
-with d as (select {_REWARD.format(t=_RENDER.format(c='chosen'))} - {_REWARD.format(t=_RENDER.format(c='rejected'))}
+with d as (select {_REWARD.format(t=RENDER_SQL.format(c='chosen'))} - {_REWARD.format(t=RENDER_SQL.format(c='rejected'))}
                   as delta from {_TEST} t)
 select coalesce((count(*) filter (where delta > 0 and not isnan(delta))) / nullif(count(*), 0), 0.0) as accuracy,
        coalesce(avg(delta), 0.0) as mean_score_delta, count(*) as num_eval
@@ -213,8 +212,8 @@ with f as (
 ), d as (
   select c is not null and r is not null as usable,
          case when c is not null and r is not null then
-           {_REWARD.format(t=_RENDER.format(c='list_concat(prompt, [c])'))}
-           - {_REWARD.format(t=_RENDER.format(c='list_concat(prompt, [r])'))} end as delta
+           {_REWARD.format(t=RENDER_SQL.format(c='list_concat(prompt, [c])'))}
+           - {_REWARD.format(t=RENDER_SQL.format(c='list_concat(prompt, [r])'))} end as delta
   from f
 )
 select coalesce((count(*) filter (where usable and delta > 0 and not isnan(delta)))
@@ -227,8 +226,8 @@ from d
 SCORE_GENERATIONS_SQL = f"""
 with s as ({GENERATE_SAMPLES_SQL}), r as (
   select pair_id, sample_idx,
-         {_REWARD.format(t=_RENDER.format(c="list_concat(prompt, [{'role': 'assistant', 'content': generated}])"))} as g,
-         {_REWARD.format(t=_RENDER.format(c="list_concat(prompt, [{'role': 'assistant', 'content': chosen_start}])"))} as h
+         {_REWARD.format(t=RENDER_SQL.format(c="list_concat(prompt, [{'role': 'assistant', 'content': generated}])"))} as g,
+         {_REWARD.format(t=RENDER_SQL.format(c="list_concat(prompt, [{'role': 'assistant', 'content': chosen_start}])"))} as h
   from s
 )
 select pair_id, sample_idx, g as rm_score_generated, h as rm_score_chosen, g - h as rm_score_delta from r
@@ -243,8 +242,8 @@ with h as (
     from {_TEST} t
   ) x where text <> '' group by pair_id
 )
-select 'generation' as origin, gen_id as id, {_EMBED.format(ws=_WORDS.format(t='text'))} as embedding
+select 'generation' as origin, gen_id as id, {_EMBED.format(ws=WORDS_SQL.format(t='text'))} as embedding
 from (select distinct on (gen_id) * from generations) g where text is not null
 union all
-select 'human' as origin, pair_id as id, {_EMBED.format(ws=_WORDS.format(t='text'))} as embedding from h
+select 'human' as origin, pair_id as id, {_EMBED.format(ws=WORDS_SQL.format(t='text'))} as embedding from h
 """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.operators import profile, turns
-from pairloom.plans.evaluation import _UNIQUE_GENS, _WORDS
+from pairloom.plans.evaluation import UNIQUE_GENERATIONS_SQL, WORDS_SQL
 from pairloom.plans.loading import LOADED_PAIRS_SQL, latest_pairs, loaded_pairs, pairs, unique_generations
 from pairloom.session import new_table_path
 
@@ -225,7 +225,7 @@ select split, count(*) as rows, count(*) filter (where len(rb) = 0) as empty_rej
 from b group by split
 """
 
-_RENDER = ("coalesce(array_to_string(list_transform({c}, lambda t: '<|im_start|>' || t.role || chr(10) || t.content "
+RENDER_SQL = ("coalesce(array_to_string(list_transform({c}, lambda t: '<|im_start|>' || t.role || chr(10) || t.content "
            "|| '<|im_end|>' || chr(10)), ''), '')")
 
 BRANCH_TURNS_SQL = f"""
@@ -266,15 +266,15 @@ from {_LOADED} p
 
 RENDER_CHAT_SQL = f"""
 select pair_id, crawled_at, split,
-       {_RENDER.format(c='prompt')} || '<|im_start|>assistant' || chr(10) as prompt_text,
-       {_RENDER.format(c='chosen')} as chosen_text, {_RENDER.format(c='rejected')} as rejected_text
+       {RENDER_SQL.format(c='prompt')} || '<|im_start|>assistant' || chr(10) as prompt_text,
+       {RENDER_SQL.format(c='chosen')} as chosen_text, {RENDER_SQL.format(c='rejected')} as rejected_text
 from {_LOADED} p
 """
 
 # Word counts use the same whitespace rule as the jobs; generations are one row per gen_id.
 GENERATION_LENGTH_PROFILE_SQL = f"""
-with g as (select run_id, kind, len({_WORDS.format(t='text')})::bigint as v
-           from {_UNIQUE_GENS} u where text is not null)
+with g as (select run_id, kind, len({WORDS_SQL.format(t='text')})::bigint as v
+           from {UNIQUE_GENERATIONS_SQL} u where text is not null)
 select run_id, kind, count(*) as n, count(*) filter (where v = 0) as empty, min(v) as min,
        list_sort(list(v))[count(*) // 4 + 1] as p25, list_sort(list(v))[count(*) // 2 + 1] as p50,
        list_sort(list(v))[3 * count(*) // 4 + 1] as p75, max(v) as max, sum(v) / count(*) as mean
