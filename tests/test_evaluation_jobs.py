@@ -163,3 +163,17 @@ def test_evaluate_run_with_run_data_settings(spark, data_root):
         acc, mean, n = B._acc(deltas)
         assert got[(run.run_id, "rm_full_trajectory_accuracy.num_eval")] == n
         assert got[(run.run_id, "rm_full_trajectory_accuracy.accuracy")] == pytest.approx(acc)
+
+
+def test_trainer_exports_as_json_lines(spark, data_root):
+    import os
+    import tempfile
+
+    from pairloom.plans import profiling
+
+    tables = f"{data_root}/sf0.01"
+    out = os.path.join(tempfile.mkdtemp(prefix="export-"), "sft")
+    got = profiling.prepare_sft_splits(spark, tables, output=out, fmt="json").collect()
+    assert sorted(f for f in os.listdir(out) if not f.startswith(".")) == ["_SUCCESS", "split=test", "split=train"]
+    missing, extra = compare_rows(got, B.q_prepare_sft_splits(tables))
+    assert not missing and not extra
