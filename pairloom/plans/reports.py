@@ -57,6 +57,26 @@ def report_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.report_overwrites(read_table(spark, tables_dir, "eval_reports"))
 
 
+def run_metric_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved against recomputed values per run and metric, to catch stale or overwritten reports.
+
+    The saved side is each run's latest readable report; report paths map to
+    evaluate_run's metric names by dropping the ``extra_metrics.`` prefix.
+    Metrics present on one side only are left out.
+    """
+    saved = _latest(spark, tables_dir).select(
+        "run_id",
+        F.regexp_replace("metric", r"^extra_metrics\.", "").alias("metric"),
+        F.col("report_id").alias("saved_report_id"),
+        F.col("value").alias("saved_value"),
+    )
+    recomputed = evaluate_run(spark, tables_dir).select("run_id", "metric", F.col("value").alias("recomputed_value"))
+    return saved.join(recomputed, ["run_id", "metric"]).select(
+        "run_id", "metric", "saved_report_id", "saved_value", "recomputed_value",
+        (F.col("recomputed_value") - F.col("saved_value")).alias("drift"),
+    )
+
+
 # -- the evaluation job -------------------------------------------------------------
 
 

@@ -177,3 +177,20 @@ def test_trainer_exports_as_json_lines(spark, data_root):
     assert sorted(f for f in os.listdir(out) if not f.startswith(".")) == ["_SUCCESS", "split=test", "split=train"]
     missing, extra = compare_rows(got, B.q_prepare_sft_splits(tables))
     assert not missing and not extra
+
+
+def test_run_metric_drift_joins_saved_and_recomputed(spark, tables):
+    got = {(r.run_id, r.metric): r for r in reports.run_metric_drift(spark, tables).collect()}
+    latest = B.latest_metrics(tables)
+    recomputed = {(r.run_id, r.metric): r.value for r in reports.evaluate_run(spark, tables).collect()}
+    want = {}
+    for run, metrics in latest.items():
+        for metric, saved in metrics.items():
+            name = metric[len("extra_metrics."):] if metric.startswith("extra_metrics.") else metric
+            if (run, name) in recomputed:
+                want[(run, name)] = (saved, recomputed[(run, name)])
+    assert set(got) == set(want) and want
+    for key, (saved, again) in want.items():
+        r = got[key]
+        assert (r.saved_value == saved or (math.isnan(saved) and math.isnan(r.saved_value)))
+        assert r.recomputed_value == pytest.approx(again)
