@@ -19,7 +19,7 @@ JOBS = {
 }
 
 # Jobs whose plans legitimately evaluate Python: the JSON decode of the loader and report parsing.
-PYTHON_ALLOWED = {"load_pairs", "ingest_reports", "report_quarantine", "compare_runs", "run_leaderboard"}
+PYTHON_ALLOWED = {"load_pairs", "ingest_reports", "report_quarantine", "compare_runs", "run_leaderboard", "run_metric_drift"}
 # One row per evaluation run: ranking the runs in one task is bounded by the run registry.
 SINGLE_TASK_WINDOW_ALLOWED = {"run_leaderboard"}
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonMapInArrow")
