@@ -1,0 +1,45 @@
+"""Connected components of a table of links, without bringing links or labels to one place."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pairloom.session import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """One row per linked id with the smallest id that links reach from it.
+
+    ``links`` has columns ``a`` and ``b`` of one type; direction, repeats and
+    self-links do not matter, and links with a null end are ignored. Returns
+    ``id, component``; no rows for no links.
+
+    Every round looks at the links whose ends still have different labels and
+    lowers the labels of both ends and of the ids they were labelled with, then
+    follows labels one step further. Chains therefore shorten geometrically.
+    Labels are written out after each round, so that a lost executor costs one
+    round at most.
+    """
+    links = materialize(links.select("a", "b").filter("a != b").distinct(), "links")
+    ends = links.select(F.col("a").alias("id"), F.col("b").alias("other")).union(
+        links.select(F.col("b"), F.col("a")))
+    labels = materialize(
+        ends.groupBy("id").agg(F.min("other").alias("other"))
+        .select("id", F.least("id", "other").alias("component")), "labels")
+    while True:
+        label_a = labels.select(F.col("id").alias("a"), F.col("component").alias("label_a"))
+        label_b = labels.select(F.col("id").alias("b"), F.col("component").alias("label_b"))
+        apart = materialize(
+            links.join(label_a, "a").join(label_b, "b").filter("label_a != label_b")
+            .select(F.explode(F.array("a", "b", "label_a", "label_b")).alias("id"),
+                    F.least("label_a", "label_b").alias("lower"))
+            .groupBy("id").agg(F.min("lower").alias("lower")), "apart")
+        if apart.isEmpty():
+            return labels
+        lowered = labels.join(apart, "id", "left").select("id", F.least("component", "lower").alias("component"))
+        lowered = materialize(lowered, "labels")
+        ahead = lowered.select(F.col("id").alias("component"), F.col("component").alias("next"))
+        labels = materialize(
+            lowered.join(ahead, "component", "left").select("id", F.least("component", "next").alias("component")),
+            "labels")
