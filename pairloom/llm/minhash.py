@@ -7,13 +7,13 @@ texts agree in many. Texts are posted under their (coordinate, value) pairs;
 texts that meet in enough posting lists and agree in at least ``matches``
 coordinates are compared on their full shingle sets.
 
-Three things keep the lists short. Texts with equal sets are represented by one
-of them. Each text is posted only under its rarest pairs: if two texts agree in
-``matches`` of H coordinates, then under any common order of the pairs they
-share at least c of their first H - matches + c, so the common pairs at the end
-are skipped. And texts that are known to be connected are not compared again:
-each list first compares its members with one hub, and only members that remain
-in different components meet each other.
+Three things keep this from growing with the square of a group. Texts with equal
+sets are represented by one of them. Each text is posted only under its rarest
+pairs: if two texts agree in ``matches`` of H coordinates, then under any common
+order of the pairs they share at least c of their first H - matches + c, so the
+common pairs at the end are skipped. And texts that are known to be connected
+are not compared again: members are first compared with one hub, and only groups
+that this leaves in several parts are compared in full.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +35,9 @@ COORDINATES = 64
 MATCHES = 40  # at similarity 0.8, fewer coordinates agree for one pair in five thousand
 COLLISIONS = 4  # of a text's posted pairs, so many must be shared
 HUB_ROUNDS = 2
+BLOCK = 64  # members of a group that are compared with as many others at once
+_COLUMNS = 4096
+_BITMAP_WORDS = 1 << 17  # one megabyte
 
 
 def _multipliers(count: int) -> np.ndarray:
@@ -78,20 +82,25 @@ def sketch_texts(documents: DataFrame, size: int, coordinates: int = COORDINATES
     return documents.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
-def shingle_sets(documents: DataFrame, size: int) -> DataFrame:
-    """``doc_id, shingles``: every text's distinct shingle hashes, sorted, eight bytes each."""
+def _only(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id, text`` of the documents whose ids are in ``ids``.
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in row_slices(batch.column(1)):
-                part = batch.slice(rows.start, rows.stop - rows.start)
-                runs = shingles(hash_words(part.column(1), SPACES), size)
-                sets = [np.unique(runs.hashes[a:b]).tobytes() for a, b in zip(runs.offsets[:-1], runs.offsets[1:])]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+    A bitmap of fixed size over hashed ids drops most other rows where they are
+    read, so that few texts are moved for the join that follows.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(_BITMAP_WORDS * 64))
+    words = ids.select(slot.alias("slot")).selectExpr(
+        "shiftright(slot, 6) as word", "shiftleft(1L, cast(slot & 63 as int)) as bit")
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    bitmap = np.zeros(_BITMAP_WORDS, dtype=np.int64)
+    bitmap[found["word"]] = found["bits"]
 
-    schema = T.StructType([T.StructField("doc_id", documents.schema["doc_id"].dataType),
-                           T.StructField("shingles", T.BinaryType())])
-    return documents.select("doc_id", "text").mapInArrow(collect, schema)
+    @F.pandas_udf(T.BooleanType())
+    def wanted(slots: pd.Series) -> pd.Series:
+        slots = slots.to_numpy()
+        return pd.Series((bitmap[slots >> 6] >> (slots & 63) & 1).astype(bool))
+
+    return documents.select("doc_id", "text").filter(wanted(slot)).join(ids, "doc_id", "left_semi")
 
 
 def post_rare_pairs(sketches: DataFrame, matches: int = MATCHES, collisions: int = COLLISIONS) -> DataFrame:
@@ -111,28 +120,114 @@ def post_rare_pairs(sketches: DataFrame, matches: int = MATCHES, collisions: int
         F.size("ranked") >= collisions).select("doc_id", F.explode("ranked.pair").alias("pair"))
 
 
-def _confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, matches: int, percent: int) -> DataFrame:
-    """Of the candidate pairs ``a, b``, those that agree in enough coordinates and are similar as sets."""
+def _near_sizes(percent: int) -> Column:
+    """Sets of more different sizes cannot be similar enough."""
+    return F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+
+
+def _agreeing(pairs: DataFrame, signatures: DataFrame, matches: int, percent: int) -> DataFrame:
+    """Of the candidate pairs ``a, b``, those whose signatures agree in enough coordinates."""
     for end in ("a", "b"):
         pairs = pairs.join(signatures.select(F.col("doc_id").alias(end), F.col("signature").alias(f"signature_{end}"),
                                              F.col("n_shingles").alias(f"n_{end}")), end)
     agree = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    alike = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    pairs = pairs.filter(alike & (agree >= matches)).select("a", "b")
-    for end in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"set_{end}")), end)
+    return pairs.filter(_near_sizes(percent) & (agree >= matches)).select("a", "b")
+
+
+def _meet(postings: DataFrame, signatures: DataFrame, matches: int, percent: int) -> DataFrame:
+    """``id, component``: texts connected by agreeing signatures.
+
+    Every list first compares its members with a hub, which connects large
+    groups with one comparison a member. Members of a list that are still apart
+    then meet each other.
+    """
+    agreeing, components = None, None
+    for turn in range(HUB_ROUNDS + 1):
+        members = _with_component(postings, components)
+        drawn = F.struct("component", F.xxhash64("doc_id", F.lit(turn)).alias("draw"), "doc_id")
+        lists = materialize(members.groupBy("pair").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high")).filter(
+            "low.component != high.component"), "lists")
+        if turn < HUB_ROUNDS:
+            apart = F.col("component") != F.col("low.component")
+            hub = F.when(apart, F.col("low.doc_id")).otherwise(F.col("high.doc_id"))
+            candidates = members.join(lists, "pair").select(
+                F.least("doc_id", hub).alias("a"), F.greatest("doc_id", hub).alias("b")).distinct()
+        else:
+            left = members.join(lists.select("pair"), "pair", "left_semi")
+            a, b = (left.select("pair", F.col("doc_id").alias(end), F.col("component").alias(f"component_{end}"),
+                                F.col("n_shingles").alias(f"n_{end}")) for end in ("a", "b"))
+            met = a.join(b, "pair").filter(F.expr("a < b and component_a != component_b") & _near_sizes(percent))
+            candidates = met.groupBy("a", "b").count().filter(F.col("count") >= COLLISIONS)
+        found = materialize(_agreeing(candidates.select("a", "b"), signatures, matches, percent), "agreeing")
+        agreeing = found if agreeing is None else agreeing.union(found)
+        components = connected_components(agreeing)
+    return components
+
+
+def _with_component(members: DataFrame, components: DataFrame | None) -> DataFrame:
+    """Add each text's ``component``, its own id if it has no link."""
+    if components is None:
+        return members.withColumn("component", F.col("doc_id"))
+    return materialize(members.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id")), "members")
+
+
+def _similar_to_hub(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a, b`` between each group's smallest id and the members whose whole sets are similar to its set."""
+    hubs = texts.filter("doc_id = group").select("group", F.col("text").alias("hub_text"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = []
-            for one, other in zip(batch.column("set_a"), batch.column("set_b")):
-                one, other = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (one, other))
-                common = len(np.intersect1d(one, other, assume_unique=True))
-                similar.append(100 * common >= percent * (len(one) + len(other) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+            for rows in row_slices(batch.column(2)):
+                part = batch.slice(rows.start, rows.stop - rows.start)
+                one, other = (shingles(hash_words(part.column(i), SPACES), size).sets() for i in (2, 3))
+                common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(one, other)])
+                union = np.array([len(x) + len(y) for x, y in zip(one, other)]) - common
+                yield part.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
+
+    pairs = texts.filter("doc_id != group").join(hubs, "group").select(
+        F.col("group").alias("a"), F.col("doc_id").alias("b"), "text", "hub_text")
+    return pairs.mapInArrow(compare, T.StructType([pairs.schema["a"], pairs.schema["b"]]))
 
-    schema = T.StructType([pairs.schema["a"], pairs.schema["b"]])
-    return pairs.select("a", "b", "set_a", "set_b").mapInArrow(compare, schema)
+
+def _similar_in_tiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect the components within each group, comparing all members on their whole sets.
+
+    A group is dealt into blocks of about BLOCK members, and each pair of blocks
+    is compared by itself, so a task never holds a whole group. Of the links
+    between two components, one is returned.
+    """
+    blocks = texts.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    tiles = texts.join(blocks, "group").withColumn("block", block).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumn(
+        "low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        sets = shingles(hash_words(pa.array(tile["text"]), SPACES), size).sets()
+        counts = np.array([len(x) for x in sets])
+        owner = np.repeat(np.arange(len(sets)), counts)
+        _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        owner, column = owner[uses[column] > 1], column[uses[column] > 1]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        common = np.zeros((len(sets), len(sets)), dtype=np.float32)
+        for start in range(0, len(uses), _COLUMNS):
+            first, last = np.searchsorted(column, [start, start + _COLUMNS])
+            if last > first:
+                present = np.zeros((len(sets), _COLUMNS), dtype=np.float32)
+                present[owner[first:last], column[first:last] - start] = 1
+                common += present @ present.T
+        parts, part = np.unique(tile["component"].to_numpy(), return_inverse=True)
+        similar = 100 * common >= percent * (counts[:, None] + counts[None, :] - common)
+        a, b = np.nonzero(similar & (part[:, None] < part[None, :]))
+        _, first = np.unique(part[a] * len(parts) + part[b], return_index=True)
+        ids = tile["doc_id"].to_numpy()
+        return pd.DataFrame({"a": ids[a[first]], "b": ids[b[first]]})
+
+    kind = texts.schema["doc_id"].dataType
+    return tiles.select("group", "low", "high", "doc_id", "component", "text").groupBy("group", "low", "high").applyInPandas(
+        compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, coordinates: int = COORDINATES,
@@ -154,45 +249,17 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, coor
             F.min("doc_id").alias("doc_id")), "classes")
     signatures = sketches.join(classes.select("doc_id"), "doc_id", "left_semi").filter("set_key is not null")
     postings = materialize(post_rare_pairs(signatures, matches), "postings")
-    posted = materialize(postings.select("doc_id").distinct(), "posted")
-    signatures = materialize(signatures.join(posted, "doc_id", "left_semi"), "signatures")
-    sets = materialize(shingle_sets(documents.join(posted, "doc_id", "left_semi"), size), "sets")
-
-    links, components = None, None
-    for turn in range(HUB_ROUNDS + 1):
-        if components is None:
-            members = postings.withColumn("component", F.col("doc_id"))
-        else:
-            members = postings.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-                "component", F.coalesce("component", "doc_id"))
-        members = materialize(members, "members")
-        drawn = F.struct("component", F.xxhash64("doc_id", F.lit(turn)).alias("draw"), "doc_id")
-        open_lists = materialize(
-            members.groupBy("pair").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high"))
-            .filter("low.component != high.component"), "lists")
-        if turn < HUB_ROUNDS:
-            hub = F.when(F.col("component") != F.col("low.component"), F.col("low.doc_id")).otherwise(
-                F.col("high.doc_id"))
-            candidates = members.join(open_lists, "pair").select(
-                F.least("doc_id", hub).alias("a"), F.greatest("doc_id", hub).alias("b")).distinct()
-        else:
-            left = members.join(open_lists.select("pair"), "pair", "left_semi")
-            right = left.select("pair", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
-            candidates = left.withColumnRenamed("doc_id", "a").join(right, "pair").filter(
-                "a < b and component != component_b").groupBy("a", "b").count().filter(
-                F.col("count") >= COLLISIONS).select("a", "b")
-        found = materialize(_confirmed(candidates, signatures, sets, matches, percent), "found")
-        if found.isEmpty():
-            continue
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
-
-    if components is not None:
-        classes = classes.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-            "set_key", F.coalesce("component", "doc_id").alias("component"))
-    else:
-        classes = classes.withColumnRenamed("doc_id", "component")
-    classes = materialize(classes, "classes")
+    signatures = materialize(signatures.join(postings.select("doc_id").distinct(), "doc_id", "left_semi"), "signatures")
+    postings = materialize(postings.join(signatures.select("doc_id", "n_shingles"), "doc_id"), "postings")
+
+    groups = _meet(postings, signatures, matches, percent).select(F.col("id").alias("doc_id"), F.col("component").alias("group"))
+    texts = materialize(_only(documents, groups.select("doc_id")).join(groups, "doc_id"), "texts")
+    links = materialize(_similar_to_hub(texts, size, percent), "links")
+    texts = _with_component(texts, connected_components(links))
+    split = materialize(texts.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
+        "low != high").select("group"), "split")
+    links = links.union(materialize(_similar_in_tiles(texts.join(split, "group", "left_semi"), size, percent), "links"))
+    classes = materialize(_with_component(classes, connected_components(links)).select("set_key", "component"), "classes")
     return sketches.drop("signature").join(classes, "set_key", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),

@@ -42,6 +42,10 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def sets(self) -> list[np.ndarray]:
+        """The distinct hashes of each text, sorted."""
+        return [np.unique(self.hashes[start:end]) for start, end in zip(self.offsets[:-1], self.offsets[1:])]
+
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and its n + 1 offsets; a null is an empty text."""
@@ -135,9 +139,9 @@ def shingles(words: Words, size: int, whole_if_shorter: bool = True) -> Words:
     result = runs[places]
     if whole_if_shorter:
         for text in np.flatnonzero(short):
-            whole = np.uint64(counts[text])
+            whole = int(counts[text])
             for word in words.hashes[words.offsets[text] : words.offsets[text + 1]]:
-                whole = whole * _ODD + word
+                whole = (whole * int(_ODD) + int(word)) % (1 << 64)
             result[offsets[text]] = whole
     return Words(mix(result), offsets)
 
