@@ -48,7 +48,7 @@ def text_view(texts: pa.Array) -> np.ndarray:
         cells = owner[:-2] * RUN_BUCKETS + (mix(codes) % np.uint64(RUN_BUCKETS)).astype(np.int64)
         counts = np.bincount(cells[inside], minlength=counts.size).reshape(counts.shape).astype(np.float64)
     total = counts.sum(axis=1, keepdims=True)
-    shares = counts / np.maximum(total, 1)
+    shares = counts / (total + 30)  # a handful of characters says little about a text
     uneven = (shares**2).sum(axis=1, keepdims=True)
     return np.hstack([np.sqrt(shares), uneven, uneven * np.log1p(total)])
 
