@@ -53,8 +53,9 @@ def decode_conversation(cell):
     if cell is None:
         return None, "not_json"
     try:
-        doc = json.loads(cell, parse_constant=_no_constants)
-    except ValueError:
+        # Numbers are not used; reading integers as floats accepts any number of digits.
+        doc = json.loads(cell, parse_constant=_no_constants, parse_int=float)
+    except (ValueError, RecursionError):
         return None, "not_json"
     if not isinstance(doc, list):
         return None, "not_array"

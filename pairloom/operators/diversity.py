@@ -77,16 +77,19 @@ def approx_distinct_ngrams(candidates: DataFrame, sizes=(1, 2, 3, 4), lg_k: int
         F.hll_sketch_estimate(F.hll_sketch_agg("gram", lg_k)).alias("approx"),
     )
     small = est.filter(F.col("approx") < exact_below).select("run_id", "n")
+    few = candidates.join(small.select("run_id").distinct(), "run_id", "left_semi")
     exact = (
-        grams.join(small, ["run_id", "n"], "left_semi")
+        _run_grams(few, sizes).join(small, ["run_id", "n"], "left_semi")
         .groupBy("run_id", "n")
         .agg(F.count_distinct("gram").alias("exact"))
     )
-    return est.join(exact, ["run_id", "n"], "left").select(
+    grid = candidates.select("run_id").distinct().select("run_id", F.explode(F.array(*map(F.lit, sizes))).alias("n"))
+    return grid.join(est, ["run_id", "n"], "left").join(exact, ["run_id", "n"], "left").select(
         "run_id",
-        "n",
-        "total",
-        F.least(F.coalesce("exact", "approx"), F.col("total")).cast("bigint").alias("approx_distinct"),
+        F.col("n").cast("int").alias("n"),
+        F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
+        F.coalesce(F.least(F.coalesce("exact", "approx"), F.col("total")), F.lit(0)).cast("bigint").alias(
+            "approx_distinct"),
     )
 
 

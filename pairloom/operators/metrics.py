@@ -56,14 +56,18 @@ def strictly_greater(a: Column, b: Column) -> Column:
 
 
 def logprob_accuracy(seq_means: DataFrame) -> DataFrame:
-    """Per run: pairs where the policy's chosen mean log-probability beats the rejected one."""
+    """Per run: pairs where the policy's chosen mean log-probability beats the rejected one.
+
+    A run whose pairs all lack a side has no pairs and an accuracy of 0.
+    """
     policy = seq_means.filter(F.col("model_role") == "policy")
     per_pair = policy.groupBy("run_id", "pair_id").agg(
         _side_value("chosen", "mean_logprob").alias("c"), _side_value("rejected", "mean_logprob").alias("r")
-    ).filter(F.col("c").isNotNull() & F.col("r").isNotNull())
-    correct = strictly_greater(F.col("c.v"), F.col("r.v"))
+    )
+    complete = F.col("c").isNotNull() & F.col("r").isNotNull()
+    correct = complete & strictly_greater(F.col("c.v"), F.col("r.v"))
     return per_pair.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("pairs"), F.count_if(correct).alias("correct")
+        F.count_if(complete).alias("pairs"), F.count_if(correct).alias("correct")
     ).withColumn("accuracy", F.coalesce(F.try_divide(F.col("correct"), F.col("pairs")), F.lit(0.0)).cast("double"))
 
 

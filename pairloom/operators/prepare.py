@@ -309,46 +309,28 @@ def load_pairs(
     return split_staged(stage_rows(raw, source, seed, threshold), test_split)
 
 
-TOP_N_IN_MEMORY = 100_000  # above this a top-n is ranked with a distributed sort
-
-
 def first_rows(pairs: DataFrame, n: int | None, split: str | None = "test") -> DataFrame:
-    """The first ``n`` rows of a split in (order_key, crawled_at) order, with a 1-based ``rank``.
-
-    A small top-n is a TakeOrderedAndProject: each task keeps its n lowest
-    rows and one task merges them. A large or absent n ranks the whole split
-    with a range-partitioned sort instead, so no task holds n rows.
-    """
-    rows = pairs.filter(F.col("split") == split) if split else pairs
-    order = [F.col("order_key"), F.col("crawled_at"), F.col("pair_id")]
-    if n is not None and n > TOP_N_IN_MEMORY:
-        return rank_all(rows).filter(F.col("rank") <= int(n))
-    if n is not None:
-        top = rows.orderBy(*order).limit(int(n))
-        w = Window.orderBy(*order)
-        return top.withColumn("rank", F.row_number().over(w).cast("int"))
-    return rank_all(rows)
+    """The first ``n`` rows (all for None) of a split in (order_key, crawled_at) order, with a 1-based ``rank``."""
+    return rank_all(pairs.filter(F.col("split") == split) if split else pairs, n)
 
 
-def rank_all(rows: DataFrame) -> DataFrame:
-    """1-based rank over the whole input in (order_key, crawled_at) order, without one-task windows.
+def rank_all(rows: DataFrame, n: int | None = None) -> DataFrame:
+    """1-based rank in (order_key, crawled_at, pair_id) order of all rows, or of the first ``n``.
 
-    Sorts with a range partitioning, counts rows per sorted partition, and
-    offsets each partition's local row numbers by the rows before it.
+    Rows are ranked within each three-digit prefix of their order key, after the
+    rows of all lower prefixes. The ranks depend on the keys alone, not on how
+    the rows happen to be partitioned; prefixes beyond ``n`` are never sorted.
     """
-    order = ["order_key", "crawled_at", "pair_id"]
-    ordered = rows.repartitionByRange("order_key", "crawled_at").sortWithinPartitions(*order)
-    with_pid = ordered.withColumn("__part", F.spark_partition_id())
-    local = Window.partitionBy("__part").orderBy(*order)
-    numbered = with_pid.withColumn("__local", F.row_number().over(local))
-    sizes = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("__off", F.coalesce(F.sum("__n").over(before), F.lit(0))).select("__part", "__off")
-    return (
-        numbered.join(F.broadcast(offsets), "__part")
-        .withColumn("rank", (F.col("__off") + F.col("__local")).cast("int"))
-        .drop("__part", "__local", "__off")
-    )
+    keyed = rows.withColumn("__prefix", F.substring("order_key", 1, 3))
+    counts = keyed.groupBy("__prefix").agg(F.count(F.lit(1)).alias("__n"))
+    before = (F.sum("__n").over(Window.orderBy("__prefix")) - F.col("__n")).alias("__before")
+    offsets = counts.select("__prefix", before)  # at most 4,096 rows, as order keys are hexadecimal
+    if n is not None:
+        offsets = offsets.filter(F.col("__before") < int(n))
+    own = Window.partitionBy("__prefix").orderBy("order_key", "crawled_at", "pair_id")
+    ranked = keyed.join(F.broadcast(offsets), "__prefix").withColumn(
+        "rank", (F.col("__before") + F.row_number().over(own)).cast("int")).drop("__prefix", "__before")
+    return ranked if n is None else ranked.filter(F.col("rank") <= int(n))
 
 
 @dataclass

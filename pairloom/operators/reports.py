@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_reports(metrics: DataFrame, readable: DataFrame) -> DataFrame:
-    """Metric rows of each run's latest readable report (greatest written_at, then report_id)."""
-    reports = metrics.select("report_id", "run_id", "written_at").distinct()
+def latest_reports(reports: DataFrame, metrics: DataFrame, readable: DataFrame) -> DataFrame:
+    """Metric rows of each run's latest readable report (greatest written_at, then report_id).
+
+    A latest report without numeric metrics gives its run no rows; an older one does not stand in.
+    """
     ok = reports.join(readable.filter("readable").select("report_id"), "report_id", "left_semi").filter(
         F.col("run_id").isNotNull()
     )

@@ -61,16 +61,9 @@ def generate_samples(spark: SparkSession, tables_dir: str, num_samples: int | No
 
 
 def candidate_prompts(spark: SparkSession, tables_dir: str, num_prompts: int | None = None) -> DataFrame:
-    """One prompt per distinct test pair_id (its first row in shuffled order), optionally the first n."""
-    firsts = (
-        pairs(spark, tables_dir)
-        .filter(F.col("split") == "test")
-        .groupBy("pair_id")
-        .agg(F.min("order_key").alias("order_key"), F.min_by("prompt", "crawled_at").alias("prompt"))
-    )
-    if num_prompts is not None:
-        firsts = firsts.orderBy("order_key", "pair_id").limit(int(num_prompts))
-    return firsts
+    """One prompt per distinct pair_id (its first row in shuffled order) of the test rows, or of the first n rows."""
+    return test_rows(spark, tables_dir, num_prompts).groupBy("pair_id").agg(
+        F.min("order_key").alias("order_key"), F.min_by("prompt", "crawled_at").alias("prompt"))
 
 
 def generate_candidates(spark: SparkSession, tables_dir: str, num_prompts: int | None = None, k: int = 8,

@@ -28,7 +28,7 @@ def report_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports = read_table(spark, tables_dir, "eval_reports")
-    return rep.latest_reports(report_source.report_metrics(reports), report_source.report_documents(reports))
+    return rep.latest_reports(reports, report_source.report_metrics(reports), report_source.report_documents(reports))
 
 
 def default_comparison(runs: DataFrame) -> tuple[str, str]:

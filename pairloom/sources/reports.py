@@ -44,8 +44,8 @@ def _decode(body):
     if body is None:
         return None, "null body"
     try:
-        return json.loads(body), None
-    except ValueError as err:
+        return json.loads(body, parse_int=float), None
+    except (ValueError, RecursionError) as err:
         return None, f"not JSON: {err}"
 
 
