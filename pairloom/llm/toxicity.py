@@ -140,10 +140,11 @@ class ToxicityModel:
 
 
 def _kneser_ney(counts: pd.DataFrame) -> ToxicityModel:
-    shared = np.full(1 << 24, 0.1)
+    shared = np.full((1 << 16, 256), 0.1, dtype=np.float32)  # by context of two bytes, then the next one
     short = counts[counts.length == 3]
-    shared[short.run] += short.ordinary
-    shared = (shared.reshape(-1, 256) / shared.reshape(-1, 256).sum(axis=1, keepdims=True)).ravel()
+    shared.ravel()[short.run] += short.ordinary
+    shared /= shared.sum(axis=1, keepdims=True)
+    shared = shared.ravel()
     long = counts[counts.length == 5]
     runs = long.run.to_numpy().astype(np.uint64)
     uses = [long.ordinary.to_numpy(), long.toxic.to_numpy()]
