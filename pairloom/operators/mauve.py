@@ -1,117 +1,113 @@
 """MAUVE: how close each run's generated texts are to human texts, from clustered embeddings.
 
-Embeddings of the human texts (P) and of every run's generations are
-L2-normalised together, projected onto the principal components that explain
-``variance`` of their spread, and quantised with k-means into
-``max(2, round(min(nP, nQ) / 10))`` buckets, with nQ the generations of all
-runs and the count capped by ``max_clusters`` since it grows with the data.
-All runs share this one quantisation, so their scores are comparable and the
-fit runs once however many runs there are.
-
-Per run, with bucket histograms p (human) and q (its generations) and
-r = w*p + (1-w)*q for weights w in (0, 1), the divergence curve is the
-points (exp(-s*KL(q||r)), exp(-s*KL(p||r))) between (1, 0) and (0, 1), and
-MAUVE is the area under it by trapezoids in weight order. Empty buckets add
-0 to a divergence. Buckets where only the human side has mass add
-p*log(1/w) to KL(p||r), so they are summed in closed form and a run's rows
-are only its own buckets.
+Each run is compared on its own: the embeddings of the human texts (P) and of
+the run's generations (Q) are L2-normalised, projected onto the principal
+components that explain ``variance`` of their spread, and quantised with k-means
+into ``max(2, round(min(nP, nQ) / 10))`` buckets. A run's score therefore does
+not depend on which other runs are scored with it. The texts are embedded once
+for all runs, and the fits of several runs share the cluster.
+
+With bucket histograms p (human) and q (generated) and r = w*p + (1-w)*q for
+weights w in (0, 1), the divergence curve is the points
+(exp(-s*KL(q||r)), exp(-s*KL(p||r))) between (1, 0) and (0, 1), and MAUVE is the
+area under it by trapezoids in weight order. Empty buckets add 0 to a divergence.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import PCA, Normalizer, VectorSlicer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairloom.session import materialize
 
 EMPTY_SCHEMA = "run_id string, mauve double, num_generations bigint, num_references bigint"
+FITS_AT_ONCE = 8
+_ROWS_PER_PARTITION = 100_000
 
 
-def cluster_count(n_p: int, n_q: int, max_clusters: int) -> int:
-    return int(min(max_clusters, max(2, round(min(n_p, n_q) / 10))))
+def cluster_count(n_p: int, n_q: int) -> int:
+    return max(2, round(min(n_p, n_q) / 10))
 
 
 def quantize(embedded: DataFrame, k: int, variance: float = 0.9, seed: int = 25, max_iter: int = 20) -> DataFrame:
-    """Cluster id per row of (run_id, id, embedding) after normalising and PCA.
-
-    The embeddings and the projected features are written once, so the
-    iterative fits re-read small tables instead of re-running the embedder.
-    """
-    embedded = materialize(embedded, "mauve_embeddings")
-    vec = embedded.select("run_id", "id", array_to_vector(F.col("embedding")).alias("raw"))
-    normed = Normalizer(inputCol="raw", outputCol="unit", p=2.0).transform(vec)
+    """``human, cluster`` for each row of (human, embedding) after normalising and PCA."""
+    vectors = embedded.select("human", array_to_vector(F.col("embedding")).alias("raw"))
+    unit = Normalizer(inputCol="raw", outputCol="unit", p=2.0).transform(vectors)
     dims = len(embedded.select("embedding").first()["embedding"])
-    pca = PCA(k=dims, inputCol="unit", outputCol="pcs").fit(normed)
+    pca = PCA(k=dims, inputCol="unit", outputCol="components").fit(unit)
     explained = np.cumsum(np.asarray(pca.explainedVariance.toArray()))
     keep = int(np.searchsorted(explained, variance * explained[-1] - 1e-12) + 1) if explained[-1] > 0 else dims
-    projected = materialize(
-        pca.transform(normed).select("run_id", "id", F.slice(vector_to_array("pcs"), 1, keep).alias("features")),
-        "mauve_features",
-    ).select("run_id", "id", array_to_vector(F.col("features")).alias("features"))
+    slicer = VectorSlicer(inputCol="components", outputCol="features", indices=list(range(min(keep, dims))))
+    projected = slicer.transform(pca.transform(unit)).select("human", "features")
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(projected)
-    return model.transform(projected).select("run_id", "id", "cluster")
-
-
-def mauve_from_clusters(clusters: DataFrame, scaling: float = 5.0, n_weights: int = 25) -> DataFrame:
-    """MAUVE per run from (run_id, cluster) rows; human rows have a null run_id."""
-    human = clusters.filter(F.col("run_id").isNull())
-    gens = clusters.filter(F.col("run_id").isNotNull())
-    n_p = human.select(F.count(F.lit(1))).scalar()
-    p = human.groupBy("cluster").agg((F.count(F.lit(1)) / n_p).alias("p"))
-    per_run = gens.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_q"))
-    q = (
-        gens.groupBy("run_id", "cluster").agg(F.count(F.lit(1)).alias("c"))
-        .join(per_run, "run_id")
-        .select("run_id", "cluster", (F.col("c") / F.col("n_q")).alias("q"))
-    )
-    buckets = q.join(p, "cluster", "left").fillna(0.0, subset=["p"])
+    return model.transform(projected).select("human", "cluster")
+
+
+def bucket_counts(clusters: DataFrame) -> DataFrame:
+    """Human and generated texts per bucket of each run, from (run_id, human, cluster) rows."""
+    return clusters.groupBy("run_id", "cluster").agg(
+        F.count_if("human").alias("references"), F.count_if(~F.col("human")).alias("generations"))
+
+
+def mauve_from_counts(counts: DataFrame, scaling: float = 5.0, n_weights: int = 25) -> DataFrame:
+    """MAUVE per run from (run_id, cluster, references, generations) rows."""
+    totals = counts.groupBy("run_id").agg(
+        F.sum("generations").alias("num_generations"), F.sum("references").alias("num_references"))
     weights = np.linspace(1e-6, 1 - 1e-6, n_weights).tolist()
-    grid = buckets.select("run_id", "p", "q", F.explode(F.array(*[F.lit(w) for w in weights])).alias("w"))
+    grid = counts.join(totals, "run_id").select(
+        "run_id", (F.col("references") / F.col("num_references")).alias("p"),
+        (F.col("generations") / F.col("num_generations")).alias("q"),
+        F.explode(F.array(*[F.lit(w) for w in weights])).alias("w"))
     r = F.col("w") * F.col("p") + (F.lit(1.0) - F.col("w")) * F.col("q")
 
-    def term(a):
-        return F.when(a > 0, a * F.log(a / r)).otherwise(F.lit(0.0))
-
-    sums = grid.groupBy("run_id", "w").agg(
-        F.sum(term(F.col("q"))).alias("kl_q"), F.sum(term(F.col("p"))).alias("kl_p_shared"), F.sum("p").alias("p_shared")
-    )
-    kl_p = F.col("kl_p_shared") + (F.lit(1.0) - F.col("p_shared")) * -F.log(F.col("w"))
-    curve = sums.select(
-        "run_id", "w", F.exp(-scaling * F.col("kl_q")).alias("x"), F.exp(-scaling * kl_p).alias("y")
-    )
-    ends = per_run.select(
+    def divergence(a):
+        return F.sum(F.when(a > 0, a * F.log(a / r)).otherwise(F.lit(0.0)))
+
+    curve = grid.groupBy("run_id", "w").agg(
+        F.exp(-scaling * divergence(F.col("q"))).alias("x"), F.exp(-scaling * divergence(F.col("p"))).alias("y"))
+    ends = totals.select(
         "run_id", F.explode(F.array(F.struct(F.lit(-1.0).alias("w"), F.lit(1.0).alias("x"), F.lit(0.0).alias("y")),
                                     F.struct(F.lit(2.0).alias("w"), F.lit(0.0).alias("x"), F.lit(1.0).alias("y")))).alias("e")
     ).select("run_id", "e.w", "e.x", "e.y")
-    points = curve.unionByName(ends)
     # A run's curve has n_weights + 2 points, so each window partition is small.
     order = Window.partitionBy("run_id").orderBy("w")
-    seg = points.select(
+    steps = curve.unionByName(ends).select(
         "run_id", "x", "y", F.lag("x").over(order).alias("px"), F.lag("y").over(order).alias("py")
     ).filter(F.col("px").isNotNull())
-    area = seg.groupBy("run_id").agg(
-        F.abs(F.sum((F.col("x") - F.col("px")) * (F.col("y") + F.col("py")) / 2.0)).alias("mauve")
-    )
-    return area.join(per_run, "run_id").select(
-        "run_id", "mauve", F.col("n_q").cast("bigint").alias("num_generations"), n_p.cast("bigint").alias("num_references")
-    )
-
-
-def mauve(generated: DataFrame, human: DataFrame, embedder, max_clusters: int = 500, variance: float = 0.9,
-          scaling: float = 5.0, n_weights: int = 25, seed: int = 25) -> DataFrame:
-    """MAUVE per run: ``generated`` is (run_id, id, text), ``human`` is (id, text)."""
-    texts = generated.select("run_id", "id", "text").unionByName(
-        human.select(F.lit(None).cast("string").alias("run_id"), "id", "text")
-    )
-    counts = texts.groupBy(F.col("run_id").isNull().alias("human")).count().collect()
-    n_p = sum(r["count"] for r in counts if r["human"])
-    n_q = sum(r["count"] for r in counts if not r["human"])
-    if n_p == 0 or n_q == 0:
+    area = steps.groupBy("run_id").agg(
+        F.abs(F.sum((F.col("x") - F.col("px")) * (F.col("y") + F.col("py")) / 2.0)).alias("mauve"))
+    return area.join(totals, "run_id").select("run_id", "mauve", "num_generations", "num_references")
+
+
+def mauve(generated: DataFrame, human: DataFrame, embedder, variance: float = 0.9, scaling: float = 5.0,
+          n_weights: int = 25, seed: int = 25) -> DataFrame:
+    """MAUVE per run: ``generated`` is (run_id, id, text), ``human`` is (id, text). No row if either side is empty."""
+    texts = generated.select("run_id", F.lit(False).alias("human"), "id", "text").unionByName(
+        human.select(F.lit(None).cast("string").alias("run_id"), F.lit(True).alias("human"), "id", "text"))
+    embedded = materialize(texts.select("run_id", "human", "id", embedder(F.col("text")).alias("embedding")),
+                           "mauve_embeddings", partition_by=["run_id"])
+    sizes = embedded.groupBy("run_id", "human").count().collect()  # one row for each run
+    n_p = sum(r["count"] for r in sizes if r["human"])
+    runs = [(r["run_id"], r["count"]) for r in sizes if not r["human"] and r["run_id"] is not None]
+    if not n_p or not runs:
         return generated.sparkSession.createDataFrame([], EMPTY_SCHEMA)
-    embedded = texts.select("run_id", "id", embedder(F.col("text")).alias("embedding"))
-    clusters = quantize(embedded, cluster_count(n_p, n_q, max_clusters), variance, seed)
-    return mauve_from_clusters(clusters, scaling, n_weights)
+
+    def count_buckets(run: tuple[str, int]) -> DataFrame:
+        run_id, n_q = run
+        own = embedded.filter(F.col("human") | (F.col("run_id") == run_id))
+        # The fit draws rows by their place, so places must depend on this run's rows alone.
+        placed = own.repartition(-(-(n_p + n_q) // _ROWS_PER_PARTITION), "id").sortWithinPartitions("human", "id")
+        clusters = quantize(placed, cluster_count(n_p, n_q), variance, seed)
+        return materialize(bucket_counts(clusters.withColumn("run_id", F.lit(run_id))), "mauve_buckets")
+
+    with ThreadPool(min(FITS_AT_ONCE, len(runs))) as pool:
+        counts = pool.map(inheritable_thread_target(embedded.sparkSession)(count_buckets), runs)
+    return mauve_from_counts(reduce(DataFrame.unionByName, counts), scaling, n_weights)

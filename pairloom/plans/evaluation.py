@@ -155,23 +155,15 @@ def training_overlap_hashed(spark: SparkSession, tables_dir: str, n: int = 8, ma
 # -- distribution similarity --------------------------------------------------------
 
 
-def mauve(spark: SparkSession, tables_dir: str, embedder=standin_embedder, max_clusters: int = 500) -> DataFrame:
-    """MAUVE per run: each run's candidate texts against the human test replies, one shared quantisation."""
+def mauve(spark: SparkSession, tables_dir: str, embedder=standin_embedder) -> DataFrame:
+    """MAUVE per run: each run's candidate texts against the human test replies."""
     human = (
         turns.human_corpus(pairs(spark, tables_dir))
         .filter(F.col("split") == "test")
         .select(F.col("pair_id").alias("id"), "text")
     )
     generated = candidates(spark, tables_dir).select("run_id", F.col("gen_id").alias("id"), "text")
-    embedded_inputs = materialize(
-        generated.unionByName(human.select(F.lit(None).cast("string").alias("run_id"), "id", "text")), "mauve_texts"
-    )
-    return mauve_op.mauve(
-        embedded_inputs.filter(F.col("run_id").isNotNull()),
-        embedded_inputs.filter(F.col("run_id").isNull()).select("id", "text"),
-        embedder,
-        max_clusters=max_clusters,
-    )
+    return mauve_op.mauve(generated, human, embedder)
 
 
 # -- cross-check SQL (DuckDB, tables registered as views by name) ---------------------

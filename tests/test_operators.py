@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pairloom.functions.jsonconv import validate_conversations
 from pairloom.functions.text import ngrams, words
 from pairloom.operators import diversity, inference, metrics, objectives, prepare, profile, turns
-from pairloom.operators.mauve import mauve_from_clusters
+from pairloom.operators.mauve import bucket_counts, mauve, mauve_from_counts
 from pairloom.sources.shards import NoRowsError, NoShardsError, read_shard_folder
 
 CONV = "array<struct<role:string,content:string>>"
@@ -247,9 +247,10 @@ def test_self_bleu_worked_values(spark):
 
 
 def test_mauve_of_equal_histograms_is_one(spark):
-    rows = [(None, c) for c in (0, 0, 1, 2)] + [("same", c) for c in (0, 0, 1, 2)] + [("apart", c) for c in (3, 3)]
-    clusters = spark.createDataFrame(rows, "run_id string, cluster int")
-    got = {r.run_id: r for r in mauve_from_clusters(clusters).collect()}
+    rows = [(run, True, c) for run in ("same", "apart") for c in (0, 0, 1, 2)]
+    rows += [("same", False, c) for c in (0, 0, 1, 2)] + [("apart", False, c) for c in (3, 3)]
+    clusters = spark.createDataFrame(rows, "run_id string, human boolean, cluster int")
+    got = {r.run_id: r for r in mauve_from_counts(bucket_counts(clusters)).collect()}
     assert got["same"].mauve == pytest.approx(1.0)
     assert got["apart"].mauve < 0.01
     assert (got["same"].num_generations, got["same"].num_references) == (4, 4)
@@ -260,8 +261,9 @@ def test_mauve_matches_a_direct_curve(spark):
 
     human = [0, 0, 0, 1, 1, 2]
     gen = [0, 1, 1, 1, 3]
-    rows = [(None, c) for c in human] + [("r", c) for c in gen]
-    got = mauve_from_clusters(spark.createDataFrame(rows, "run_id string, cluster int")).first().mauve
+    rows = [("r", True, c) for c in human] + [("r", False, c) for c in gen]
+    clusters = spark.createDataFrame(rows, "run_id string, human boolean, cluster int")
+    got = mauve_from_counts(bucket_counts(clusters)).first().mauve
     p = np.bincount(human, minlength=4) / len(human)
     q = np.bincount(gen, minlength=4) / len(gen)
 
@@ -278,6 +280,18 @@ def test_mauve_matches_a_direct_curve(spark):
     assert got == pytest.approx(area, rel=1e-9)
 
 
+def test_mauve_of_a_run_ignores_other_runs(spark):
+    words = ["red", "green", "blue", "stone", "river", "cloud"]
+    human = spark.createDataFrame([(i, f"{words[i % 6]} {words[i % 5]}") for i in range(60)], "id long, text string")
+    rows = [(run, 100 * step + i, f"{words[i * step % 6]} {words[i % 4]}")
+            for run, step in (("a", 1), ("b", 2), ("c", 3)) for i in range(20 * step)]
+    generated = spark.createDataFrame(rows, "run_id string, id long, text string")
+    together = {r.run_id: r for r in mauve(generated, human, inference.standin_embedder).collect()}
+    alone = mauve(generated.filter("run_id = 'b'"), human, inference.standin_embedder).collect()
+    assert set(together) == {"a", "b", "c"}
+    assert [tuple(r) for r in alone] == [(("b", pytest.approx(together["b"].mauve), 40, 60))]
+
+
 # -- objectives -------------------------------------------------------------------------
 
 
