@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -321,12 +322,13 @@ def rank_all(rows: DataFrame, n: int | None = None) -> DataFrame:
     rows of all lower prefixes. The ranks depend on the keys alone, not on how
     the rows happen to be partitioned; prefixes beyond ``n`` are never sorted.
     """
-    keyed = rows.withColumn("__prefix", F.substring("order_key", 1, 3))
-    counts = keyed.groupBy("__prefix").agg(F.count(F.lit(1)).alias("__n"))
-    before = (F.sum("__n").over(Window.orderBy("__prefix")) - F.col("__n")).alias("__before")
-    offsets = counts.select("__prefix", before)  # at most 4,096 rows, as order keys are hexadecimal
-    if n is not None:
-        offsets = offsets.filter(F.col("__before") < int(n))
+    keyed = rows.withColumn("__prefix", F.substring("order_key", 1, _HEX_STEP))
+    offsets, before = [], 0
+    for prefix, count in sorted(keyed.groupBy("__prefix").count().collect()):  # at most 4,096 rows: keys are hexadecimal
+        if n is None or before < int(n):
+            offsets.append((prefix, before))
+        before += count
+    offsets = rows.sparkSession.createDataFrame(offsets, "__prefix string, __before long")
     own = Window.partitionBy("__prefix").orderBy("order_key", "crawled_at", "pair_id")
     ranked = keyed.join(F.broadcast(offsets), "__prefix").withColumn(
         "rank", (F.col("__before") + F.row_number().over(own)).cast("int")).drop("__prefix", "__before")
@@ -366,6 +368,24 @@ def upsert_latest_pairs(valid: DataFrame, target: MergedPairs | None = None) ->
     return MergedPairs(pairs, crawls.distinct())
 
 
+def append_crawls(valid: DataFrame, target: str) -> DataFrame:
+    """Add the crawls that the table at ``target`` lacks and return the newest crawl of each of its pairs.
+
+    The table is created if it does not exist and only ever grows, so a merge
+    writes no more than the new rows. Merging rows again, or chunks in another
+    order, gives the same result.
+    """
+    spark, keys = valid.sparkSession, ["pair_id", "crawled_at"]
+    crawls = valid.select(*PAIR_COLUMNS).dropDuplicates(keys)
+    try:
+        crawls = crawls.join(spark.read.schema(crawls.schema).parquet(target).select(*keys), keys, "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    crawls.select(*PAIR_COLUMNS).write.mode("append").parquet(target)
+    return upsert_latest_pairs(spark.read.schema(crawls.select(*PAIR_COLUMNS).schema).parquet(target)).table()
+
+
 def pair_versions(raw: DataFrame) -> DataFrame:
     """Pairs crawled at more than one time, with their first and newest crawl and score."""
     rows = raw_rows(raw)

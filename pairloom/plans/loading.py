@@ -6,6 +6,8 @@ Parquet table per name (``trajectories.parquet`` and so on).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from pairloom.operators import prepare
 from pairloom.session import materialize, read_table
 from pairloom.sources import shards
 
+log = logging.getLogger(__name__)
+
 _LOADS: dict[tuple, prepare.LoadResult] = {}
 
 
@@ -65,8 +69,14 @@ def pairs(spark: SparkSession, tables_dir: str, **load_args) -> DataFrame:
 
 def load_pairs(spark: SparkSession, tables_dir: str, source: str | None = None, test_split: float = 0.05,
                seed: int = 42, threshold: float = 0.0) -> DataFrame:
-    """The loader job itself: always decodes and splits afresh, writing staging and pairs tables."""
+    """The loader job itself: always decodes and splits afresh, writing staging and pairs tables.
+
+    The numbers of rows loaded, invalid, kept and dropped are logged and
+    written as the table ``load_counts`` beside the pairs.
+    """
     result = prepare.load_pairs(raw_trajectories(spark, tables_dir), source, test_split, seed, threshold)
+    log.info("loaded %d rows: %d invalid, %d kept, %d dropped", result.loaded, result.invalid, result.kept, result.dropped)
+    materialize(result.stats(), "load_counts")
     return result.pairs
 
 
@@ -115,9 +125,11 @@ def score_threshold_sweep(spark: SparkSession, tables_dir: str,
     return prepare.score_threshold_sweep(valid, thresholds)
 
 
-def upsert_latest_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the valid rows into an (initially empty) keyed pairs table and write it."""
+def upsert_latest_pairs(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the valid rows into a pairs table keyed by pair_id: the one kept at ``target``, or else a new one."""
     valid = staged_rows(spark, tables_dir).valid
+    if target is not None:
+        return prepare.append_crawls(valid, target)
     merged = prepare.upsert_latest_pairs(valid)
     written = prepare.MergedPairs(materialize(merged.pairs, "latest_pairs"), materialize(merged.crawls, "crawl_log"))
     return written.table()

@@ -99,9 +99,11 @@ def _broadcast_scalars(df: DataFrame, runs: DataFrame, prefix: str, columns: lis
 
 
 def evaluate_run(spark: SparkSession, tables_dir: str, run_ids: list[str] | None = None,
-                 output: str | None = None, run_data: bool = False) -> DataFrame:
+                 output: str | None = None, run_data: bool = False, reward_model=inf.standin_reward) -> DataFrame:
     """Metric rows of the given runs (default: every run), written by run_id.
 
+    ``reward_model`` scores a column of rendered conversations.
+
     Reward-model accuracies are computed on the default load's test split,
     shared by every run that names a reward model; with ``run_data`` each run
     is scored on the test split of its own data settings (source, test share,
@@ -109,19 +111,19 @@ def evaluate_run(spark: SparkSession, tables_dir: str, run_ids: list[str] | None
     defaults the written rows are kept for the application, so a report built
     afterwards reads them instead of evaluating again.
     """
-    if run_ids is None and output is None and not run_data:
+    if run_ids is None and output is None and not run_data and reward_model is inf.standin_reward:
         return run_metrics(spark, tables_dir)
-    return _evaluate(spark, tables_dir, run_ids, output, run_data)
+    return _evaluate(spark, tables_dir, run_ids, output, run_data, reward_model)
 
 
 def _evaluate(spark: SparkSession, tables_dir: str, run_ids: list[str] | None = None,
-              output: str | None = None, run_data: bool = False) -> DataFrame:
+              output: str | None = None, run_data: bool = False, reward_model=inf.standin_reward) -> DataFrame:
     """Every metric each run's flags call for, as (run_id, metric, value) rows written by run_id.
 
     Generation and scoring outputs are materialised once and all metrics read
-    them. Reward-model accuracies use the stand-in reward model over the test
-    split of the default load, so they are shared by the runs that name a
-    reward model.
+    them. Unless ``run_data`` is set, reward-model accuracies are computed over
+    the test split of the default load and shared by the runs that name a reward
+    model.
     """
     runs = read_table(spark, tables_dir, "eval_runs")
     if run_ids is not None:
@@ -152,12 +154,13 @@ def _evaluate(spark: SparkSession, tables_dir: str, run_ids: list[str] | None =
             load = loaded_pairs(spark, tables_dir, source=source, test_split=test_split, seed=seed, threshold=threshold)
             test = load.pairs.filter(F.col("split") == "test")
             these = rm_runs.filter(F.col("run_id").isin(run_list))
-            parts.append(_broadcast_scalars(inf_plans.reward_accuracy_of(test), these,
+            parts.append(_broadcast_scalars(inf_plans.reward_accuracy_of(test, reward_model), these,
                                             "rm_full_trajectory_accuracy.", cols))
-            parts.append(_broadcast_scalars(inf.first_turn_accuracy(test), these, "rm_first_turn_accuracy.", cols))
+            parts.append(_broadcast_scalars(inf.first_turn_accuracy(test, reward_model), these,
+                                            "rm_first_turn_accuracy.", cols))
     elif not rm_runs.isEmpty():
-        full = inf_plans.reward_accuracy(spark, tables_dir)
-        first = inf_plans.first_turn_accuracy(spark, tables_dir)
+        full = inf_plans.reward_accuracy(spark, tables_dir, reward_model=reward_model)
+        first = inf_plans.first_turn_accuracy(spark, tables_dir, reward_model=reward_model)
         parts.append(_broadcast_scalars(full, rm_runs, "rm_full_trajectory_accuracy.", cols))
         parts.append(_broadcast_scalars(first, rm_runs, "rm_first_turn_accuracy.", cols))
 

@@ -1,11 +1,13 @@
 """Hand-worked cases at the edges of the jobs' definitions."""
 
 import json
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from pairloom.functions.jsonconv import decode_conversation
 from pairloom.operators import diversity, metrics, objectives, prepare, reports
+from pairloom.plans import reports as evaluation_reports
 
 
 def test_ranks_are_complete_over_many_partitions_of_wide_rows(spark):
@@ -52,3 +54,28 @@ def test_short_runs_have_a_row_for_every_size(spark):
     texts = spark.createDataFrame([("r", 1, 0, "one two")], "run_id string, pair_id long, sample_idx int, text string")
     got = {r.n: (r.total, r.approx_distinct) for r in diversity.approx_distinct_ngrams(texts).collect()}
     assert got == {1: (2, 2), 2: (1, 1), 3: (0, 0), 4: (0, 0)}
+
+
+def test_merging_chunks_into_a_table_is_independent_of_order_and_repeats(spark, tmp_path):
+    turns = [("user", "hello")]
+    schema = ("pair_id long, source string, thread_id string, prompt array<struct<role:string,content:string>>, "
+              "chosen array<struct<role:string,content:string>>, rejected array<struct<role:string,content:string>>, "
+              "score_delta double, crawled_at timestamp")
+
+    def chunk(*crawls):
+        rows = [(pair, "s", "t", turns, turns, turns, float(day), datetime(2024, 1, day)) for pair, day in crawls]
+        return spark.createDataFrame(rows, schema)
+
+    first, second = chunk((1, 1), (2, 5), (2, 5)), chunk((1, 3), (2, 4), (3, 1))
+    for name, chunks in (("a", (first, second)), ("b", (second, first, second, first))):
+        for rows in chunks:
+            merged = prepare.append_crawls(rows, str(tmp_path / name))
+        assert sorted((r.pair_id, r.score_delta, r.versions) for r in merged.collect()) == [(1, 3.0, 2), (2, 5.0, 2), (3, 1.0, 1)]
+        assert spark.read.parquet(str(tmp_path / name)).count() == 5
+
+
+def test_evaluation_uses_the_given_reward_model(spark, data_root):
+    rows = evaluation_reports.evaluate_run(
+        spark, f"{data_root}/sf0.001", reward_model=lambda text: F.length(text).cast("double") * 0 + 1)
+    deltas = [r.value for r in rows.filter("metric = 'rm_full_trajectory_accuracy.mean_score_delta'").collect()]
+    assert deltas and set(deltas) == {0.0}
