@@ -159,7 +159,9 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
         return pd.DataFrame({"id": tile["id"], "n_links": linked.sum(axis=1)})
 
     schema = T.StructType([members.schema["id"], T.StructField("n_links", T.LongType())])
-    return tiles.select("group", "low", "high", "block", "id", "vector").groupBy("group", "low", "high").applyInPandas(
+    tiles = tiles.select("group", "low", "high", "block", "id", "vector").repartition("group", "low", "high")
+    # Dealt anew: left as the join has dealt them, all tiles of a large group would stay in one task.
+    return tiles.groupBy("group", "low", "high").applyInPandas(
         compare, schema).groupBy("id").agg(F.sum("n_links").alias("n_links"))
 
 
