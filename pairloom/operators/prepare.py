@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from pairloom.functions.jsonconv import validate_conversations
@@ -21,6 +22,7 @@ from pairloom.session import decode_batches, materialize
 from pairloom.sources.shards import NoRowsError, raw_rows, source_of
 
 PAIR_COLUMNS = ["pair_id", "source", "thread_id", "prompt", "chosen", "rejected", "score_delta", "crawled_at"]
+STAGED_SEED = 42  # the usual seed, whose order keys are stored with the decoded rows
 
 
 class AllFilteredError(ValueError):
@@ -170,11 +172,14 @@ def assign_split(kept: DataFrame, boundary: SplitBoundary) -> DataFrame:
         return kept.withColumn("split", F.lit("train"))
     key, ts = boundary.key
     ok, us = F.col("order_key"), _micros()
-    below = (ok < F.lit(key)) | ((ok == F.lit(key)) & (us < F.lit(ts)))
+    reached = (ok <= F.lit(key)) & ((ok < F.lit(key)) | (us <= F.lit(ts)))
     at = (ok == F.lit(key)) & (us == F.lit(ts))
+    # One branch for each split: a reader of one split drops the other branch, and the test branch's
+    # range of order keys lets it skip the row groups beyond.
+    train = kept.filter(~F.coalesce(reached, F.lit(False))).withColumn("split", F.lit("train"))
     if boundary.take >= boundary.key_rows:
-        return kept.withColumn("split", F.when(below | at, "test").otherwise("train"))
-    off = kept.filter(~at).withColumn("split", F.when(below, "test").otherwise("train"))
+        return kept.filter(reached).withColumn("split", F.lit("test")).unionByName(train)
+    test = kept.filter(reached & ~at).withColumn("split", F.lit("test"))
     # Copies of the boundary crawl straddle the boundary: label exactly `take` of them test.
     copies = Window.partitionBy("order_key", "crawled_at").orderBy("pair_id")
     on = (
@@ -183,7 +188,7 @@ def assign_split(kept: DataFrame, boundary: SplitBoundary) -> DataFrame:
         .withColumn("split", F.when(F.col("__i") <= boundary.take, "test").otherwise("train"))
         .drop("__i")
     )
-    return off.unionByName(on)
+    return test.unionByName(train).unionByName(on)
 
 
 def split_pairs(kept: DataFrame, test_split: float = 0.05, seed: int = 42) -> DataFrame:
@@ -199,14 +204,38 @@ def split_pairs(kept: DataFrame, test_split: float = 0.05, seed: int = 42) -> Da
 
 @dataclass
 class StagedRows:
-    """Every considered raw row, decoded once and written partitioned by status, with the status counts."""
+    """Decoded raw rows as one load sees them: those of a source, kept above a threshold, in the order of a seed.
+
+    Loads with other settings read the same ``staged`` table.
+    """
 
     staged: DataFrame
-    loaded: int
-    invalid: int
-    kept: int
-    source: str | None
-    threshold: float
+    source: str | None = None
+    seed: int = STAGED_SEED
+    threshold: float = 0.0
+
+    @property
+    def considered(self) -> DataFrame:
+        return self.staged.filter(F.col("shard").startswith(self.source)) if self.source else self.staged
+
+    @cached_property
+    def _counts(self) -> Row:
+        valid = F.col("status") == "valid"
+        return self.considered.agg(
+            F.count(F.lit(1)).alias("loaded"), F.count_if(~valid).alias("invalid"),
+            F.count_if(valid & passes_threshold(F.col("score_delta"), self.threshold)).alias("kept")).first()
+
+    @property
+    def loaded(self) -> int:
+        return self._counts["loaded"]
+
+    @property
+    def invalid(self) -> int:
+        return self._counts["invalid"]
+
+    @property
+    def kept(self) -> int:
+        return self._counts["kept"]
 
     @property
     def dropped(self) -> int:
@@ -214,91 +243,78 @@ class StagedRows:
 
     @property
     def quarantine(self) -> DataFrame:
-        return self.staged.filter(F.col("status") == "invalid").select(
+        return self.considered.filter(F.col("status") == "invalid").select(
             "pair_id", "shard", "crawled_at", "bad_column", "reason"
         )
 
     @property
     def valid(self) -> DataFrame:
         """Valid rows, kept or not, without the split."""
-        return self.staged.filter(F.col("status") != "invalid").select(*PAIR_COLUMNS)
+        return self.considered.filter(F.col("status") == "valid").select(*PAIR_COLUMNS)
 
     @property
     def kept_rows(self) -> DataFrame:
-        return self.staged.filter(F.col("status") == "kept").select(*PAIR_COLUMNS, "order_key")
+        key = F.col("order_key") if self.seed == STAGED_SEED else order_key(self.seed, F.col("pair_id"))
+        rows = filter_score_delta(self.considered.filter(F.col("status") == "valid"), self.threshold)
+        return rows.select(*PAIR_COLUMNS, key.alias("order_key"))
 
     def stats(self) -> DataFrame:
         """One row: loaded, invalid, kept and dropped counts and the threshold."""
         return self.staged.sparkSession.createDataFrame(
-            [(self.loaded, self.invalid, self.kept, self.dropped, self.threshold)],
+            [(self.loaded, self.invalid, self.kept, self.dropped, float(self.threshold))],
             "loaded bigint, invalid bigint, kept bigint, dropped bigint, threshold double",
         )
 
 
 @dataclass
 class LoadResult(StagedRows):
-    """A load: the staged rows plus the pairs table written partitioned by split."""
+    """A load: the staged rows plus its pairs with their split."""
 
     pairs: DataFrame = None
 
 
-def stage_rows(raw: DataFrame, source: str | None = None, seed: int = 42, threshold: float = 0.0) -> StagedRows:
-    """Decode and validate the considered raw rows once and write them partitioned by status.
-
-    Status is ``invalid``, ``kept`` (valid and above the threshold) or
-    ``dropped``. Counting the statuses reads only the partition column.
-    """
+def stage_rows(raw: DataFrame, source: str | None = None) -> DataFrame:
+    """Decode and validate the raw rows once and write them partitioned by ``status``, ``valid`` or ``invalid``."""
     rows = raw_rows(raw)
     if source:
         rows = rows.filter(F.col("shard").startswith(source))
     decoded = validate_conversations(rows.withColumn("source", source_of(F.col("shard"))))
-    status = (
-        F.when(F.col("reason").isNotNull(), "invalid")
-        .when(passes_threshold(F.col("score_delta"), threshold), "kept")
-        .otherwise("dropped")
-    )
     rows_out = decoded.select(
         "pair_id", "shard", *PAIR_COLUMNS[1:], "bad_column", "reason",
-        order_key(seed, F.col("pair_id")).alias("order_key"), status.alias("status"),
+        order_key(STAGED_SEED, F.col("pair_id")).alias("order_key"),
+        F.when(F.col("reason").isNotNull(), "invalid").otherwise("valid").alias("status"),
     )
     # The partitioned write sorts each task's rows by status anyway; adding the order key to that
-    # one sort gives every Parquet row group a narrow key range, so the split boundary's prefix
-    # filters skip most row groups.
+    # one sort gives every Parquet row group a narrow key range, so filters on the usual seed's
+    # order keys skip most row groups.
     with decode_batches(decoded.sparkSession):
-        staged = materialize(
+        return materialize(
             rows_out.sortWithinPartitions("status", "order_key"), "staged_pairs", partition_by=["status"]
         )
-    counts = {r["status"]: r["count"] for r in staged.groupBy("status").count().collect()}
-    return StagedRows(
-        staged, sum(counts.values()), counts.get("invalid", 0), counts.get("kept", 0), source, float(threshold)
-    )
 
 
-def split_staged(staged: StagedRows, test_split: float = 0.05) -> LoadResult:
-    """Split the kept rows and write the pairs table partitioned by split.
+def split_staged(rows: StagedRows, test_split: float = 0.05) -> LoadResult:
+    """Split the kept rows, without writing them again.
 
     No considered row and no kept row are separate errors.
     """
-    if staged.loaded == 0:
-        raise NoRowsError(f"no raw rows loaded for source prefix {staged.source!r}")
-    if staged.kept == 0:
+    if rows.loaded == 0:
+        raise NoRowsError(f"no raw rows loaded for source prefix {rows.source!r}")
+    if rows.kept == 0:
         raise AllFilteredError(
-            f"all {staged.loaded} rows were invalid or had score_delta <= {staged.threshold} "
-            f"(source {staged.source!r})"
+            f"all {rows.loaded} rows were invalid or had score_delta <= {rows.threshold} "
+            f"(source {rows.source!r})"
         )
-    kept = staged.kept_rows
-    boundary = find_split_boundary(kept, test_split)
-    pairs = materialize(assign_split(kept, boundary), "pairs", partition_by=["split"]).select(
-        *PAIR_COLUMNS, "split", "order_key"
-    )
-    return LoadResult(staged.staged, staged.loaded, staged.invalid, staged.kept, staged.source, staged.threshold, pairs)
+    kept = rows.kept_rows
+    pairs = assign_split(kept, find_split_boundary(kept, test_split)).select(*PAIR_COLUMNS, "split", "order_key")
+    return LoadResult(rows.staged, rows.source, rows.seed, rows.threshold, pairs)
 
 
 def load_pairs(
     raw: DataFrame,
     source: str | None = None,
     test_split: float = 0.05,
-    seed: int = 42,
+    seed: int = STAGED_SEED,
     threshold: float = 0.0,
 ) -> LoadResult:
     """Scan, decode, validate, filter and split raw shard rows; write the results once.
@@ -307,7 +323,9 @@ def load_pairs(
     status. The counts come from that table, the split boundary from its kept
     rows' keys only, and the pairs table is then written partitioned by split.
     """
-    return split_staged(stage_rows(raw, source, seed, threshold), test_split)
+    load = split_staged(StagedRows(stage_rows(raw, source), source, seed, threshold), test_split)
+    load.pairs = materialize(load.pairs, "pairs", partition_by=["split"])
+    return load
 
 
 def first_rows(pairs: DataFrame, n: int | None, split: str | None = "test") -> DataFrame:

@@ -17,7 +17,7 @@ from pairloom.sources import shards
 
 log = logging.getLogger(__name__)
 
-_LOADS: dict[tuple, prepare.LoadResult] = {}
+_LOADS: dict[tuple, prepare.LoadResult | DataFrame] = {}
 
 
 def raw_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,10 +32,10 @@ def loaded_pairs(
     seed: int = 42,
     threshold: float = 0.0,
 ) -> prepare.LoadResult:
-    """The load for these settings, materialised once per application and reused.
+    """The load for these settings, with its split boundary found once per application and reused.
 
-    Jobs downstream of the loader read its written pairs table instead of
-    decoding the raw JSON again. The reuse assumes the input tables do not
+    Jobs downstream of the loader read the decoded rows, which all settings
+    share, instead of decoding the raw JSON again. The reuse assumes the input tables do not
     change while the application runs; ``forget_loads()`` drops it.
     """
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), source or None, float(test_split), int(seed),
@@ -47,12 +47,11 @@ def loaded_pairs(
 
 def staged_rows(spark: SparkSession, tables_dir: str, source: str | None = None, seed: int = 42,
                 threshold: float = 0.0) -> prepare.StagedRows:
-    """The decoded, status-partitioned raw rows for these settings, written once per application."""
-    key = ("staged", spark.sparkContext.applicationId, tables_dir.rstrip("/"), source or None, int(seed),
-           float(threshold))
+    """The raw rows as these settings see them; they are decoded and written once per application for all settings."""
+    key = ("staged", spark.sparkContext.applicationId, tables_dir.rstrip("/"))
     if key not in _LOADS:
-        _LOADS[key] = prepare.stage_rows(raw_trajectories(spark, tables_dir), source, seed, threshold)
-    return _LOADS[key]
+        _LOADS[key] = prepare.stage_rows(raw_trajectories(spark, tables_dir))
+    return prepare.StagedRows(_LOADS[key], source or None, int(seed), float(threshold))
 
 
 def forget_loads() -> None:

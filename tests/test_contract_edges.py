@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.jsonconv import decode_conversation
 from pairloom.operators import diversity, metrics, objectives, prepare, reports
+from pairloom.plans import loading
 from pairloom.plans import reports as evaluation_reports
 
 
@@ -79,3 +80,14 @@ def test_evaluation_uses_the_given_reward_model(spark, data_root):
         spark, f"{data_root}/sf0.001", reward_model=lambda text: F.length(text).cast("double") * 0 + 1)
     deltas = [r.value for r in rows.filter("metric = 'rm_full_trajectory_accuracy.mean_score_delta'").collect()]
     assert deltas and set(deltas) == {0.0}
+
+
+def test_other_load_settings_decode_nothing_again(spark, data_root, monkeypatch):
+    tables, stage, calls = f"{data_root}/sf0.001", prepare.stage_rows, []
+    monkeypatch.setattr(prepare, "stage_rows", lambda *args: calls.append(args) or stage(*args))
+    loading.forget_loads()
+    usual = loading.loaded_pairs(spark, tables)
+    strict = loading.loaded_pairs(spark, tables, threshold=5.0, seed=7, source="reddit")
+    assert 0 < strict.pairs.count() < usual.pairs.count()
+    evaluation_reports.evaluate_run(spark, tables, run_data=True)
+    assert len(calls) == 1
