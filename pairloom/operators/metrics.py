@@ -23,8 +23,8 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda acc, v: acc + F.coalesce(v, F.lit(NAN)))
 
 
-def sequence_logprob(seq: DataFrame, pad_id: int = PAD_ID) -> DataFrame:
-    """Mean log-probability per scored sequence over non-pad tokens after the first."""
+def sequence_logprob(seq: DataFrame, pad_id: int = PAD_ID, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Mean log-probability per scored sequence over non-pad tokens after the first, with any ``extra`` input columns."""
     ids = F.col("token_ids")
     tail = F.slice(ids, 2, F.greatest(F.size(ids) - 1, F.lit(0)))
     def average(used: Column) -> Column:
@@ -42,6 +42,7 @@ def sequence_logprob(seq: DataFrame, pad_id: int = PAD_ID) -> DataFrame:
         "side",
         F.size(F.filter(tail, lambda i: i != pad_id)).cast("int").alias("tokens_used"),
         mean.alias("mean_logprob"),
+        *extra,
     )
 
 

@@ -268,17 +268,30 @@ class StagedRows:
 
 @dataclass
 class LoadResult(StagedRows):
-    """A load: the staged rows plus its pairs with their split."""
+    """A load: the staged rows plus its pairs with their split, and the n-gram sets written of its training texts."""
 
     pairs: DataFrame = None
+    gram_sets: dict[tuple, tuple[DataFrame, int]] = field(default_factory=dict)
 
 
-def stage_rows(raw: DataFrame, source: str | None = None) -> DataFrame:
-    """Decode and validate the raw rows once and write them partitioned by ``status``, ``valid`` or ``invalid``."""
+def with_prompt(decoded: DataFrame) -> DataFrame:
+    """Put the prompt's turns before those of each branch, for shards whose branches leave them out."""
+    return decoded.withColumns({side: F.concat("prompt", side) for side in ("chosen", "rejected")})
+
+
+def stage_rows(raw: DataFrame, source: str | None = None, layout: str = "full") -> DataFrame:
+    """Decode and validate the raw rows once and write them partitioned by ``status``, ``valid`` or ``invalid``.
+
+    ``layout`` tells whether the two sides repeat the prompt (``full``) or hold the turns after it only (``branch``).
+    """
+    if layout not in ("full", "branch"):
+        raise ValueError(f"layout is 'full' or 'branch', not {layout!r}")
     rows = raw_rows(raw)
     if source:
         rows = rows.filter(F.col("shard").startswith(source))
     decoded = validate_conversations(rows.withColumn("source", source_of(F.col("shard"))))
+    if layout == "branch":
+        decoded = with_prompt(decoded)
     rows_out = decoded.select(
         "pair_id", "shard", *PAIR_COLUMNS[1:], "bad_column", "reason",
         order_key(STAGED_SEED, F.col("pair_id")).alias("order_key"),
@@ -316,6 +329,7 @@ def load_pairs(
     test_split: float = 0.05,
     seed: int = STAGED_SEED,
     threshold: float = 0.0,
+    layout: str = "full",
 ) -> LoadResult:
     """Scan, decode, validate, filter and split raw shard rows; write the results once.
 
@@ -323,7 +337,7 @@ def load_pairs(
     status. The counts come from that table, the split boundary from its kept
     rows' keys only, and the pairs table is then written partitioned by split.
     """
-    load = split_staged(StagedRows(stage_rows(raw, source), source, seed, threshold), test_split)
+    load = split_staged(StagedRows(stage_rows(raw, source, layout), source, seed, threshold), test_split)
     load.pairs = materialize(load.pairs, "pairs", partition_by=["split"])
     return load
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairloom.operators import diversity, metrics, objectives, turns
+from pairloom.operators import comparisons, diversity, metrics, objectives, reward, turns
 from pairloom.operators import mauve as mauve_op
 from pairloom.operators.inference import standin_embedder
-from pairloom.plans.loading import latest_pairs, pairs, unique_generations
-from pairloom.session import broadcast_if_small, materialize, read_table
+from pairloom.plans.loading import latest_pairs, loaded_pairs, pairs, unique_generations
+from pairloom.session import broadcast_if_small, materialize, new_table_path, read_table
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -43,6 +43,29 @@ def logprob_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.logprob_accuracy(sequence_logprob(spark, tables_dir))
 
 
+def tuning_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether tuning helped: each tuned model against its frozen base and every other run on shared pairs."""
+    return comparisons.tuning_gain(comparisons.pair_verdicts(_table(spark, tables_dir, "seq_logprobs")))
+
+
+def accuracy_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where tuned models prefer the wrong side, by source, vote gap, prompt depth and longer branch."""
+    verdicts = comparisons.pair_verdicts(_table(spark, tables_dir, "seq_logprobs"))
+    return comparisons.accuracy_slices(verdicts, latest_pairs(spark, tables_dir))
+
+
+def train_reward_model(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Fit a reward model on the train pairs, save its weights, and report how well it ranks the pairs of each split.
+
+    ``reward.saved_reward_model`` turns the table at ``output`` into a model for the evaluation jobs.
+    """
+    differences = materialize(reward.feature_differences(pairs(spark, tables_dir)), "reward_features")
+    weights = reward.fit_weights(differences.filter(F.col("split") == "train"))
+    saved = spark.createDataFrame(list(enumerate(weights)), "feature int, weight double")
+    saved.write.mode("errorifexists").parquet(output or new_table_path(spark, "reward_model"))
+    return reward.preference_summary(differences, weights)
+
+
 def completion_logprob(spark: SparkSession, tables_dir: str, ld_alpha: float | None = None) -> DataFrame:
     return objectives.completion_logprob(_table(spark, tables_dir, "seq_logprobs"), ld_alpha)
 
@@ -126,8 +149,8 @@ def diversity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- memorisation -------------------------------------------------------------------
 
 
-def _corpus_texts(spark: SparkSession, tables_dir: str, max_docs: int | None) -> DataFrame:
-    return diversity.corpus_texts(turns.human_corpus(pairs(spark, tables_dir)), max_docs)
+def _corpus_texts(spark: SparkSession, tables_dir: str, max_docs: int | None, **load_args) -> DataFrame:
+    return diversity.corpus_texts(turns.human_corpus(pairs(spark, tables_dir, **load_args)), max_docs)
 
 
 def corpus_ngrams(spark: SparkSession, tables_dir: str, n: int = 8, max_docs: int | None = None) -> DataFrame:
@@ -139,11 +162,14 @@ def training_overlap(spark: SparkSession, tables_dir: str, n: int = 8, max_docs:
 
 
 def training_overlap_from(spark: SparkSession, tables_dir: str, cands: DataFrame, n: int = 8,
-                          max_docs: int | None = None) -> DataFrame:
-    """Overlap of the given candidate texts with the training corpus, whose gram set is written once."""
-    texts = _corpus_texts(spark, tables_dir, max_docs)
-    grams = materialize(diversity.corpus_ngrams(texts, n), "corpus_ngrams")
-    return diversity.training_overlap(cands, grams, texts.count(), n)
+                          max_docs: int | None = None, **load_args) -> DataFrame:
+    """Overlap of the given candidate texts with the training corpus of a load, whose gram set is written once."""
+    load = loaded_pairs(spark, tables_dir, **load_args)
+    if (n, max_docs) not in load.gram_sets:
+        texts = _corpus_texts(spark, tables_dir, max_docs, **load_args)
+        load.gram_sets[n, max_docs] = materialize(diversity.corpus_ngrams(texts, n), "corpus_ngrams"), texts.count()
+    grams, texts_used = load.gram_sets[n, max_docs]
+    return diversity.training_overlap(cands, grams, texts_used, n)
 
 
 def training_overlap_hashed(spark: SparkSession, tables_dir: str, n: int = 8, max_docs: int | None = None) -> DataFrame:

@@ -11,8 +11,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairloom.operators import prepare
-from pairloom.session import materialize, read_table
+from pairloom.operators import leakage, prepare
+from pairloom.session import materialize, new_table_path, read_table
 from pairloom.sources import shards
 
 log = logging.getLogger(__name__)
@@ -73,7 +73,21 @@ def load_pairs(spark: SparkSession, tables_dir: str, source: str | None = None,
     The numbers of rows loaded, invalid, kept and dropped are logged and
     written as the table ``load_counts`` beside the pairs.
     """
-    result = prepare.load_pairs(raw_trajectories(spark, tables_dir), source, test_split, seed, threshold)
+    return _reported(prepare.load_pairs(raw_trajectories(spark, tables_dir), source, test_split, seed, threshold))
+
+
+def load_shard_folder(spark: SparkSession, folder: str, source: str | None = None, test_split: float = 0.05,
+                      seed: int = 42, threshold: float = 0.0, layout: str = "full") -> DataFrame:
+    """The loader job over the shard files directly in ``folder``.
+
+    With ``layout="branch"`` the files' chosen and rejected sides hold only the
+    turns after the prompt; the pairs returned have the prompt in both.
+    """
+    raw = shards.read_shard_folder(spark, folder, source)
+    return _reported(prepare.load_pairs(raw, source, test_split, seed, threshold, layout))
+
+
+def _reported(result: prepare.LoadResult) -> DataFrame:
     log.info("loaded %d rows: %d invalid, %d kept, %d dropped", result.loaded, result.invalid, result.kept, result.dropped)
     materialize(result.stats(), "load_counts")
     return result.pairs
@@ -159,6 +173,20 @@ def thread_split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per.filter((F.col("train_rows") > 0) & (F.col("test_rows") > 0))
 
 
+def leak_free_splits(spark: SparkSession, tables_dir: str, test_split: float = 0.05, seed: int = 42,
+                     output: str | None = None) -> DataFrame:
+    """A split that shares no pair, thread or prompt between train and test, written with one folder per split.
+
+    The table at ``output`` also holds the conversations; the result names each row's group and split.
+    """
+    kept = staged_rows(spark, tables_dir, seed=seed).kept_rows
+    grouped = kept.join(leakage.related_groups(kept), "pair_id")
+    rows = leakage.split_groups(grouped, test_split, seed).select(*prepare.PAIR_COLUMNS, "group_id", "split")
+    path = output or new_table_path(spark, "leak_free_splits")
+    rows.write.mode("errorifexists").partitionBy("split").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select("pair_id", "thread_id", "crawled_at", "group_id", "split")
+
+
 def unique_generations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The generations table with one row per gen_id, written once per application and reused.
 

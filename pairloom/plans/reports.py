@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairloom.functions import conv
-from pairloom.operators import diversity, metrics
+from pairloom.operators import comparisons, diversity, metrics
 from pairloom.operators import reports as rep
 from pairloom.plans import evaluation as ev
 from pairloom.plans import inference as inf_plans
 from pairloom.operators import inference as inf
+from pairloom.operators.prepare import AllFilteredError
 from pairloom.plans.loading import latest_pairs, loaded_pairs, unique_generations
 from pairloom.session import materialize, new_table_path, read_table
 from pairloom.sources import reports as report_source
+from pairloom.sources.shards import NoRowsError
 
 
 def ingest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,31 +101,58 @@ def _broadcast_scalars(df: DataFrame, runs: DataFrame, prefix: str, columns: lis
 
 
 def evaluate_run(spark: SparkSession, tables_dir: str, run_ids: list[str] | None = None,
-                 output: str | None = None, run_data: bool = False, reward_model=inf.standin_reward) -> DataFrame:
+                 output: str | None = None, reward_model=inf.standin_reward) -> DataFrame:
     """Metric rows of the given runs (default: every run), written by run_id.
 
-    ``reward_model`` scores a column of rendered conversations.
-
-    Reward-model accuracies are computed on the default load's test split,
-    shared by every run that names a reward model; with ``run_data`` each run
-    is scored on the test split of its own data settings (source, test share,
-    seed and threshold from eval_runs.data, defaults where null). With the
-    defaults the written rows are kept for the application, so a report built
-    afterwards reads them instead of evaluating again.
+    ``reward_model`` scores a column of rendered conversations. Each run is
+    evaluated on its own data settings. With the defaults the written rows are
+    kept for the application, so a report built afterwards reads them instead
+    of evaluating again.
     """
-    if run_ids is None and output is None and not run_data and reward_model is inf.standin_reward:
+    if run_ids is None and output is None and reward_model is inf.standin_reward:
         return run_metrics(spark, tables_dir)
-    return _evaluate(spark, tables_dir, run_ids, output, run_data, reward_model)
+    return _evaluate(spark, tables_dir, run_ids, output, reward_model)
+
+
+def runs_by_load(runs: DataFrame) -> list[tuple[dict, list[str]]]:
+    """The distinct data settings of the runs, as arguments of a load, each with its runs; null fields are left out."""
+    names = {"source": "source", "test_split": "test_split", "seed": "seed", "threshold": "score_delta_threshold"}
+    defaults = {"source": None, "test_split": 0.05, "seed": 42, "threshold": 0.0}
+    loads: dict[tuple, list[str]] = {}
+    for row in runs.select("run_id", *[F.col("data")[field].alias(name) for name, field in names.items()]).collect():
+        setting = tuple(default if row[name] is None else row[name] for name, default in defaults.items())
+        loads.setdefault(setting, []).append(row["run_id"])
+    return [(dict(zip(defaults, setting)), run_ids) for setting, run_ids in loads.items()]
+
+
+def _load_or_none(spark: SparkSession, tables_dir: str, load_args: dict) -> DataFrame | None:
+    """The pairs of a load, or None where its settings keep no row."""
+    try:
+        return loaded_pairs(spark, tables_dir, **load_args).pairs
+    except (NoRowsError, AllFilteredError):
+        return None
+
+
+def run_split_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many test pairs of each run every run also tested on, or was trained on, to see which runs compare fairly."""
+    loads = runs_by_load(read_table(spark, tables_dir, "eval_runs"))
+    members = [spark.createDataFrame([], "load int, pair_id bigint, split string")]
+    for i, (load_args, _) in enumerate(loads):
+        rows = _load_or_none(spark, tables_dir, load_args)
+        if rows is not None:
+            members.append(rows.select(F.lit(i).alias("load"), "pair_id", "split"))
+    runs = spark.createDataFrame([(run, i) for i, (_, run_ids) in enumerate(loads) for run in run_ids],
+                                 "run_id string, load int")
+    return comparisons.split_overlap(reduce(DataFrame.unionByName, members), runs)
 
 
 def _evaluate(spark: SparkSession, tables_dir: str, run_ids: list[str] | None = None,
-              output: str | None = None, run_data: bool = False, reward_model=inf.standin_reward) -> DataFrame:
+              output: str | None = None, reward_model=inf.standin_reward) -> DataFrame:
     """Every metric each run's flags call for, as (run_id, metric, value) rows written by run_id.
 
     Generation and scoring outputs are materialised once and all metrics read
-    them. Unless ``run_data`` is set, reward-model accuracies are computed over
-    the test split of the default load and shared by the runs that name a reward
-    model.
+    them. Runs with equal data settings share one load. Metrics of a load that
+    keeps no row are left out.
     """
     runs = read_table(spark, tables_dir, "eval_runs")
     if run_ids is not None:
@@ -137,32 +166,17 @@ def _evaluate(spark: SparkSession, tables_dir: str, run_ids: list[str] | None =
     parts.append(_long(acc.withColumnRenamed("accuracy", "implicit_reward_accuracy"), "",
                        ["implicit_reward_accuracy"]))
 
-    rm_runs = runs.filter(F.col("reward_model").isNotNull())
     cols = ["accuracy", "mean_score_delta", "num_eval"]
-    if run_data:
-        # One load per distinct data setting of the runs (a handful), each run scored on its own test split.
-        settings = rm_runs.select(
-            "run_id", F.col("data.source").alias("source"), F.col("data.test_split").alias("test_split"),
-            F.col("data.seed").alias("seed"), F.col("data.score_delta_threshold").alias("threshold"),
-        ).collect()
-        by_setting: dict[tuple, list[str]] = {}
-        for r in settings:
-            key = (r["source"] or None, 0.05 if r["test_split"] is None else r["test_split"],
-                   42 if r["seed"] is None else r["seed"], 0.0 if r["threshold"] is None else r["threshold"])
-            by_setting.setdefault(key, []).append(r["run_id"])
-        for (source, test_split, seed, threshold), run_list in by_setting.items():
-            load = loaded_pairs(spark, tables_dir, source=source, test_split=test_split, seed=seed, threshold=threshold)
-            test = load.pairs.filter(F.col("split") == "test")
-            these = rm_runs.filter(F.col("run_id").isin(run_list))
-            parts.append(_broadcast_scalars(inf_plans.reward_accuracy_of(test, reward_model), these,
-                                            "rm_full_trajectory_accuracy.", cols))
-            parts.append(_broadcast_scalars(inf.first_turn_accuracy(test, reward_model), these,
-                                            "rm_first_turn_accuracy.", cols))
-    elif not rm_runs.isEmpty():
-        full = inf_plans.reward_accuracy(spark, tables_dir, reward_model=reward_model)
-        first = inf_plans.first_turn_accuracy(spark, tables_dir, reward_model=reward_model)
-        parts.append(_broadcast_scalars(full, rm_runs, "rm_full_trajectory_accuracy.", cols))
-        parts.append(_broadcast_scalars(first, rm_runs, "rm_first_turn_accuracy.", cols))
+    for load_args, run_list in runs_by_load(runs.filter(F.col("reward_model").isNotNull())):
+        rows = _load_or_none(spark, tables_dir, load_args)
+        if rows is None:
+            continue
+        test = rows.filter(F.col("split") == "test")
+        these = runs.filter(F.col("run_id").isin(run_list))
+        parts.append(_broadcast_scalars(inf_plans.reward_accuracy_of(test, reward_model), these,
+                                        "rm_full_trajectory_accuracy.", cols))
+        parts.append(_broadcast_scalars(inf.first_turn_accuracy(test, reward_model), these,
+                                        "rm_first_turn_accuracy.", cols))
 
     bon_runs = runs.filter(F.col("best_of_n") > 0)
     scored = gens.filter((F.col("kind") == "candidate") & F.col("rm_score").isNotNull())
@@ -173,8 +187,11 @@ def _evaluate(spark: SparkSession, tables_dir: str, run_ids: list[str] | None =
     extra_cands = cands.join(extra_runs, "run_id", "left_semi")
     div = diversity.diversity_report(extra_cands)
     parts.append(_long(div, "diversity.", ["distinct_1", "distinct_2", "self_bleu", "num_prompts", "samples_per_prompt"]))
-    overlap = ev.training_overlap_from(spark, tables_dir, extra_cands)
-    parts.append(_long(overlap, "training_overlap.", ["overlap_rate", "generated_ngrams", "training_unique_ngrams"]))
+    for load_args, run_list in runs_by_load(runs.filter("extra_metrics")):
+        if _load_or_none(spark, tables_dir, load_args) is not None:
+            texts = cands.filter(F.col("run_id").isin(run_list))
+            overlap = ev.training_overlap_from(spark, tables_dir, texts, **load_args)
+            parts.append(_long(overlap, "training_overlap.", ["overlap_rate", "generated_ngrams", "training_unique_ngrams"]))
     labels = read_table(spark, tables_dir, "text_labels").filter(F.col("score").isNotNull())
     tone = labels.join(gens.select("gen_id", "run_id"), "gen_id").join(extra_runs, "run_id", "left_semi")
     formality = tone.groupBy("run_id").agg(

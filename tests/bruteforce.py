@@ -988,3 +988,118 @@ def q_report_quarantine(d):
         if readable(r["body"]) is None:
             out.append(r["report_id"])
     return out
+
+
+def verdicts(d):
+    """{(run, role): {pair: right}} of pairs with both sides scored, by their latest scoring."""
+    latest = {}
+    for r in rows(d, "seq_logprobs"):
+        key, when = (r["run_id"], r["model_role"], r["pair_id"], r["side"]), (r["scored_at"], r["score_id"])
+        if key not in latest or when > latest[key][0]:
+            latest[key] = (when, seq_mean(r))
+    out = {}
+    for (run, role, pair, side), (_, chosen) in latest.items():
+        other = latest.get((run, role, pair, "rejected"))
+        if side == "chosen" and other:
+            known = chosen is not None and other[1] is not None
+            out.setdefault((run, role), {})[pair] = known and chosen > other[1]
+    return out
+
+
+def q_tuning_gain(d):
+    v, out = verdicts(d), []
+    runs = sorted({run for run, role in v if role == "policy"})
+    for run in runs:
+        rivals = {"frozen": v.get((run, "reference"), {})} | {o: v[o, "policy"] for o in runs if o != run}
+        for against, other in rivals.items():
+            own = v[run, "policy"]
+            shared = own.keys() & other.keys()
+            if not shared:
+                continue
+            a = sum(own[p] and not other[p] for p in shared)
+            b = sum(other[p] and not own[p] for p in shared)
+            tail = sum(math.comb(a + b, k) for k in range(min(a, b) + 1)) / 2 ** (a + b)
+            out.append((run, against, len(shared), a, b, (a - b) / len(shared), min(1.0, 2 * tail)))
+    return out
+
+
+def q_accuracy_slices(d):
+    newest = {r["pair_id"]: r for r in sorted(valid_rows(d), key=lambda r: r["crawled_at"])}
+    counts = {}
+    for (run, role), pairs in verdicts(d).items():
+        for pair, right in pairs.items():
+            r = newest.get(pair)
+            if role != "policy" or r is None or not kept(r["score_delta"]):
+                continue
+            c, j = (sum(len(t[1]) for t in branch(r[side], r["prompt"])) for side in ("chosen", "rejected"))
+            slices = {
+                "source": source_of(r["shard"]),
+                "vote_gap": str(max(g for g in (0, 1, 2, 5, 10, 20, 50) if g < r["score_delta"])),
+                "prompt_turns": str(len(r["prompt"])),
+                "longer_branch": "chosen" if c > j else "rejected" if j > c else "equal",
+            }
+            for s in slices.items():
+                n = counts.setdefault((run, *s), [0, 0])
+                n[0] += 1
+                n[1] += right
+    return [(*k, n, ok, ok / n) for k, (n, ok) in counts.items()]
+
+
+def q_leak_free_splits(d):
+    pairs, leader = load_pairs(d), {}
+
+    def find(x):
+        while leader.setdefault(x, x) != x:
+            x = leader[x]
+        return x
+
+    for r in pairs:
+        for other in (("thread", r["thread_id"]), ("prompt", tuple(r["prompt"]))):
+            leader[find(("pair", r["pair_id"]))] = find(other)
+    lowest, sizes = {}, {}
+    for r in pairs:
+        root = find(("pair", r["pair_id"]))
+        lowest[root] = min(lowest.get(root, r["pair_id"]), r["pair_id"])
+        sizes[root] = sizes.get(root, 0) + 1
+    target, taken, test = math.ceil(len(pairs) * 0.05), 0, set()
+    for root in sorted(lowest, key=lambda g: hashlib.md5(f"42:{lowest[g]}".encode()).hexdigest()):
+        if sizes[root] <= target:
+            if taken < target:
+                test.add(root)
+            taken += sizes[root]
+    roots = [(r, find(("pair", r["pair_id"]))) for r in pairs]
+    return [(r["pair_id"], r["thread_id"], naive(r["crawled_at"]), lowest[g], "test" if g in test else "train")
+            for r, g in roots]
+
+
+def run_load(d, data):
+    return load_pairs(d, source=data["source"], test_split=0.05 if data["test_split"] is None else data["test_split"],
+                      seed=42 if data["seed"] is None else data["seed"], threshold=data["score_delta_threshold"] or 0.0)
+
+
+def q_run_split_overlap(d):
+    ids = {}
+    for run in rows(d, "eval_runs"):
+        pairs = run_load(d, run["data"])
+        ids[run["run_id"]] = [{r["pair_id"] for r in pairs if r["split"] == s} for s in ("test", "train")]
+    return [(a, b, len(ids[a][0]), len(ids[a][0] & ids[b][0]), len(ids[a][0] & ids[b][1])) for a in ids for b in ids]
+
+
+def q_train_reward_model(d):
+    import numpy as np
+
+    def features(r, side):
+        found = [w for t in branch(r[side], r["prompt"]) for w in words(t[1])]
+        return np.log1p(np.bincount([H(w) % 256 for w in found], minlength=256))
+
+    pairs = load_pairs(d)
+    x = np.array([features(r, "chosen") - features(r, "rejected") for r in pairs])
+    split = np.array([r["split"] for r in pairs])
+    train, w = x[split == "train"], np.zeros(256)
+    for _ in range(50):  # Newton steps
+        p = 1 / (1 + np.exp(train @ w))
+        slope = -(train.T @ p) / len(train) + 0.01 * w
+        curve = (train.T * (p * (1 - p))) @ train / len(train) + 0.01 * np.eye(256)
+        w -= np.linalg.solve(curve, slope)
+    return [(s, int((split == s).sum()), float((x[split == s] @ w > 0).mean()),
+             float(np.logaddexp(0, -(x[split == s] @ w)).mean())) for s in ("train", "test") if (split == s).any()]

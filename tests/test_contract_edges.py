@@ -89,5 +89,5 @@ def test_other_load_settings_decode_nothing_again(spark, data_root, monkeypatch)
     usual = loading.loaded_pairs(spark, tables)
     strict = loading.loaded_pairs(spark, tables, threshold=5.0, seed=7, source="reddit")
     assert 0 < strict.pairs.count() < usual.pairs.count()
-    evaluation_reports.evaluate_run(spark, tables, run_data=True)
+    evaluation_reports.evaluate_run(spark, tables)
     assert len(calls) == 1

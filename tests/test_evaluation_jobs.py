@@ -91,12 +91,9 @@ def test_evaluate_run_composes_the_metric_jobs(spark, tables):
     for run, value in acc.items():
         if run in runs:
             assert got[(run, "implicit_reward_accuracy")] == pytest.approx(value)
-    full = inference_plans.reward_accuracy(spark, tables).first()
     for run, cfg in runs.items():
         has = (run, "rm_full_trajectory_accuracy.num_eval") in got
         assert has == (cfg.reward_model is not None)
-        if has:
-            assert got[(run, "rm_full_trajectory_accuracy.accuracy")] == pytest.approx(full.accuracy)
         if not cfg.extra_metrics:
             assert not any(k[0] == run and k[1].startswith("diversity.") for k in got)
         assert ((run, "best_of_n.n") in got) == (cfg.best_of_n > 0)
@@ -151,9 +148,9 @@ def test_tokenizer_model_in_tokenize_truncate(spark):
     assert got == {1: ([0, 0, 0, 1, 2], 2), 2: ([0, 0, 2, 3, 1], 3), 3: ([0, 0, 0, 0, 0], 0)}
 
 
-def test_evaluate_run_with_run_data_settings(spark, data_root):
+def test_runs_are_evaluated_on_their_own_data_settings(spark, data_root):
     tables = f"{data_root}/sf0.01"
-    got = {(r.run_id, r.metric): r.value for r in reports.evaluate_run(spark, tables, run_data=True).collect()}
+    got = {(r.run_id, r.metric): r.value for r in reports.evaluate_run(spark, tables).collect()}
     for run in spark.read.parquet(f"{tables}/eval_runs.parquet").filter("reward_model is not null").collect():
         data = run.data
         pairs = B.load_pairs(tables, source=data.source, test_split=data.test_split or 0.05,
@@ -163,6 +160,46 @@ def test_evaluate_run_with_run_data_settings(spark, data_root):
         acc, mean, n = B._acc(deltas)
         assert got[(run.run_id, "rm_full_trajectory_accuracy.num_eval")] == n
         assert got[(run.run_id, "rm_full_trajectory_accuracy.accuracy")] == pytest.approx(acc)
+        if run.extra_metrics and (run.run_id, "training_overlap.overlap_rate") in got:
+            corpus = {g for r in pairs if r["split"] == "train" for g in B.grams(B.words(B.last_assistant(r["chosen"])), 8)}
+            assert got[(run.run_id, "training_overlap.training_unique_ngrams")] == len(corpus)
+
+
+def test_trained_reward_model_reaches_the_minimum_and_scores_after_saving(spark, data_root, tmp_path):
+    from pairloom.operators import reward
+
+    tables, saved = f"{data_root}/sf0.01", str(tmp_path / "model")
+    got = evaluation.train_reward_model(spark, tables, saved).collect()
+    want = {split: row for split, *row in B.q_train_reward_model(tables)}
+    assert {r.split: (r.pairs, r.accuracy, r.mean_loss) for r in got}.keys() == want.keys()
+    for r in got:
+        assert [r.pairs, r.accuracy, r.mean_loss] == pytest.approx(want[r.split], rel=1e-6)
+    model = reward.saved_reward_model(spark.read.parquet(saved))
+    scored = inference_plans.reward_accuracy(spark, tables, reward_model=model).first()
+    assert scored.num_eval == next(r.pairs for r in got if r.split == "test") and 0 < scored.accuracy < 1
+
+
+def test_branch_layout_gives_the_same_pairs_as_the_full_layout(spark, tmp_path):
+    from pairloom.plans import loading
+
+    # Conversations made up for the test.
+    ask, yes, no = ({"role": r, "content": c} for r, c in (("user", "Tea?"), ("assistant", "Yes"), ("assistant", "No")))
+    schema = "pair_id long, thread_id string, prompt string, chosen string, rejected string, score_delta double, crawled_at timestamp"
+
+    def rows(before):
+        cells = [json.dumps(c) for c in ([ask], before + [yes], before + [no])]
+        empty = [json.dumps(c) for c in ([ask], before, before + [no])]
+        return spark.createDataFrame([(1, "t", *cells, 3.0, None), (2, "t", *empty, 1.0, None)], schema).coalesce(1)
+
+    results = []
+    for layout, before in (("full", [ask]), ("branch", [])):
+        folder = str(tmp_path / layout)
+        rows(before).write.parquet(folder)
+        rows(before).write.parquet(f"{folder}/older")
+        results.append(sorted(loading.load_shard_folder(spark, folder, layout=layout).drop("source").collect()))
+    assert results[0] == results[1] and len(results[0]) == 2
+    with pytest.raises(FileNotFoundError):
+        loading.load_shard_folder(spark, str(tmp_path / "none"))
 
 
 def test_trainer_exports_as_json_lines(spark, data_root):

@@ -14,12 +14,13 @@ JOBS = {
         "raw_trajectories", "loaded_pairs", "staged_rows", "forget_loads", "pairs", "latest_pairs",
         "unique_generations", "test_rows", "candidates", "candidate_prompts", "embedding_inputs", "export_splits",
         "default_comparison", "report_path", "run_metrics", "reward_accuracy_of", "training_overlap_from",
-        "evaluate_run", "write_report",
+        "evaluate_run", "write_report", "runs_by_load", "load_shard_folder",
     }
 }
 
-# Jobs whose plans legitimately evaluate Python: the JSON decode of the loader and report parsing.
-PYTHON_ALLOWED = {"load_pairs", "ingest_reports", "report_quarantine", "compare_runs", "run_leaderboard", "run_metric_drift"}
+# Jobs whose plans legitimately evaluate Python: the JSON decode of the loader, report parsing and the sign test.
+PYTHON_ALLOWED = {"load_pairs", "ingest_reports", "report_quarantine", "compare_runs", "run_leaderboard", "run_metric_drift",
+                  "tuning_gain"}
 # One row per evaluation run: ranking the runs in one task is bounded by the run registry.
 SINGLE_TASK_WINDOW_ALLOWED = {"run_leaderboard"}
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonMapInArrow")

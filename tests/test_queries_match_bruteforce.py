@@ -77,6 +77,10 @@ CASES = {
     "ingest_reports": (reports.ingest_reports, B.q_ingest_reports),
     "run_leaderboard": (reports.run_leaderboard, B.q_run_leaderboard),
     "report_overwrites": (reports.report_overwrites, B.q_report_overwrites),
+    "tuning_gain": (evaluation.tuning_gain, B.q_tuning_gain),
+    "accuracy_slices": (evaluation.accuracy_slices, B.q_accuracy_slices),
+    "leak_free_splits": (loading.leak_free_splits, B.q_leak_free_splits),
+    "run_split_overlap": (reports.run_split_overlap, B.q_run_split_overlap),
 }
 
 
