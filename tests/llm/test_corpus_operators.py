@@ -108,6 +108,27 @@ def test_vector_links_match_all_pairs(embeddings):
     assert got == want | dict.fromkeys(range(200, 206), 0)
 
 
+def _near(rng, vectors, cosine):
+    """For each unit vector, a random one at this cosine."""
+    away = rng.standard_normal(vectors.shape)
+    away -= (away * vectors).sum(axis=1, keepdims=True) * vectors
+    return cosine * vectors + np.sqrt(1 - cosine**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+
+
+def _vector_groups(spark, vectors):
+    rows = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<float>, label int")
+    return {r.vec_id: (r.component_id, r.n_links) for r in embedding_neighbours.near_vectors(rows).collect()}
+
+
+def test_links_between_groups_of_copies_are_found(spark):
+    rng = np.random.default_rng(5)
+    one = rng.standard_normal((20, 32))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    centres = np.stack([one, _near(rng, one, 0.94)], axis=1).reshape(40, 32)
+    got = _vector_groups(spark, _near(rng, np.repeat(centres, 30, axis=0), 0.99999))
+    assert got == {i: (i // 60 * 60, 59) for i in range(1200)}
+
+
 def test_top_products_match_all_pairs(embeddings):
     vectors = topk.whole_vectors(embeddings.filter("vec_id != 205"))
     rows = {r.vec_id: np.array(r.vector) for r in vectors.collect()}
