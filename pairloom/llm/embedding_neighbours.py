@@ -8,7 +8,9 @@ neighbour's neighbour is likely a neighbour. Fresh random projections bring
 together vectors that no neighbour connects yet. Links at or above the threshold
 join groups.
 
-A round that joins nothing is the last. All members of a group are then compared, block by block, which gives
+A round that joins nothing is checked on drawn vectors that are compared with
+all rows. Only if they have no link to another group either is the graph
+finished. All members of a group are then compared, block by block, which gives
 every vector's number of links.
 """
 
@@ -32,6 +34,7 @@ PROPOSALS = 4  # new neighbours for each list that one comparison offers to a ve
 CELL = 48  # vectors compared with each other at once, about
 TABLES = 8  # random projections of each round
 SIGNS = 62  # of each projection
+AUDITED = 1000
 
 
 def _matrix(vectors: pa.Array | pd.Series) -> np.ndarray:
@@ -165,6 +168,30 @@ def refine_graph(graph: DataFrame | None, vectors: DataFrame, turn: int) -> Data
         "id", "other", "likeness", "apart"), "graph")
 
 
+def missed_links(vectors: DataFrame, threshold: float, turn: int) -> DataFrame:
+    """Links ``a, b`` to other groups that AUDITED drawn vectors have, found by comparing them with all rows.
+
+    Every group is as likely to be drawn from as any other, whatever its size.
+    """
+    share = F.pmod(F.xxhash64("id", F.lit(turn), F.lit("audit")), F.lit(1 << 40))
+    drawn = vectors.orderBy(share.cast("double") * F.col("members")).limit(AUDITED).toPandas()
+    spaces = {space: (rows["id"].to_numpy(), rows["group"].to_numpy(), _matrix(rows["vector"]))
+              for space, rows in drawn.groupby("space")}
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in batches:
+            for space, rows in frame.groupby("space"):
+                if space in spaces:
+                    ids, groups, matrix = spaces[space]
+                    linked = matrix @ _matrix(rows["vector"]).T >= threshold
+                    one, other = np.nonzero(linked & (groups[:, None] != rows["group"].to_numpy()[None, :]))
+                    yield pd.DataFrame({"a": ids[one], "b": rows["id"].to_numpy()[other]})
+
+    kind = vectors.schema["id"].dataType
+    return materialize(vectors.select("id", "space", "group", "vector").mapInPandas(compare, T.StructType(
+        [T.StructField("a", kind), T.StructField("b", kind)])), "missed")
+
+
 def group_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
     """Add ``group``, the smallest id that links reach, and its number of ``members`` to ``id, space, vector``.
 
@@ -177,7 +204,9 @@ def group_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
         links = graph.filter(F.col("apart") & (F.col("likeness") >= threshold)).select(
             F.col("id").alias("a"), F.col("other").alias("b"))
         if links.isEmpty():
-            return grouped
+            links = missed_links(grouped, threshold, turn)
+            if links.isEmpty():
+                return grouped
         # Earlier links may have left the lists; the groups remember them.
         groups = connected_components(links.union(grouped.filter("id != group").select("id", "group")))
         sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))

@@ -129,6 +129,16 @@ def test_links_between_groups_of_copies_are_found(spark):
     assert got == {i: (i // 60 * 60, 59) for i in range(1200)}
 
 
+def test_lone_pairs_are_found_beside_a_large_group(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.standard_normal((8000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    copies = _near(rng, np.repeat(vectors[:1], 3000, axis=0), 0.99)
+    got = _vector_groups(spark, np.concatenate([vectors, _near(rng, vectors[1:301], 0.95), copies]))
+    assert [got[8000 + i] for i in range(300)] == [(1 + i, 1) for i in range(300)]
+    assert {got[i][0] for i in range(8300, 11300)} == {0}
+
+
 def test_top_products_match_all_pairs(embeddings):
     vectors = topk.whole_vectors(embeddings.filter("vec_id != 205"))
     rows = {r.vec_id: np.array(r.vector) for r in vectors.collect()}
