@@ -7,8 +7,10 @@ that it fills well.
 
 Packers run side by side, each on its share of the pieces. What they leave in
 sequences that are not full is packed again by fewer packers, until one is
-enough; so only the last few sequences of the whole corpus waste space. Only
-lengths take part; the texts are tokenised where they are read.
+enough; so only the last few sequences of the whole corpus waste space. Where
+short pieces are too scarce to fill the gaps, packing again changes nothing, and
+the sequences stay as they are. Only lengths take part; the texts are tokenised
+where they are read.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ from pairloom.session import materialize, read_table
 CAPACITY = 2048
 PACKER_PIECES = 20_000  # pieces for each packer; more change the result little and take longer
 FULL_GAP = 8  # a sequence with at most this many free tokens is finished
+LEAST_FINISHED = 0.1  # share of the pieces that packing again must finish to be worth another time
 CACHED_WORDS = 600_000  # about 100 MB for each Python worker
 _PUNCTUATION = ~byte_class(string.punctuation.replace("'", ""))  # an apostrophe can belong to what precedes it
 
@@ -187,15 +190,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
         return pack
 
-    left, finished, turn = pieces, None, 0
+    left, count, finished, turn = pieces, pieces.count(), None, 0
     while True:
-        packers = -(-left.count() // PACKER_PIECES)
+        packers = -(-count // PACKER_PIECES)
         packed = materialize(left.repartition(max(packers, 1)).mapInPandas(packer(turn), schema), "packed")
-        done = packed if packers <= 1 else packed.filter(F.col("gap") <= FULL_GAP)
+        left, before = packed.filter(F.col("gap") > FULL_GAP), count
+        count = left.count()
+        last = packers <= 1 or count > (1 - LEAST_FINISHED) * before
+        done = packed if last else packed.filter(F.col("gap") <= FULL_GAP)
         finished = done if finished is None else finished.union(done)
-        if packers <= 1:
+        if last:
             return finished.drop("gap")
-        left, turn = packed.filter(F.col("gap") > FULL_GAP).select(*pieces.columns), turn + 1
+        left, turn = left.select(*pieces.columns), turn + 1
 
 
 def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: int = CAPACITY) -> DataFrame:

@@ -89,6 +89,14 @@ def test_sequences_hold_every_token_once(documents):
     assert got == want and max(ends.values()) <= packing.CAPACITY
 
 
+def test_packing_ends_where_short_pieces_are_scarce(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PACKER_PIECES", 500)
+    lengths = np.random.default_rng(7).integers(1100, 2000, 2000)
+    rows = packing.pack_pieces(spark.createDataFrame([(int(x),) for x in lengths], "length long")).collect()
+    assert sorted(r.length for r in rows) == sorted(lengths)
+    assert len({r.sequence_id for r in rows}) == 2000 and {r.offset for r in rows} == {0}
+
+
 @pytest.fixture(scope="module")
 def embeddings(spark):
     rng = np.random.default_rng(3)
