@@ -32,7 +32,7 @@ from pairloom.operators.components import connected_components
 from pairloom.session import materialize, read_table
 
 COORDINATES = 64
-MATCHES = 40  # at similarity 0.8, fewer coordinates agree for one pair in five thousand
+MATCHES = 34  # at similarity 0.8, fewer coordinates agree for one pair in three million
 COLLISIONS = 4  # of a text's posted pairs, so many must be shared
 HUB_ROUNDS = 2
 BLOCK = 64  # members of a group that are compared with as many others at once
