@@ -6,9 +6,10 @@ their borders. So a text has as many tokens as its pre-tokens have together. The
 documents become tables of pre-token frequencies, the tokenizer runs once over
 the distinct pre-tokens of the corpus, and a join and a sum do the rest.
 
-A few pre-tokens are in most documents. Their counts, a table of bounded size,
-are broadcast, so that only rare pre-tokens are shuffled to their counts and no
-key of that join is hot.
+A few thousand pre-tokens make up most of any text. Tasks get their counts, a
+table of bounded size, and add them up where the text is read. Only the rare
+pre-tokens travel, each to one place where its tokens are counted for all texts
+that have it, so no key of that shuffle is hot.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ from pairloom.llm.words import row_slices
 from pairloom.session import materialize, read_table
 
 LIMIT = 1024
-COMMON = 1 << 17  # pre-tokens whose counts are broadcast ...
+COMMON = 1 << 17  # most frequent pre-tokens, whose counts every task gets ...
 COMMON_LENGTH = 64  # ... if they have at most so many characters: some 20 MB in all
+COMMON_FROM = 16  # they are looked for in one of so many texts; the choice changes no count
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Blocks whose characters have long had their class. Others may be newer than the tokenizer's own tables.
 UNSETTLED = regex.compile(r"[^\x00-\u0557\u1E00-\u206F\u20A0-\u20BF\u3000-\u30FF\u4E00-\u9FA5\uAC00-\uD7A3\uFF00-\uFFEF"
@@ -72,43 +74,67 @@ def load_pre_tokens(path: str) -> PreTokens:
     return PreTokens(path)
 
 
-def piece_frequencies(documents: DataFrame, tokenizer_json: str) -> DataFrame:
-    """``doc_id, n_bytes, pieces, uses``: each text's distinct pre-tokens and how often it has each."""
+def piece_frequencies(documents: DataFrame, tokenizer_json: str, known: dict[str, int]) -> DataFrame:
+    """``doc_id, n_bytes, tokens, pieces, uses`` of each text.
+
+    ``tokens`` counts those of the ``known`` pre-tokens. The other distinct ones
+    are listed as ``pieces``, and ``uses`` says how often the text has each.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = load_pre_tokens(tokenizer_json)
         for batch in batches:
             for rows in row_slices(batch.column(1)):
                 part = batch.slice(rows.start, rows.stop - rows.start)
-                pieces, uses, edges = [], [], [0]
+                tokens, pieces, uses, edges = [], [], [], [0]
                 for text in part.column(1).to_pylist():
-                    counts = Counter(splitter.split(text or ""))
-                    pieces.extend(counts)
-                    uses.extend(counts.values())
+                    total = 0
+                    for piece, count in Counter(splitter.split(text or "")).items():
+                        if piece in known:
+                            total += count * known[piece]
+                        else:
+                            pieces.append(piece)
+                            uses.append(count)
+                    tokens.append(total)
                     edges.append(len(pieces))
                 offsets = pa.array(edges, pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pc.fill_null(pc.binary_length(part.column(1)), 0).cast(pa.int64()),
+                    [part.column(0), pc.fill_null(pc.binary_length(part.column(1)), 0).cast(pa.int64()), pa.array(tokens, pa.int64()),
                      pa.ListArray.from_arrays(offsets, pa.array(pieces, pa.string())),
                      pa.ListArray.from_arrays(offsets, pa.array(uses, pa.int32()))],
-                    names=["doc_id", "n_bytes", "pieces", "uses"])
+                    names=["doc_id", "n_bytes", "tokens", "pieces", "uses"])
 
-    schema = T.StructType([documents.schema["doc_id"], T.StructField("n_bytes", T.LongType()),
+    schema = T.StructType([documents.schema["doc_id"], T.StructField("n_bytes", T.LongType()), T.StructField("tokens", T.LongType()),
                            T.StructField("pieces", T.ArrayType(T.StringType())),
                            T.StructField("uses", T.ArrayType(T.IntegerType()))])
     return documents.select("doc_id", "text").mapInArrow(split, schema)
 
 
-def count_pieces(pieces: DataFrame, tokenizer_json: str) -> DataFrame:
-    """Add ``tokens``, the number of tokens that the vocabulary makes of each ``piece``."""
+def common_pieces(documents: DataFrame, tokenizer_json: str) -> dict[str, int]:
+    """The most frequent pre-tokens of a share of the texts, with the number of tokens of each."""
+    drawn = documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(COMMON_FROM)) == 0)
+    pieces = piece_frequencies(drawn, tokenizer_json, {}).select(F.explode("pieces").alias("piece"))
+    rows = pieces.filter(F.length("piece") <= COMMON_LENGTH).groupBy("piece").agg(F.count(F.lit(1)).alias("texts")).orderBy(
+        F.desc("texts"), "piece").limit(COMMON).select("piece").toPandas()
+    found = load_pre_tokens(tokenizer_json).tokenizer.encode_batch_fast(rows["piece"].tolist(), add_special_tokens=False)
+    return dict(zip(rows["piece"], map(len, found)))
+
+
+def count_rare_pieces(uses: DataFrame, tokenizer_json: str) -> DataFrame:
+    """``row, tokens`` for the rows ``row, piece, uses``: what each pre-token adds to its text.
+
+    All rows of a pre-token meet in one task, one after the other, and share one count.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_pre_tokens(tokenizer_json).tokenizer
         for batch in batches:
-            found = tokenizer.encode_batch_fast(batch.column("piece").to_pylist(), add_special_tokens=False)
-            yield batch.append_column("tokens", pa.array(map(len, found), pa.int64()))
+            pieces = batch.column("piece").dictionary_encode()
+            found = tokenizer.encode_batch_fast(pieces.dictionary.to_pylist(), add_special_tokens=False)
+            tokens = pc.multiply(pa.array(map(len, found), pa.int64()).take(pieces.indices), batch.column("uses"))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), tokens], names=["row", "tokens"])
 
-    return pieces.mapInArrow(count, T.StructType([*pieces.schema.fields, T.StructField("tokens", T.LongType())]))
+    return uses.repartition("piece").sortWithinPartitions("piece").mapInArrow(count, "row long, tokens long")
 
 
 def count_tokens(documents: DataFrame, tokenizer_json: str, limit: int = LIMIT) -> DataFrame:
@@ -119,19 +145,11 @@ def count_tokens(documents: DataFrame, tokenizer_json: str, limit: int = LIMIT)
     an id are counted one by one; other columns are ignored. No rows give none.
     """
     # Row numbers are written with the rows, so every later job sees the same ones.
-    texts = materialize(piece_frequencies(documents, tokenizer_json).withColumn(
+    texts = materialize(piece_frequencies(documents, tokenizer_json, common_pieces(documents, tokenizer_json)).withColumn(
         "row", F.monotonically_increasing_id()), "pieces")
-    keys = ["row", "doc_id", "n_bytes"]
-    uses = texts.select(*keys, F.explode(F.arrays_zip("pieces", "uses")).alias("of")).select(*keys, "of.pieces", "of.uses")
-    uses = uses.withColumnRenamed("pieces", "piece")
-    counts = materialize(count_pieces(uses.groupBy("piece").agg(F.count(F.lit(1)).alias("texts")), tokenizer_json), "counts")
-    common = materialize(counts.filter(F.length("piece") <= COMMON_LENGTH).orderBy(F.desc("texts"), "piece").limit(COMMON),
-                         "common")
-    rare = uses.join(F.broadcast(common.select("piece")), "piece", "left_anti").join(counts, "piece")
-    parts = texts.select(*keys, F.lit(0).cast("long").alias("tokens"))
-    for found in (uses.join(F.broadcast(common), "piece"), rare):
-        parts = parts.union(found.select(*keys, (F.col("uses") * F.col("tokens")).alias("tokens")))
-    return parts.groupBy(*keys).agg(F.sum("tokens").alias("n_tokens")).select(
+    uses = texts.select("row", F.explode(F.arrays_zip("pieces", "uses")).alias("of")).select("row", "of.pieces", "of.uses")
+    rare = count_rare_pieces(uses.withColumnRenamed("pieces", "piece"), tokenizer_json).groupBy("row").agg(F.sum("tokens").alias("rare"))
+    return texts.join(rare, "row", "left").withColumn("n_tokens", F.col("tokens") + F.coalesce("rare", F.lit(0))).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
