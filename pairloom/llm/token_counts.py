@@ -114,8 +114,15 @@ def common_pieces(documents: DataFrame, tokenizer_json: str) -> dict[str, int]:
     """The most frequent pre-tokens of a share of the texts, with the number of tokens of each."""
     drawn = documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(COMMON_FROM)) == 0)
     pieces = piece_frequencies(drawn, tokenizer_json, {}).select(F.explode("pieces").alias("piece"))
-    rows = pieces.filter(F.length("piece") <= COMMON_LENGTH).groupBy("piece").agg(F.count(F.lit(1)).alias("texts")).orderBy(
-        F.desc("texts"), "piece").limit(COMMON).select("piece").toPandas()
+    counted = materialize(pieces.filter(F.length("piece") <= COMMON_LENGTH).groupBy("piece").agg(
+        F.floor(4 * F.log2(F.count(F.lit(1)))).alias("level")), "counted")
+    least, total = None, 0
+    for level, count in counted.groupBy("level").count().orderBy(F.desc("level")).collect():  # at most some 200 levels
+        total += count
+        if total > COMMON:
+            break
+        least = level
+    rows = counted.filter(F.col("level") >= F.lit(least)).select("piece").toPandas()
     found = load_pre_tokens(tokenizer_json).tokenizer.encode_batch_fast(rows["piece"].tolist(), add_special_tokens=False)
     return dict(zip(rows["piece"], map(len, found)))
 
