@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairloom.operators import comparisons, diversity, metrics, objectives, reward, turns
+from pairloom.operators import comparisons, diversity, metrics, objectives, passages, reward, turns
 from pairloom.operators import mauve as mauve_op
 from pairloom.operators.inference import standin_embedder
 from pairloom.plans.loading import latest_pairs, loaded_pairs, pairs, unique_generations
@@ -178,6 +178,13 @@ def training_overlap_hashed(spark: SparkSession, tables_dir: str, n: int = 8, ma
     return diversity.training_overlap_hashed(candidates(spark, tables_dir), keys, texts.count(), n)
 
 
+def copied_passages(spark: SparkSession, tables_dir: str, n: int = 8) -> DataFrame:
+    """What models memorised: each generation's longest passage from a human training reply, and the pair it is from."""
+    corpus = turns.human_corpus(pairs(spark, tables_dir)).filter(F.col("split") == "train").select("pair_id", "text")
+    texts = unique_generations(spark, tables_dir).filter(F.col("text").isNotNull())
+    return passages.copied_passages(texts, corpus, n)
+
+
 # -- distribution similarity --------------------------------------------------------
 
 

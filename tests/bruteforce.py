@@ -1103,3 +1103,31 @@ def q_train_reward_model(d):
         w -= np.linalg.solve(curve, slope)
     return [(s, int((split == s).sum()), float((x[split == s] @ w > 0).mean()),
              float(np.logaddexp(0, -(x[split == s] @ w)).mean())) for s in ("train", "test") if (split == s).any()]
+
+
+def copied_passages(generations, corpus, n=8):
+    """Longest common runs of words, comparing every text with every corpus text that shares n words in a row."""
+    places = {}
+    for pair_id, text in corpus:
+        tokens = words(text)
+        for i in range(len(tokens) - n + 1):
+            places.setdefault(tuple(tokens[i : i + n]), []).append((pair_id, tokens, i))
+    result = []
+    for gen_id, run_id, text in generations:
+        tokens, best = words(text), None
+        for i in range(len(tokens) - n + 1):
+            for pair_id, other, j in places.get(tuple(tokens[i : i + n]), ()):
+                size = n
+                while tokens[i + size : i + size + 1] and tokens[i + size : i + size + 1] == other[j + size : j + size + 1]:
+                    size += 1
+                best = min(best or (0,), (-size, i, pair_id))
+        if best:
+            size, start, pair_id = -best[0], *best[1:]
+            result.append((gen_id, run_id, start, size, " ".join(tokens[start : start + size]), pair_id))
+    return result
+
+
+def q_copied_passages(d):
+    corpus = [(r["pair_id"], last_assistant(r["chosen"])) for r in load_pairs(d) if r["split"] == "train"]
+    texts = [(g["gen_id"], g["run_id"], g["text"]) for g in unique_gens(d) if g["text"] is not None]
+    return copied_passages(texts, [(pair_id, text) for pair_id, text in corpus if text])

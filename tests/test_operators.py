@@ -5,14 +5,16 @@ import os
 import tempfile
 from datetime import datetime
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+import bruteforce as B
 from pairloom.functions.jsonconv import validate_conversations
 from pairloom.functions.text import ngrams, words
-from pairloom.operators import diversity, inference, metrics, objectives, prepare, profile, turns
+from pairloom.operators import diversity, inference, metrics, objectives, passages, prepare, profile, turns
 from pairloom.operators.mauve import bucket_counts, mauve, mauve_from_counts
 from pairloom.sources.shards import NoRowsError, NoShardsError, read_shard_folder
 
@@ -410,3 +412,19 @@ def test_mixed_loss_uses_raw_sums_when_normalizing(spark):
     )
     m = objectives.pair_margins(comp, length_normalize=True).first()
     assert (m.h, m.policy_chosen_sum, m.policy_chosen_len) == (0.0, -4.0, 2)
+
+
+def test_copied_passages_across_texts_with_ties_and_repeats(spark):
+    rng = np.random.default_rng(1)
+    corpus = [(int(i), " ".join(rng.choice(list("abc"), size))) for i, size in enumerate(rng.integers(0, 60, 40))]
+    corpus += [corpus[7], (3, corpus[7][1]), (90, "one two three four five six seven eight nine"), (91, "four five six seven eight nine ten eleven twelve")]
+    texts = [(i, "r", " ".join(rng.choice(list("abc"), size))) for i, size in enumerate(rng.integers(0, 90, 60))]
+    texts += [(100, "s", "x one  two\u00a0three four five six seven eight nine ten eleven twelve"), (101, "s", ""), (102, "s", corpus[7][1])]
+    got = passages.copied_passages(spark.createDataFrame(texts, "gen_id long, run_id string, text string"),
+                                   spark.createDataFrame(corpus, "pair_id long, text string"), 8)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(B.copied_passages(texts, corpus))
+
+
+def test_no_passages_without_a_corpus(spark):
+    texts = spark.createDataFrame([(1, "r", "a b c d e f g h i")], "gen_id long, run_id string, text string")
+    assert passages.copied_passages(texts, spark.createDataFrame([], "pair_id long, text string")).collect() == []

@@ -73,6 +73,7 @@ CASES = {
     "corpus_ngrams": (evaluation.corpus_ngrams, B.q_corpus_ngrams),
     "training_overlap": (evaluation.training_overlap, B.q_training_overlap),
     "training_overlap_hashed": (evaluation.training_overlap_hashed, B.q_training_overlap),
+    "copied_passages": (evaluation.copied_passages, B.q_copied_passages),
     "diversity_report": (evaluation.diversity_report, B.q_diversity_report),
     "ingest_reports": (reports.ingest_reports, B.q_ingest_reports),
     "run_leaderboard": (reports.run_leaderboard, B.q_run_leaderboard),
