@@ -164,12 +164,18 @@ def training_overlap(spark: SparkSession, tables_dir: str, n: int = 8, max_docs:
 def training_overlap_from(spark: SparkSession, tables_dir: str, cands: DataFrame, n: int = 8,
                           max_docs: int | None = None, **load_args) -> DataFrame:
     """Overlap of the given candidate texts with the training corpus of a load, whose gram set is written once."""
+    grams, texts_used = corpus_gram_set(spark, tables_dir, n, max_docs, **load_args)
+    return diversity.training_overlap(cands, grams, texts_used, n)
+
+
+def corpus_gram_set(spark: SparkSession, tables_dir: str, n: int = 8, max_docs: int | None = None,
+                    **load_args) -> tuple[DataFrame, int]:
+    """The distinct n-grams of a load's training replies, and the number of replies they are from."""
     load = loaded_pairs(spark, tables_dir, **load_args)
     if (n, max_docs) not in load.gram_sets:
         texts = _corpus_texts(spark, tables_dir, max_docs, **load_args)
         load.gram_sets[n, max_docs] = materialize(diversity.corpus_ngrams(texts, n), "corpus_ngrams"), texts.count()
-    grams, texts_used = load.gram_sets[n, max_docs]
-    return diversity.training_overlap(cands, grams, texts_used, n)
+    return load.gram_sets[n, max_docs]
 
 
 def training_overlap_hashed(spark: SparkSession, tables_dir: str, n: int = 8, max_docs: int | None = None) -> DataFrame:
@@ -188,13 +194,15 @@ def copied_passages(spark: SparkSession, tables_dir: str, n: int = 8) -> DataFra
 # -- distribution similarity --------------------------------------------------------
 
 
+def human_test_replies(spark: SparkSession, tables_dir: str, **load_args) -> DataFrame:
+    """``id, text`` of the human replies of a load's test pairs, the references for generated texts."""
+    replies = turns.human_corpus(pairs(spark, tables_dir, **load_args)).filter(F.col("split") == "test")
+    return replies.select(F.col("pair_id").alias("id"), "text")
+
+
 def mauve(spark: SparkSession, tables_dir: str, embedder=standin_embedder) -> DataFrame:
     """MAUVE per run: each run's candidate texts against the human test replies."""
-    human = (
-        turns.human_corpus(pairs(spark, tables_dir))
-        .filter(F.col("split") == "test")
-        .select(F.col("pair_id").alias("id"), "text")
-    )
+    human = human_test_replies(spark, tables_dir)
     generated = candidates(spark, tables_dir).select("run_id", F.col("gen_id").alias("id"), "text")
     return mauve_op.mauve(generated, human, embedder)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairloom.functions import conv
-from pairloom.operators import comparisons, diversity, metrics
+from pairloom.operators import comparisons, diversity, mauve, metrics
 from pairloom.operators import reports as rep
 from pairloom.plans import evaluation as ev
 from pairloom.plans import inference as inf_plans
@@ -226,80 +226,116 @@ def _write(rows: DataFrame, output: str) -> DataFrame:
 def report_path(runs: DataFrame) -> F.Column:
     """Where a run's report goes: outputs/baseline_<tag>/ for baselines, else beside the checkpoint."""
     tag = F.coalesce(F.col("model_override"), F.regexp_replace(F.col("model_name"), "/", "_"))
-    beside = F.concat(F.regexp_extract(F.col("checkpoint"), r"^(.*)/[^/]*$", 1), F.lit("/eval_results.json"))
-    return F.when(F.col("eval_mode") == "baseline", F.concat(F.lit("outputs/baseline_"), tag, F.lit("/eval_results.json"))).otherwise(beside)
-
-
-def write_report(spark: SparkSession, tables_dir: str, num_samples: int = 10, output: str | None = None) -> DataFrame:
-    """One nested JSON report per run: metadata, metric sections and the first sample generations.
-
-    Reports are written as JSON lines partitioned by run_id, so sibling
-    checkpoints that share a report path no longer overwrite each other; the
-    ``path`` field records where the conventional output layout places the file.
+    folder = F.when(F.col("eval_mode") == "baseline", F.concat(F.lit("outputs/baseline_"), tag, F.lit("/"))).otherwise(
+        F.regexp_extract(F.col("checkpoint"), r"^(.*/)[^/]*$", 1))
+    return F.concat(F.coalesce(folder, F.lit("")), F.lit("eval_results.json"))
+
+
+# Metric fields of each report section; the counts among them are written as whole numbers.
+SECTIONS = {
+    "rm_full_trajectory_accuracy": ["accuracy", "mean_score_delta", "num_eval"],
+    "rm_first_turn_accuracy": ["accuracy", "mean_score_delta", "num_eval"],
+    "best_of_n": ["n", "mean_spread"],
+    "diversity": ["distinct_1", "distinct_2", "self_bleu", "num_prompts", "samples_per_prompt"],
+    "mauve": ["mauve", "num_generations", "num_references"],
+    "training_overlap": ["ngram_size", "overlap_rate", "generated_ngrams", "training_docs_used", "training_unique_ngrams"],
+    "formality": ["mean_informal_prob", "num_texts"],
+}
+COUNTS = {"n", "num_eval", "num_prompts", "samples_per_prompt", "num_generations", "num_references", "ngram_size",
+          "generated_ngrams", "training_docs_used", "training_unique_ngrams", "num_texts"}
+
+
+def write_report(spark: SparkSession, tables_dir: str, num_samples: int = 10, output: str | None = None,
+                 reward_model=inf.standin_reward, embedder=inf.standin_embedder) -> DataFrame:
+    """Save one nested JSON report per run: settings, every metric that applies, and samples.
+
+    A report is the file ``<output>/<run_id>/<path>``, where ``path`` is the
+    conventional place of a run's results. Sibling checkpoints share that path,
+    so the run's own folder keeps them apart. Returns ``run_id, path, file, body``.
+
+    ``reward_model`` scores both the generated reply and the human opening of a
+    sample, so that their difference compares like with like.
     """
     runs = read_table(spark, tables_dir, "eval_runs")
-    long = run_metrics(spark, tables_dir)
-    wide = long.groupBy("run_id").agg(F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("m"))
-
-    def sect(names, prefix):
-        return F.struct(*[F.col("m")[prefix + n].alias(n) for n in names])
-
-    acc_fields = ["accuracy", "mean_score_delta", "num_eval"]
-    samples = _report_samples(spark, tables_dir, num_samples)
-    report = runs.join(wide, "run_id", "left").join(samples, "run_id", "left").select(
-        "run_id",
-        report_path(runs).alias("path"),
-        F.struct(
-            "eval_mode", "model_name", "model_override", "profile", "checkpoint",
-            F.col("m")["implicit_reward_accuracy"].alias("implicit_reward_accuracy"),
-            F.when(F.col("reward_model").isNotNull(), sect(acc_fields, "rm_full_trajectory_accuracy.")).alias(
-                "rm_full_trajectory_accuracy"),
-            F.when(F.col("reward_model").isNotNull(), sect(acc_fields, "rm_first_turn_accuracy.")).alias(
-                "rm_first_turn_accuracy"),
-            F.when(F.col("best_of_n") > 0, sect(["n", "mean_spread"], "best_of_n.")).alias("best_of_n"),
-            F.when(
-                F.col("extra_metrics"),
-                F.struct(
-                    sect(["distinct_1", "distinct_2", "self_bleu", "num_prompts", "samples_per_prompt"], "diversity.")
-                    .alias("diversity"),
-                    sect(["overlap_rate", "generated_ngrams", "training_unique_ngrams"], "training_overlap.")
-                    .alias("training_overlap"),
-                    sect(["mean_informal_prob", "num_texts"], "formality.").alias("formality"),
-                ),
-            ).alias("extra_metrics"),
-            F.coalesce(F.col("samples"), F.array()).alias("samples"),
-        ).alias("report"),
-    )
-    out = output or new_table_path(spark, "reports")
-    report.write.mode("errorifexists").partitionBy("run_id").json(out)
-    return spark.read.schema(report.schema).json(out).select(
-        "run_id", "path", F.to_json("report", {"ignoreNullFields": "false"}).alias("body")
-    )
-
-
-def _report_samples(spark: SparkSession, tables_dir: str, num_samples: int) -> DataFrame:
-    """The first ``num_samples`` sample generations per run, by gen_id, with prompt and chosen opening."""
-    gens = unique_generations(spark, tables_dir).filter(F.col("kind") == "sample")
-    # Two-step top-n: within (run, bucket) first, so one run's samples are never sorted in one task.
-    bucket = F.pmod(F.xxhash64("gen_id"), F.lit(64))
-    local = Window.partitionBy("run_id", "__b").orderBy("gen_id")
-    kept = gens.withColumn("__b", bucket).withColumn("__r", F.row_number().over(local)).filter(F.col("__r") <= num_samples)
-    ranked = kept.withColumn("__n", F.row_number().over(Window.partitionBy("run_id").orderBy("gen_id"))).filter(
-        F.col("__n") <= num_samples
-    )
-    latest = latest_pairs(spark, tables_dir).select("pair_id", "prompt", "chosen")
-    joined = ranked.join(latest, "pair_id", "left")
-    item = F.struct(
-        F.col("__n").alias("i"),
-        F.coalesce(F.try_element_at(F.col("prompt"), F.lit(-1))["content"], F.lit("")).alias("prompt"),
-        F.coalesce(F.col("text"), F.lit("")).alias("generated"),
-        F.coalesce(conv.chosen_start(F.col("prompt"), F.col("chosen")), F.lit("")).alias("chosen_start"),
-        F.col("rm_score").alias("rm_score_generated"),
-    )
-    return joined.groupBy("run_id").agg(F.array_sort(F.collect_list(item)).alias("samples")).select(
-        "run_id", F.transform("samples", lambda s: s.dropFields("i")).alias("samples")
-    )
-
+    values = evaluate_run(spark, tables_dir, reward_model=reward_model).unionByName(
+        _report_only_metrics(spark, tables_dir, runs.filter("extra_metrics"), embedder))
+    wide = values.groupBy("run_id").agg(F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("m"))
+
+    def section(name: str, *more) -> F.Column:
+        fields = [F.col("m")[f"{name}.{field}"].cast("bigint" if field in COUNTS else "double").alias(field)
+                  for field in SECTIONS[name]]
+        held = F.coalesce(*[F.col("m")[f"{name}.{field}"] for field in SECTIONS[name]]).isNotNull()
+        return F.when(held, F.struct(*fields, *more)).alias(name)
+
+    gens = unique_generations(spark, tables_dir).select("gen_id", "run_id")
+    names = read_table(spark, tables_dir, "text_labels").filter("score is not null").join(gens, "gen_id").groupBy("run_id").agg(
+        F.array_join(F.array_sort(F.collect_set("classifier")), ", ").alias("classifier"))
+    parts = [wide, names, _reply_samples(spark, tables_dir, num_samples, reward_model), _best_of_n_samples(spark, tables_dir, num_samples)]
+    rows = reduce(lambda left, right: left.join(right, "run_id", "left"), parts, runs)
+    scored = F.col("reward_model").isNotNull()
+    samples = F.transform(F.coalesce("samples", F.array()), lambda s: F.when(scored, s).otherwise(s.withField(
+        "rm_score_generated", F.lit(None)).withField("rm_score_chosen", F.lit(None)).withField("rm_score_delta", F.lit(None))))
+    extra = F.struct(section("diversity"), section("mauve"), section("training_overlap"), section("formality", F.col("classifier")))
+    report = F.struct(
+        "eval_mode", "model_name", "model_override", "profile", "checkpoint",
+        F.col("m")["implicit_reward_accuracy"].alias("implicit_reward_accuracy"),
+        section("rm_first_turn_accuracy"), section("rm_full_trajectory_accuracy"), samples.alias("samples"),
+        section("best_of_n", F.coalesce("best_samples", F.array()).alias("samples")),
+        F.when(F.col("extra_metrics"), extra).alias("extra_metrics"))
+    written = materialize(rows.select("run_id", report_path(runs).alias("path"), report_source.report_text(report).alias("body")), "reports")
+    files = report_source.write_report_files(written, output or new_table_path(spark, "report_files"))
+    return written.join(spark.createDataFrame(files, "run_id string, file string"), "run_id").select("run_id", "path", "file", "body")
+
+
+def _report_only_metrics(spark: SparkSession, tables_dir: str, runs: DataFrame, embedder) -> DataFrame:
+    """MAUVE and the size of the training corpus, on each run's own data settings, as metric rows."""
+    candidates = ev.candidates(spark, tables_dir).select("run_id", F.col("gen_id").alias("id"), "text")
+    found = [spark.createDataFrame([], "run_id string, metric string, value double")]
+    for load_args, run_list in runs_by_load(runs):
+        if _load_or_none(spark, tables_dir, load_args) is None:
+            continue
+        these = candidates.filter(F.col("run_id").isin(run_list))
+        human = ev.human_test_replies(spark, tables_dir, **load_args)
+        found.append(_long(mauve.mauve(these, human, embedder), "mauve.", SECTIONS["mauve"]))
+        size, used = 8, ev.corpus_gram_set(spark, tables_dir, 8, **load_args)[1]
+        corpus = these.select("run_id", F.lit(size).alias("ngram_size"), F.lit(used).alias("training_docs_used")).distinct()
+        found.append(_long(corpus, "training_overlap.", ["ngram_size", "training_docs_used"]))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _first_of_runs(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """The rows with the ``most`` lowest keys of each run, with their ``place`` from 1."""
+    # First within parts of a run, so that one run's rows are never sorted in one task.
+    part = Window.partitionBy("run_id", F.pmod(F.xxhash64(key), F.lit(64))).orderBy(key)
+    few = rows.withColumn("place", F.row_number().over(part)).filter(F.col("place") <= most)
+    return few.withColumn("place", F.row_number().over(Window.partitionBy("run_id").orderBy(key))).filter(F.col("place") <= most)
+
+
+def _listed(items: DataFrame, name: str, fields: list) -> DataFrame:
+    """One array of structs per run, in order of ``place``."""
+    ordered = F.array_sort(F.collect_list(F.struct("place", F.struct(*fields).alias("item"))))
+    return items.groupBy("run_id").agg(F.transform(ordered, lambda x: x["item"]).alias(name))
+
+
+def _reply_samples(spark: SparkSession, tables_dir: str, most: int, reward_model) -> DataFrame:
+    """The first sample generations of each run beside the human opening, both scored."""
+    first = _first_of_runs(unique_generations(spark, tables_dir).filter(F.col("kind") == "sample"), "gen_id", most)
+    pairs = latest_pairs(spark, tables_dir).select("pair_id", "prompt", conv.chosen_start(F.col("prompt"), F.col("chosen")).alias("chosen_start"))
+    shown = first.join(pairs, "pair_id", "left").select(
+        "run_id", "place", F.coalesce("prompt", F.array()).alias("prompt"), F.coalesce("text", F.lit("")).alias("generated"),
+        F.coalesce("chosen_start", F.lit("")).alias("chosen_start"))
+    for reply, score in (("generated", "rm_score_generated"), ("chosen_start", "rm_score_chosen")):
+        shown = shown.withColumn(score, reward_model(conv.render(conv.append_reply(F.col("prompt"), F.col(reply)))).cast("double"))
+    delta = (F.col("rm_score_generated") - F.col("rm_score_chosen")).alias("rm_score_delta")
+    return _listed(shown, "samples", ["prompt", "generated", "chosen_start", "rm_score_generated", "rm_score_chosen", delta])
+
+
+def _best_of_n_samples(spark: SparkSession, tables_dir: str, most: int) -> DataFrame:
+    """The first prompts of each run with their best and worst candidates."""
+    first = _first_of_runs(ev.best_of_n(spark, tables_dir), "pair_id", most)
+    shown = first.join(latest_pairs(spark, tables_dir).select("pair_id", "prompt"), "pair_id", "left")
+    ends = [F.struct(F.col(f"{end}_text").alias("text"), F.col(f"{end}_score").alias("rm_score")).alias(end) for end in ("best", "worst")]
+    return _listed(shown, "best_samples", [F.coalesce("prompt", F.array()).alias("prompt"), *ends, "all_scores", "score_spread"])
 
 
 # -- cross-check SQL (DuckDB, tables registered as views by name) ---------------------

@@ -14,6 +14,7 @@ import bruteforce as B
 from conftest import compare_rows
 from pairloom.operators import inference, prepare
 from pairloom.plans import evaluation, inference as inference_plans, reports
+from pairloom.sources import reports as report_source
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -68,20 +69,51 @@ def test_compare_runs_defaults(spark, tables):
     assert not missing and not extra
 
 
-def test_written_reports_read_back_as_metrics(spark, tables):
+def test_written_reports_read_back_complete(spark, tables, tmp_path):
     metrics = {(r.run_id, r.metric): r.value for r in reports.evaluate_run(spark, tables).collect()}
-    written = reports.write_report(spark, tables).collect()
-    names = {
-        "rm_full_trajectory_accuracy": "rm_full_trajectory_accuracy", "rm_first_turn_accuracy": "rm_first_turn_accuracy",
-        "best_of_n": "best_of_n", "extra_metrics.diversity": "diversity",
-        "extra_metrics.training_overlap": "training_overlap", "extra_metrics.formality": "formality",
-    }
+    written = reports.write_report(spark, tables, num_samples=3, output=str(tmp_path / "out"))
+    runs = {r.run_id: r for r in spark.read.parquet(f"{tables}/eval_runs.parquet").collect()}
+    files = {str(file.relative_to(tmp_path / "out")): file for file in (tmp_path / "out").rglob("*.json")}
+    assert len(files) == len(runs) == written.count() and not list((tmp_path / "out").glob("_staging*"))
+    mauve = {r.run_id: r.mauve for r in evaluation.mauve(spark, tables).collect()}
     read_back = {}
-    for row in written:
-        for path, value in B._leaves(json.loads(row.body), ""):
-            head, _, leaf = path.rpartition(".")
-            read_back[(row.run_id, f"{names[head]}.{leaf}" if head else leaf)] = value
-    assert read_back == pytest.approx(metrics)
+    for row in written.collect():
+        run, body = runs[row.run_id], files[f"{row.run_id}/{row.path}"].read_text(encoding="utf-8")
+        report = json.loads(body)
+        assert body.rstrip("\n") == row.body and report["eval_mode"] == run.eval_mode and report["checkpoint"] == run.checkpoint
+        assert len(report["samples"]) <= 3 and all(("rm_score_delta" in s) == (run.reward_model is not None) for s in report["samples"])
+        for item in report.get("best_of_n", {}).get("samples", []):
+            assert item["score_spread"] == item["best"]["rm_score"] - item["worst"]["rm_score"] == item["all_scores"][0] - item["all_scores"][-1]
+        extra = report.get("extra_metrics", {})
+        assert ("extra_metrics" in report) == run.extra_metrics and ("mauve" in extra) == (run.extra_metrics and row.run_id in mauve)
+        assert all(part["ngram_size"] == 8 and part["training_docs_used"] > 0 for part in [extra.get("training_overlap")] if part)
+        assert all(part["classifier"] for part in [extra.get("formality")] if part)
+        for path, value in B._leaves(report, ""):
+            read_back[(row.run_id, path.removeprefix("extra_metrics."))] = value
+    added = ("mauve.", "training_overlap.ngram_size", "training_overlap.training_docs_used")
+    assert {key: value for key, value in read_back.items() if not key[1].startswith(added)} == pytest.approx(metrics)
+    with pytest.raises(FileExistsError):
+        report_source.write_report_files(written.select("run_id", "path", "body"), str(tmp_path / "out"))
+
+
+def test_reports_keep_nan_and_stay_in_their_folder(spark, tmp_path):
+    made_up = spark.createDataFrame([("a/b", "../../x:y/eval_results.json", float("nan"), None, "é"), ("c", "eval_results.json", 1.5, None, "")],
+                                    "run_id string, path string, accuracy double, gain double, checkpoint string")
+    bodies = made_up.select("run_id", "path", report_source.report_text(F.struct("accuracy", "gain", "checkpoint")).alias("body"))
+    files = dict(report_source.write_report_files(bodies, str(tmp_path)))
+    assert files == {"a/b": f"{tmp_path}/a_b/x_y/eval_results.json", "c": f"{tmp_path}/c/eval_results.json"}
+    saved = spark.read.text(list(files.values()), wholetext=True).select(
+        F.monotonically_increasing_id().alias("report_id"), F.lit("r").alias("run_id"), F.lit("p").alias("path"),
+        F.current_timestamp().alias("written_at"), F.col("value").alias("body"))
+    values = sorted(str(r.value) for r in report_source.report_metrics(saved).collect())
+    assert values == ["1.5", "nan"] and "é" in saved.orderBy(F.length("body").desc()).first().body + saved.collect()[0].body
+
+
+def test_report_paths(spark):
+    runs = spark.createDataFrame([("baseline", "org/m", None, None), ("checkpoint", "m", None, "out/a/final"), ("checkpoint", "m", None, "final")],
+                                 "eval_mode string, model_name string, model_override string, checkpoint string")
+    assert [r[0] for r in runs.select(reports.report_path(runs)).collect()] == [
+        "outputs/baseline_org_m/eval_results.json", "out/a/eval_results.json", "eval_results.json"]
 
 
 def test_evaluate_run_composes_the_metric_jobs(spark, tables):
