@@ -279,8 +279,8 @@ def with_prompt(decoded: DataFrame) -> DataFrame:
     return decoded.withColumns({side: F.concat("prompt", side) for side in ("chosen", "rejected")})
 
 
-def stage_rows(raw: DataFrame, source: str | None = None, layout: str = "full") -> DataFrame:
-    """Decode and validate the raw rows once and write them partitioned by ``status``, ``valid`` or ``invalid``.
+def decoded_rows(raw: DataFrame, source: str | None = None, layout: str = "full") -> DataFrame:
+    """The raw rows decoded and validated, with their ``status``, ``valid`` or ``invalid``, ready to be written by it.
 
     ``layout`` tells whether the two sides repeat the prompt (``full``) or hold the turns after it only (``branch``).
     """
@@ -292,7 +292,7 @@ def stage_rows(raw: DataFrame, source: str | None = None, layout: str = "full")
     decoded = validate_conversations(rows.withColumn("source", source_of(F.col("shard"))))
     if layout == "branch":
         decoded = with_prompt(decoded)
-    rows_out = decoded.select(
+    rows = decoded.select(
         "pair_id", "shard", *PAIR_COLUMNS[1:], "bad_column", "reason",
         order_key(STAGED_SEED, F.col("pair_id")).alias("order_key"),
         F.when(F.col("reason").isNotNull(), "invalid").otherwise("valid").alias("status"),
@@ -300,10 +300,14 @@ def stage_rows(raw: DataFrame, source: str | None = None, layout: str = "full")
     # The partitioned write sorts each task's rows by status anyway; adding the order key to that
     # one sort gives every Parquet row group a narrow key range, so filters on the usual seed's
     # order keys skip most row groups.
-    with decode_batches(decoded.sparkSession):
-        return materialize(
-            rows_out.sortWithinPartitions("status", "order_key"), "staged_pairs", partition_by=["status"]
-        )
+    return rows.sortWithinPartitions("status", "order_key")
+
+
+def stage_rows(raw: DataFrame, source: str | None = None, layout: str = "full") -> DataFrame:
+    """Decode and validate the raw rows once and write them partitioned by ``status``."""
+    rows = decoded_rows(raw, source, layout)
+    with decode_batches(rows.sparkSession):
+        return materialize(rows, "staged_pairs", partition_by=["status"])
 
 
 def split_staged(rows: StagedRows, test_split: float = 0.05) -> LoadResult:

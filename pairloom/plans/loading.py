@@ -12,18 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.operators import leakage, prepare
-from pairloom.session import materialize, new_table_path, read_table
+from pairloom.session import materialize, new_table_path, read_table, remove_tables, table_version
 from pairloom.sources import shards
 
 log = logging.getLogger(__name__)
 
-_LOADS: dict[tuple, prepare.LoadResult | DataFrame] = {}
+_LOADS: dict[tuple, prepare.LoadResult | DataFrame] = {}  # results kept for reuse within the application
 
 
 def raw_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trajectories")
 
 
+def reuse(spark: SparkSession, tables_dir: str, tables: tuple[str, ...], what: tuple, make):
+    """The result of ``make()``, kept for the application as long as the ``tables`` that it is from do not change."""
+    key = spark.sparkContext.applicationId, tables_dir.rstrip("/"), table_version(spark, tables_dir, *tables), what
+    if key not in _LOADS:
+        _LOADS[key] = make()
+    return _LOADS[key]
+
+
 def loaded_pairs(
     spark: SparkSession,
     tables_dir: str,
@@ -35,29 +43,33 @@ def loaded_pairs(
     """The load for these settings, with its split boundary found once per application and reused.
 
     Jobs downstream of the loader read the decoded rows, which all settings
-    share, instead of decoding the raw JSON again. The reuse assumes the input tables do not
-    change while the application runs; ``forget_loads()`` drops it.
+    share, instead of decoding the raw JSON again. A changed table is loaded anew.
     """
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), source or None, float(test_split), int(seed),
-           float(threshold))
-    if key not in _LOADS:
-        _LOADS[key] = prepare.split_staged(staged_rows(spark, tables_dir, source, seed, threshold), test_split)
-    return _LOADS[key]
+    return reuse(spark, tables_dir, ("trajectories",), (source or None, float(test_split), int(seed), float(threshold)),
+                 lambda: prepare.split_staged(staged_rows(spark, tables_dir, source, seed, threshold), test_split))
 
 
 def staged_rows(spark: SparkSession, tables_dir: str, source: str | None = None, seed: int = 42,
                 threshold: float = 0.0) -> prepare.StagedRows:
     """The raw rows as these settings see them; they are decoded and written once per application for all settings."""
-    key = ("staged", spark.sparkContext.applicationId, tables_dir.rstrip("/"))
-    if key not in _LOADS:
-        _LOADS[key] = prepare.stage_rows(raw_trajectories(spark, tables_dir))
-    return prepare.StagedRows(_LOADS[key], source or None, int(seed), float(threshold))
+    staged = reuse(spark, tables_dir, ("trajectories",), ("staged",), lambda: prepare.stage_rows(raw_trajectories(spark, tables_dir)))
+    return prepare.StagedRows(staged, source or None, int(seed), float(threshold))
 
 
 def forget_loads() -> None:
+    """Drop all results kept for reuse; the next job loads its tables anew."""
     _LOADS.clear()
 
 
+def release_tables(spark: SparkSession) -> None:
+    """Delete every table that the library wrote for this application and forget what was loaded from them.
+
+    DataFrames returned earlier can no longer be read, so save what is still needed first.
+    """
+    forget_loads()
+    remove_tables(spark)
+
+
 def pairs(spark: SparkSession, tables_dir: str, **load_args) -> DataFrame:
     """The split pairs table with its defaults (or the given load settings)."""
     return loaded_pairs(spark, tables_dir, **load_args).pairs
@@ -150,10 +162,7 @@ def upsert_latest_pairs(spark: SparkSession, tables_dir: str, target: str | None
 
 def latest_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged newest-valid-crawl table, as later evaluation jobs read it."""
-    key = ("latest", spark.sparkContext.applicationId, tables_dir.rstrip("/"))
-    if key not in _LOADS:
-        _LOADS[key] = upsert_latest_pairs(spark, tables_dir)
-    return _LOADS[key]
+    return reuse(spark, tables_dir, ("trajectories",), ("latest",), lambda: upsert_latest_pairs(spark, tables_dir))
 
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,11 +203,8 @@ def unique_generations(spark: SparkSession, tables_dir: str) -> DataFrame:
     this table, so inference output is deduplicated and persisted once
     before the metrics read it.
     """
-    key = ("generations", spark.sparkContext.applicationId, tables_dir.rstrip("/"))
-    if key not in _LOADS:
-        gens = read_table(spark, tables_dir, "generations").dropDuplicates(["gen_id"])
-        _LOADS[key] = materialize(gens, "unique_generations")
-    return _LOADS[key]
+    return reuse(spark, tables_dir, ("generations",), ("unique",), lambda: materialize(
+        read_table(spark, tables_dir, "generations").dropDuplicates(["gen_id"]), "unique_generations"))
 
 
 def pair_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

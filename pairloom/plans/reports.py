@@ -14,7 +14,7 @@ from pairloom.plans import evaluation as ev
 from pairloom.plans import inference as inf_plans
 from pairloom.operators import inference as inf
 from pairloom.operators.prepare import AllFilteredError
-from pairloom.plans.loading import latest_pairs, loaded_pairs, unique_generations
+from pairloom.plans.loading import latest_pairs, loaded_pairs, reuse, unique_generations
 from pairloom.session import materialize, new_table_path, read_table
 from pairloom.sources import reports as report_source
 from pairloom.sources.shards import NoRowsError
@@ -204,15 +204,10 @@ def _evaluate(spark: SparkSession, tables_dir: str, run_ids: list[str] | None =
     return materialize(rows, "run_metrics", partition_by=["run_id"]) if output is None else _write(rows, output)
 
 
-_METRICS: dict[tuple, DataFrame] = {}
-
-
 def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """evaluate_run's rows for every run, computed once per application and reused by reports."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
-    if key not in _METRICS:
-        _METRICS[key] = _evaluate(spark, tables_dir)
-    return _METRICS[key]
+    """evaluate_run's rows for every run, computed once for the tables as they are and reused by reports."""
+    inputs = ("trajectories", "generations", "seq_logprobs", "text_labels", "eval_runs")
+    return reuse(spark, tables_dir, inputs, ("metrics",), lambda: _evaluate(spark, tables_dir))
 
 
 def _write(rows: DataFrame, output: str) -> DataFrame:

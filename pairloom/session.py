@@ -40,6 +40,32 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_version(spark: SparkSession, tables_dir: str, *names: str) -> tuple:
+    """What tells whether the tables have changed: the size, number and time of each one's files.
+
+    Two calls to the file system for each table, whatever its size. A store
+    without folder times shows a change only by the size or number of files.
+    """
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    found = []
+    for name in names:
+        path = path_of(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        summary = system.getContentSummary(path)
+        found.append((summary.getLength(), summary.getFileCount(), system.getFileStatus(path).getModificationTime()))
+    return tuple(found)
+
+
+_WRITTEN: dict[str, list[str]] = {}
+
+
+def remove_tables(spark: SparkSession) -> None:
+    """Delete the tables that ``materialize`` wrote in this application; DataFrames over them can no longer be read."""
+    for path in _WRITTEN.pop(spark.sparkContext.applicationId, []):
+        location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the work folder and return the table read back.
 
@@ -53,6 +79,7 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _WRITTEN.setdefault(spark.sparkContext.applicationId, []).append(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

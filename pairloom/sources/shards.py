@@ -7,6 +7,8 @@ from a folder of shard files, where the name comes from the file itself.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
@@ -82,12 +84,29 @@ def read_shard_folder(spark: SparkSession, folder: str, source: str | None = Non
     position, which is stable for a given file.
     """
     folder = folder.rstrip("/")
-    df = _read_glob(spark, f"{folder}/*.parquet", NoShardsError(f"no parquet shards in {folder}"))
+    df = _read_glob(spark, [f"{folder}/*.parquet"], NoShardsError(f"no parquet shards in {folder}"))
     if source:
         df = _read_glob(
-            spark, f"{folder}/{_glob_escape(source)}*.parquet",
+            spark, [f"{folder}/{_glob_escape(source)}*.parquet"],
             NoRowsError(f"no shard in {folder} starts with source {source!r}"),
         )
+    return _with_names(df)
+
+
+def read_shard_files(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """Read the named shards of ``folder`` like ``read_shard_folder`` does; Spark writes names in URL form."""
+    paths = [f"{folder.rstrip('/')}/{_glob_escape(unquote(name))}" for name in names]
+    return _with_names(_read_glob(spark, paths, NoShardsError(f"a shard of {folder} is gone")))
+
+
+def shard_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``shard, size, modified`` of the ``*.parquet`` files directly inside ``folder``, without opening them."""
+    files = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.parquet")
+    return files.select(F.col("_metadata.file_name").alias("shard"), F.col("length").alias("size"),
+                        F.col("modificationTime").alias("modified"))
+
+
+def _with_names(df: DataFrame) -> DataFrame:
     file_name = F.col("_metadata.file_name")
     if "pair_id" not in df.columns:
         df = df.withColumn("pair_id", F.xxhash64(file_name, F.col("_metadata.row_index")))
@@ -98,9 +117,9 @@ def read_shard_folder(spark: SparkSession, folder: str, source: str | None = Non
     return raw_rows(df)
 
 
-def _read_glob(spark: SparkSession, pattern: str, missing: Exception) -> DataFrame:
+def _read_glob(spark: SparkSession, patterns: list[str], missing: Exception) -> DataFrame:
     try:
-        return spark.read.parquet(pattern)
+        return spark.read.parquet(*patterns)
     except Exception as err:
         # A glob that matches nothing raises PATH_NOT_FOUND; report it as the loader's own error.
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
