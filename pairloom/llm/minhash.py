@@ -1,9 +1,10 @@
 """Near-duplicate texts: an inverted index over MinHash signature coordinates.
 
-A text's signature holds, for each of ``coordinates`` hash functions, the
-smallest hash of its word shingles. Two texts agree in a coordinate with a
-probability equal to the Jaccard similarity of their shingle sets, so similar
-texts agree in many. Texts are posted under their (coordinate, value) pairs;
+A coordinate of a text's signature holds, for two hash functions, the smallest
+hashes of its word shingles. Two texts agree in a coordinate with a probability
+equal to the square of the Jaccard similarity of their shingle sets. So similar
+texts agree in many, while texts that only share some common words hardly ever
+do, and posting lists stay short. Texts are posted under their (coordinate, value) pairs;
 texts that meet in enough posting lists and agree in at least ``matches``
 coordinates are compared on their full shingle sets.
 
@@ -27,12 +28,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pairloom.llm.words import SPACES, hash_words, row_slices, shingles
+from pairloom.llm.words import SPACES, hash_words, mix, row_slices, shingles
 from pairloom.operators.components import connected_components
 from pairloom.session import materialize, read_table
 
-COORDINATES = 64
-MATCHES = 34  # at similarity 0.8, fewer coordinates agree for one pair in three million
+COORDINATES = 32
+MATCHES = 7  # at similarity 0.8, fewer coordinates agree for one pair in five million
 COLLISIONS = 4  # of a text's posted pairs, so many must be shared
 HUB_ROUNDS = 2
 BLOCK = 64  # members of a group that are compared with as many others at once
@@ -50,7 +51,7 @@ def sketch_texts(documents: DataFrame, size: int, coordinates: int = COORDINATES
     ``set_key`` is equal for equal sets. It and the signature are null for texts
     without words.
     """
-    factors = _multipliers(coordinates)
+    factors = _multipliers(2 * coordinates).reshape(coordinates, 2)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,8 +62,9 @@ def sketch_texts(documents: DataFrame, size: int, coordinates: int = COORDINATES
                 signature = np.zeros((len(filled), coordinates), dtype=np.uint32)
                 starts = runs.offsets[:-1][filled]
                 if len(starts):
-                    for i, factor in enumerate(factors):
-                        signature[filled, i] = np.minimum.reduceat(runs.hashes * factor >> np.uint64(32), starts)
+                    for i, both in enumerate(factors):
+                        one, other = (np.minimum.reduceat(runs.hashes * factor >> np.uint64(32), starts) for factor in both)
+                        signature[filled, i] = mix(one << np.uint64(32) | other) >> np.uint64(32)
                 counts, keys = [], []
                 for start, end in zip(runs.offsets[:-1], runs.offsets[1:]):
                     members = np.unique(runs.hashes[start:end])
@@ -226,7 +228,8 @@ def _similar_in_tiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
         return pd.DataFrame({"a": ids[a[first]], "b": ids[b[first]]})
 
     kind = texts.schema["doc_id"].dataType
-    return tiles.select("group", "low", "high", "doc_id", "component", "text").groupBy("group", "low", "high").applyInPandas(
+    tiles = tiles.select("group", "low", "high", "doc_id", "component", "text").repartition("group", "low", "high")  # not by group alone
+    return tiles.groupBy("group", "low", "high").applyInPandas(
         compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
 
 

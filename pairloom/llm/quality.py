@@ -32,6 +32,7 @@ EXCHANGED = 150  # documents that each view labels for the other in a round
 RUN_BUCKETS = 256
 KEEP_FROM = 0.3  # a document must look clearly bad to be rejected
 _NAMES = 16  # hash buckets for languages and for sources
+_TEXT_WIDTH, _PAGE_WIDTH = RUN_BUCKETS + 2, 7 + 2 * _NAMES
 
 
 def text_view(texts: pa.Array) -> np.ndarray:
@@ -147,12 +148,21 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
         "text", "lang", "source", "doc_id", "quality", "weight").mapInArrow(views, T.StructType(
             [documents.schema["doc_id"], T.StructField("quality", T.DoubleType()), T.StructField("weight", T.DoubleType()),
              T.StructField("views", T.BinaryType())])).toPandas().sort_values("doc_id")
-    text_width = RUN_BUCKETS + 2
-    both = np.frombuffer(b"".join(rows["views"]), dtype=np.float32).reshape(len(rows), -1).astype(np.float64)
-    return co_train(both[:, :text_width], both[:, text_width:], rows["quality"].to_numpy(dtype=float),
+    both = np.frombuffer(b"".join(rows["views"]), dtype=np.float32).reshape(-1, _TEXT_WIDTH + _PAGE_WIDTH).astype(np.float64)
+    return co_train(both[:, :_TEXT_WIDTH], both[:, _TEXT_WIDTH:], rows["quality"].to_numpy(dtype=float),
                     rows["weight"].to_numpy(dtype=float))
 
 
+def _scored(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[tuple[pa.RecordBatch, tuple]]:
+    """The rows in parts of bounded size, each with its scores."""
+    for batch in batches:
+        columns = [batch.schema.get_field_index(name) for name in ("text", "lang", "source")]
+        for rows in row_slices(batch.column(columns[0])):
+            part = batch.slice(rows.start, rows.stop - rows.start)
+            texts, langs, sources = (part.column(i) for i in columns)
+            yield part, model.scores(text_view(texts), page_view(texts, langs, sources))
+
+
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Every row of ``documents`` with ``quality``, ``text_score`` and ``page_score`` added.
 
@@ -164,18 +174,26 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     documents = documents.drop(*added)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [batch.schema.get_field_index(name) for name in ("text", "lang", "source")]
-            for rows in row_slices(batch.column(columns[0])):
-                part = batch.slice(rows.start, rows.stop - rows.start)
-                texts, langs, sources = (part.column(i) for i in columns)
-                found = model.scores(text_view(texts), page_view(texts, langs, sources))
-                yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, found)], [*batch.schema.names, *added])
+        for part, found in _scored(batches, model):
+            yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, found)], [*part.schema.names, *added])
 
     return documents.mapInArrow(score, T.StructType(
         [*documents.schema.fields, *(T.StructField(name, T.DoubleType()) for name in added)]))
 
 
+def keep_good(documents: DataFrame, model: QualityModel, least: float = KEEP_FROM) -> DataFrame:
+    """The rows of ``documents`` whose quality is at least ``least``, with all their columns as they are.
+
+    Null and empty texts are judged by what their page says. Repeated rows are
+    judged alike. No rows give none.
+    """
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, (chance, *_) in _scored(batches, model):
+            yield part.filter(pa.array(chance >= least))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document of the whole ``documents`` table, and whether the corpus keeps it."""
     documents, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))

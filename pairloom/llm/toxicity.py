@@ -36,12 +36,16 @@ _SPACE = ord(" ")
 
 
 def _plain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased words with one space before each, as bytes, and the texts' offsets."""
+    """Lower-cased words with one space between them, as bytes, and the texts' offsets.
+
+    A text's bytes depend on itself alone, not on the text before it.
+    """
     data, bounds = text_bytes(texts)
     data = LOWER[data]
     data = np.where(ALPHANUMERIC[data], data, np.uint8(_SPACE))
     keep = np.ones(len(data) + 1, dtype=bool)
     keep[1:-1] = (data[1:] != _SPACE) | (data[:-1] != _SPACE)
+    keep[bounds] = True
     places = np.concatenate([[0], np.cumsum(keep[:-1])])
     return data[keep[:-1]], places[bounds]
 
@@ -129,9 +133,9 @@ class ToxicityModel:
             total += np.where(unseen, np.where(new, context, value), 0)
             unseen &= new
         total[~_inside(bounds, 5, len(data))] = 0
-        sums = np.concatenate([np.zeros(4), [0.0], np.cumsum(total, dtype=np.float64)])
-        runs_of_text = np.maximum(np.diff(bounds) - 4, 0)
-        return (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(runs_of_text, 1)
+        sums, filled = np.zeros(len(texts)), np.diff(bounds) > 0
+        sums[filled] = np.add.reduceat(np.append(total, np.zeros(4)), bounds[:-1][filled])
+        return sums / np.maximum(np.diff(bounds) - 4, 1)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         differences = self.differences(texts)
