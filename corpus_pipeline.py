@@ -8,16 +8,14 @@ but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pairloom.llm import minhash, mixing, packing, quality, secret_scan
 from pairloom.session import materialize, read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
-    model = quality.fit_quality(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model).filter(F.col("quality") >= quality.KEEP_FROM).select(*docs.columns)
+    """Drop the documents that the quality classifier rejects; columns named like its scores stay as they are."""
+    return quality.keep_good(docs, quality.fit_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +35,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place them in sequences of 2,048 tokens."""
+    """Tokenise the documents and place them in sequences of 2,048 tokens.
+
+    A null or empty text is one end token. Repeated rows are packed one by one. Other columns are left out.
+    """
     return packing.pack_documents(docs, packing.default_vocabulary())
 
 
