@@ -14,7 +14,7 @@ JOBS = {
         "raw_trajectories", "loaded_pairs", "staged_rows", "forget_loads", "pairs", "latest_pairs",
         "unique_generations", "test_rows", "candidates", "candidate_prompts", "embedding_inputs", "export_splits",
         "default_comparison", "report_path", "run_metrics", "reward_accuracy_of", "training_overlap_from",
-        "evaluate_run", "write_report", "runs_by_load", "load_shard_folder", "corpus_gram_set", "human_test_replies",
+        "evaluate_run", "write_report", "runs_by_load", "load_shard_folder", "corpus_gram_set", "human_test_replies", "reuse", "release_tables",
     }
 }
 
