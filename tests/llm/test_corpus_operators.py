@@ -49,7 +49,7 @@ def test_near_duplicates_match_all_pairs(documents):
 
 
 def test_similar_texts_with_few_equal_coordinates_are_linked(spark):
-    words = [f"w3897x{i}" for i in range(100)]  # 80 of 100 words in common, but only 39 of 64 coordinates
+    words = [f"w3012x{i}" for i in range(100)]  # 80 of 100 words in common, but only 10 of 32 coordinates
     texts = spark.createDataFrame([(1, " ".join(words[:90])), (2, " ".join(words[10:]))], "doc_id long, text string")
     assert {r.component_id for r in minhash.near_duplicates(texts, size=1).collect()} == {1}
 
