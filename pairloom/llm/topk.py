@@ -1,7 +1,8 @@
 """Exact top-k by inner product from sorted lists: no-random-access aggregation.
 
 A block of candidates has one list for each dimension, sorted by value. For a
-query the lists are read in step from the end that scores best. What has been
+query the lists are read in step from the end that scores best, and many queries
+read together. What has been
 read of a candidate bounds its score from below and above: an unread part is
 worth no more than the value its list has reached, and no less than the list's
 last. Reading stops when no candidate outside the best ones can still qualify;
@@ -23,7 +24,8 @@ BEST = 10
 SCALE = 1024
 CANDIDATES = 4096  # in a block
 QUERIES = 1024
-STEPS = 8  # parts in which a list is read
+TOGETHER = 128  # queries that read a block's lists in step
+STEPS = 4  # parts in which a list is read
 
 
 class SortedLists:
@@ -32,36 +34,48 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
-        self.order = np.argsort(self.vectors, axis=0, kind="stable").T
-        self.values = np.take_along_axis(self.vectors.T, self.order, axis=1)
-
-    def best(self, query: np.ndarray, query_id: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``most`` highest, ties by smaller id; the query's own id takes no part."""
-        used = np.flatnonzero(query)
-        rows, weights = len(self.ids), query[used].astype(np.float64)
-        others = self.ids != query_id
-        left = np.flatnonzero(others)
-        if len(used) and len(left) > most:
-            downwards = (weights > 0)[:, None]
-            order = np.where(downwards, self.order[used, ::-1], self.order[used])
-            gains = np.where(downwards, self.values[used, ::-1], self.values[used]) * weights[:, None]
-            lowest = gains[:, -1]
-            read, unread = np.zeros(rows), np.ones((rows, len(used)))
-            edges = np.linspace(0, rows, STEPS + 1).astype(int)
-            for start, end in zip(edges[:-1], edges[1:]):
-                if end == start:
-                    continue
-                part = order[:, start:end]
-                read += np.bincount(part.ravel(), weights=gains[:, start:end].ravel(), minlength=rows)
-                unread[part, np.arange(len(used))[:, None]] = 0
-                lower, upper = read + unread @ lowest, read + unread @ gains[:, end - 1]
-                bar = np.partition(lower[others], -most)[-most]
-                left = np.flatnonzero(others & (upper >= bar - 1e-9 * abs(bar) - 0.5))  # scores are whole numbers
-                if len(left) <= 4 * most:
-                    break
-        scores = self.vectors[left] @ query
-        top = np.lexsort((self.ids[left], -scores))[:most]
-        return self.ids[left][top], scores[top]
+        self.floats = self.vectors.astype(np.float64)
+        lists = np.argsort(self.vectors, axis=0, kind="stable")
+        self.values = np.take_along_axis(self.floats, lists, axis=0)
+        self.places = np.argsort(lists, axis=0, kind="stable")
+
+    def _bounds(self, weights: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Lower and upper bounds of every candidate's score, by query, once each list is read to ``depth``.
+
+        A list is read from its high end for queries with a positive weight there, else from its low end.
+        """
+        rows = len(self.ids)
+        known, low, high = 0.0, 0.0, 0.0
+        for weight, read, last, reached in (
+                (np.maximum(weights, 0), self.places >= rows - depth, self.values[0], self.values[rows - depth]),
+                (np.minimum(weights, 0), self.places < depth, self.values[-1], self.values[depth - 1])):
+            known = known + weight @ (self.floats * read).T
+            unread = (~read).T.astype(np.float64)
+            low, high = low + (weight * last) @ unread, high + (weight * reached) @ unread
+        return known + low, known + high
+
+    def best(self, queries: np.ndarray, query_ids: np.ndarray, most: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query, ids and scores of the ``most`` highest, ties by smaller id; its own id takes no part."""
+        rows = len(self.ids)
+        left: list[np.ndarray] = [np.flatnonzero(self.ids != query_id) for query_id in query_ids]
+        reading = np.arange(len(queries)) if self.vectors.shape[1] and rows > most + 1 else np.arange(0)
+        for depth in np.unique(np.linspace(0, rows, STEPS + 1).astype(int))[1:]:
+            if not len(reading):
+                break
+            lower, upper = self._bounds(queries[reading].astype(np.float64), depth)
+            own = self.ids == query_ids[reading, None]
+            lower[own] = upper[own] = -np.inf
+            bar = np.partition(lower, -most, axis=1)[:, -most, None]
+            able = upper >= bar - 1e-9 * np.abs(bar) - 0.5  # scores are whole numbers
+            for query, row in zip(reading, able):
+                left[query] = np.flatnonzero(row)
+            reading = reading[able.sum(axis=1) > 4 * most]
+        found = []
+        for query, rest in zip(queries, left):
+            scores = self.vectors[rest] @ query
+            top = np.lexsort((self.ids[rest], -scores))[:most]
+            found.append((self.ids[rest][top], scores[top]))
+        return found
 
 
 def top_products(candidates: DataFrame, queries: DataFrame, most: int = BEST) -> DataFrame:
@@ -85,9 +99,11 @@ def top_products(candidates: DataFrame, queries: DataFrame, most: int = BEST) ->
         found = []
         if len(block) and len(batch):
             lists = SortedLists(block["vec_id"].to_numpy(), np.stack(block["vector"]).astype(np.int64))
-            for query_id, query in zip(batch["vec_id"], batch["vector"]):
-                ids, scores = lists.best(np.asarray(query, dtype=np.int64), query_id, most)
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
+            query_ids, vectors = batch["vec_id"].to_numpy(), np.stack(batch["vector"]).astype(np.int64)
+            for start in range(0, len(batch), TOGETHER):
+                part = slice(start, start + TOGETHER)
+                for query_id, (ids, scores) in zip(query_ids[part], lists.best(vectors[part], query_ids[part], most)):
+                    found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
     best = dealt(candidates, "block", blocks, "batch", batches).groupBy(*keys).cogroup(
