@@ -13,8 +13,9 @@ sets are represented by one of them. Each text is posted only under its rarest
 pairs: if two texts agree in ``matches`` of H coordinates, then under any common
 order of the pairs they share at least c of their first H - matches + c, so the
 common pairs at the end are skipped. And texts that are known to be connected
-are not compared again: members are first compared with one hub, and only groups
-that this leaves in several parts are compared in full.
+are not compared again: members are first compared with one hub, and only lists
+and groups that this leaves in several parts are compared in full, in tiles of
+bounded size.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +38,8 @@ MATCHES = 7  # at similarity 0.8, fewer coordinates agree for one pair in five m
 COLLISIONS = 4  # of a text's posted pairs, so many must be shared
 HUB_ROUNDS = 2
 BLOCK = 64  # members of a group that are compared with as many others at once
+LIST_BLOCK = 1024  # the same for members of a posting list, whose signatures are compared
+TILE_ROWS = 20_000  # members of several short lists that are handed to a task together
 _COLUMNS = 4096
 _BITMAP_WORDS = 1 << 17  # one megabyte
 
@@ -106,11 +109,12 @@ def _only(documents: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def post_rare_pairs(sketches: DataFrame, matches: int = MATCHES, collisions: int = COLLISIONS) -> DataFrame:
-    """``pair, doc_id``: the posting lists of the texts that can have a similar one.
+    """``pair, doc_id, rare``: the posting lists of the texts that can have a similar one.
 
     Of each text's (coordinate, value) pairs the rarest H - matches + collisions
     are posted. Pairs that no other text has need no list; texts with fewer than
-    ``collisions`` shared ones have no similar text.
+    ``collisions`` shared ones have no similar text. The rarest H - matches + 1 are
+    marked ``rare``: similar texts meet in at least one of these.
     """
     pairs = sketches.select("doc_id", F.posexplode("signature").alias("coordinate", "value")).select(
         "doc_id", F.expr("shiftleft(cast(coordinate as bigint), 32) | (value & 4294967295)").alias("pair"))
@@ -119,12 +123,8 @@ def post_rare_pairs(sketches: DataFrame, matches: int = MATCHES, collisions: int
     ranked = pairs.join(shared, "pair").groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("texts", "pair"))).alias("ranked"))
     return ranked.select("doc_id", F.slice("ranked", F.lit(1), F.greatest(posted, F.lit(0))).alias("ranked")).filter(
-        F.size("ranked") >= collisions).select("doc_id", F.explode("ranked.pair").alias("pair"))
-
-
-def _near_sizes(percent: int) -> Column:
-    """Sets of more different sizes cannot be similar enough."""
-    return F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+        F.size("ranked") >= collisions).select("doc_id", F.size("ranked").alias("posted"), F.posexplode("ranked.pair").alias(
+            "place", "pair")).select("doc_id", "pair", (F.col("place") <= F.col("posted") - collisions).alias("rare"))
 
 
 def _agreeing(pairs: DataFrame, signatures: DataFrame, matches: int, percent: int) -> DataFrame:
@@ -133,7 +133,56 @@ def _agreeing(pairs: DataFrame, signatures: DataFrame, matches: int, percent: in
         pairs = pairs.join(signatures.select(F.col("doc_id").alias(end), F.col("signature").alias(f"signature_{end}"),
                                              F.col("n_shingles").alias(f"n_{end}")), end)
     agree = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    return pairs.filter(_near_sizes(percent) & (agree >= matches)).select("a", "b")
+    near_sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent  # others cannot be similar enough
+    return pairs.filter(near_sizes & (agree >= matches)).select("a", "b")
+
+
+def _deal_tiles(rows: DataFrame) -> DataFrame:
+    """Copy each row into the tiles (``low, high``) that compare its block with every block of its group.
+
+    ``blocks`` is the number of blocks of the row's group.
+    """
+    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumn(
+        "low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+
+
+def _one_link_each(ids: np.ndarray, components: np.ndarray, similar: np.ndarray) -> pd.DataFrame:
+    """Of the similar pairs in a square table, one ``a, b`` for every two components."""
+    parts, part = np.unique(components, return_inverse=True)
+    a, b = np.nonzero(similar & (part[:, None] < part[None, :]))
+    _, first = np.unique(part[a] * len(parts) + part[b], return_index=True)
+    return pd.DataFrame({"a": ids[a[first]], "b": ids[b[first]]})
+
+
+def _agreeing_in_lists(members: DataFrame, signatures: DataFrame, matches: int, percent: int) -> DataFrame:
+    """Links ``a, b`` between the components that posting lists still hold, comparing all signatures of a list.
+
+    Long lists are dealt into tiles, and short ones are handed over together.
+    """
+    members = members.filter("rare")
+    lists = members.groupBy("pair").agg(F.min("component").alias("first"), F.max("component").alias("last"), F.ceil(
+        F.count(F.lit(1)) / LIST_BLOCK).alias("blocks")).filter("first != last").select("pair", "blocks")
+    left = materialize(members.join(lists, "pair"), "left")
+    bucket = F.pmod(F.xxhash64("pair"), F.lit(-(-left.count() // TILE_ROWS) or 1))
+    tiles = _deal_tiles(left.join(signatures.select("doc_id", "signature"), "doc_id")).select(
+        bucket.alias("bucket"), "low", "high", "pair", "doc_id", "component", "n_shingles", "signature")
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        ids, components, sizes = (tile[name].to_numpy() for name in ("doc_id", "component", "n_shingles"))
+        signature, found = np.stack(tile["signature"]), []
+        for rows in tile.groupby("pair").indices.values():
+            size = sizes[rows]
+            agree = np.zeros((len(rows), len(rows)), dtype=np.int16)
+            for values in signature[rows].T:
+                agree += values[:, None] == values
+            near = 100 * np.minimum(size[:, None], size) >= percent * np.maximum(size[:, None], size)
+            found.append(_one_link_each(ids[rows], components[rows], near & (agree >= matches)))
+        return pd.concat(found).drop_duplicates()
+
+    kind = signatures.schema["doc_id"].dataType
+    return tiles.repartition("bucket", "low", "high").groupBy("bucket", "low", "high").applyInPandas(
+        compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
 
 
 def _meet(postings: DataFrame, signatures: DataFrame, matches: int, percent: int) -> DataFrame:
@@ -144,26 +193,20 @@ def _meet(postings: DataFrame, signatures: DataFrame, matches: int, percent: int
     then meet each other.
     """
     agreeing, components = None, None
-    for turn in range(HUB_ROUNDS + 1):
+    for turn in range(HUB_ROUNDS):
         members = _with_component(postings, components)
         drawn = F.struct("component", F.xxhash64("doc_id", F.lit(turn)).alias("draw"), "doc_id")
         lists = materialize(members.groupBy("pair").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high")).filter(
             "low.component != high.component"), "lists")
-        if turn < HUB_ROUNDS:
-            apart = F.col("component") != F.col("low.component")
-            hub = F.when(apart, F.col("low.doc_id")).otherwise(F.col("high.doc_id"))
-            candidates = members.join(lists, "pair").select(
-                F.least("doc_id", hub).alias("a"), F.greatest("doc_id", hub).alias("b")).distinct()
-        else:
-            left = members.join(lists.select("pair"), "pair", "left_semi")
-            a, b = (left.select("pair", F.col("doc_id").alias(end), F.col("component").alias(f"component_{end}"),
-                                F.col("n_shingles").alias(f"n_{end}")) for end in ("a", "b"))
-            met = a.join(b, "pair").filter(F.expr("a < b and component_a != component_b") & _near_sizes(percent))
-            candidates = met.groupBy("a", "b").count().filter(F.col("count") >= COLLISIONS)
-        found = materialize(_agreeing(candidates.select("a", "b"), signatures, matches, percent), "agreeing")
+        apart = F.col("component") != F.col("low.component")
+        hub = F.when(apart, F.col("low.doc_id")).otherwise(F.col("high.doc_id"))
+        candidates = members.join(lists, "pair").select(
+            F.least("doc_id", hub).alias("a"), F.greatest("doc_id", hub).alias("b")).distinct()
+        found = materialize(_agreeing(candidates, signatures, matches, percent), "agreeing")
         agreeing = found if agreeing is None else agreeing.union(found)
         components = connected_components(agreeing)
-    return components
+    found = _agreeing_in_lists(_with_component(postings, components), signatures, matches, percent)
+    return connected_components(agreeing.union(materialize(found, "agreeing")))
 
 
 def _with_component(members: DataFrame, components: DataFrame | None) -> DataFrame:
@@ -200,10 +243,7 @@ def _similar_in_tiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
     between two components, one is returned.
     """
     blocks = texts.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    tiles = texts.join(blocks, "group").withColumn("block", block).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumn(
-        "low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    tiles = _deal_tiles(texts.join(blocks, "group"))
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         sets = shingles(hash_words(pa.array(tile["text"]), SPACES), size).sets()
@@ -220,12 +260,8 @@ def _similar_in_tiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
                 present = np.zeros((len(sets), _COLUMNS), dtype=np.float32)
                 present[owner[first:last], column[first:last] - start] = 1
                 common += present @ present.T
-        parts, part = np.unique(tile["component"].to_numpy(), return_inverse=True)
         similar = 100 * common >= percent * (counts[:, None] + counts[None, :] - common)
-        a, b = np.nonzero(similar & (part[:, None] < part[None, :]))
-        _, first = np.unique(part[a] * len(parts) + part[b], return_index=True)
-        ids = tile["doc_id"].to_numpy()
-        return pd.DataFrame({"a": ids[a[first]], "b": ids[b[first]]})
+        return _one_link_each(tile["doc_id"].to_numpy(), tile["component"].to_numpy(), similar)
 
     kind = texts.schema["doc_id"].dataType
     tiles = tiles.select("group", "low", "high", "doc_id", "component", "text").repartition("group", "low", "high")  # not by group alone
