@@ -4,8 +4,8 @@ Every run of three words of a text is hashed and joined with the runs of the
 license templates. A hit at word p of the text and word q of a template votes
 for the diagonal p - q, the place where the template would start: a verbatim
 copy puts all its votes on one diagonal, and a copy with a word inserted or left
-out puts them on neighbouring ones, which are therefore merged before the
-covered share of the template is checked.
+out puts them on neighbouring ones, which are therefore merged. The merged span is
+verified by the share of the template's places that it covers, each counted once.
 """
 
 from __future__ import annotations
@@ -90,17 +90,15 @@ def find_licenses(documents: DataFrame, phrases: dict[str, str] | None = None,
         "doc_id", "n_words", F.posexplode(F.concat("runs", F.array(F.lit(0).cast("long")))).alias("word", "run"))
     # The templates are a fixed list of a few hundred rows.
     hits = marked.join(F.broadcast(templates), "run").repartition("doc_id")
-    diagonals = hits.groupBy("doc_id", "template", "label", "exact", "needed",
-                             (F.col("word") - F.col("place")).alias("diagonal")).agg(
-        F.count_distinct("place").alias("votes"), F.max("n_words").alias("n_words"))
     by_template = Window.partitionBy("doc_id", "template", "label", "exact").orderBy("diagonal")
     step = F.col("diagonal") - F.lag("diagonal").over(by_template)
     # Phrases are short and must match word for word, so each of their diagonals stands alone.
-    merged = diagonals.withColumn("starts", F.coalesce(F.col("exact") | (step > SLACK), F.lit(True)).cast("int")).withColumn(
-        "span", F.sum("starts").over(by_template)).groupBy(
+    apart = step > F.when(F.col("exact"), 0).otherwise(SLACK)
+    merged = hits.withColumn("diagonal", F.col("word") - F.col("place")).withColumn(
+        "starts", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("span", F.sum("starts").over(by_template)).groupBy(
         "doc_id", "template", "label", "exact", "needed", "span").agg(
-        F.min("diagonal").alias("first_word"), F.sum("votes").alias("votes"), F.max("n_words").alias("n_words"))
-    cover = F.least(F.col("votes") / F.col("needed"), F.lit(1.0))
+        F.min("diagonal").alias("first_word"), F.count_distinct("place").alias("places"), F.max("n_words").alias("n_words"))
+    cover = F.col("places") / F.col("needed")
     verified = (F.col("template") != "") & (cover >= F.when(F.col("exact"), 1.0).otherwise(LEAST_COVER))
     match = F.struct("label", "exact", F.col("first_word").cast("long").alias("first_word"), cover.alias("cover"))
     return merged.groupBy("doc_id").agg(
