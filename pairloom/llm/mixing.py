@@ -1,8 +1,10 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 A source whose target is r times its size gives every document floor(r) certain
-copies. The rest of the target is a sample without replacement in which each of
-its documents has the inclusion odds p / (1 - p) of the remaining share p.
+copies. The rest of the target is a sample without replacement with unequal
+probabilities: a document's inclusion odds are those of the remaining share p,
+p / (1 - p), times the square root of its size relative to the source's average.
+Longer documents are so taken more often than scraps of a few words.
 Documents are ranked by random odds u / (1 - u) divided by their inclusion odds,
 and the first ones are taken until their words reach what is left of the target,
 so the sample has a fixed size in words, not only on average. One more document
@@ -41,7 +43,7 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     others by weight until no share is above its limit.
     """
     order = F.row_number().over(Window.orderBy("source_key")) - 1
-    weighted = materialize(sources.select("source_key", "source_size", F.element_at(
+    weighted = materialize(sources.select("*", F.element_at(
         F.array(*(F.lit(float(w)) for w in weights)), (order % len(weights) + 1).cast("int")).alias("weight")), "sources")
     limit = F.col("source_size") * F.lit(float(most))
     total = weighted.agg(F.sum("source_size")).first()[0] or 0
@@ -56,10 +58,15 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     return weighted.withColumn("target", F.least(limit, F.col("weight") * F.lit(rate)))
 
 
+def _pull() -> Column:
+    """What a document's inclusion odds are proportional to within its source."""
+    return F.sqrt(F.col("size") + 1.0)
+
+
 def _ranked(rows: DataFrame, seed: int) -> DataFrame:
     """Add the rank of each document in its source's order (``rank``) and the slice it falls into."""
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    rank = u / (1 - u) * (1 - F.col("share")) / F.greatest("share", F.lit(1e-12))
+    rank = u / (1 - u) * (1 - F.col("share")) / F.greatest("share", F.lit(1e-12)) * F.col("mean_pull") / _pull()
     return rows.withColumn("rank", rank).withColumn(
         "slice", F.floor(F.col("rank") / (1 + F.col("rank")) * SLICES).cast("int"))
 
@@ -69,13 +76,13 @@ def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int =
 
     ``sizes`` has ``doc_id, source_key, size``.
     """
-    sources = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"))
+    sources = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.avg(_pull()).alias("mean_pull"))
     ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     plan = source_targets(sources, weights).withColumn("whole", F.floor(ratio)).withColumn(
         "share", ratio - F.col("whole")).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
     plan = materialize(plan, "mix")
 
-    ranked = _ranked(sizes.join(plan.select("source_key", "share", "rest"), "source_key"), seed)
+    ranked = _ranked(sizes.join(plan.select("source_key", "share", "rest", "mean_pull"), "source_key"), seed)
     slices = ranked.groupBy("source_key", "rest", "slice").agg(F.sum("size").alias("words"))
     reached = F.sum("words").over(Window.partitionBy("source_key").orderBy("slice"))
     edge = materialize(
@@ -110,28 +117,32 @@ def _before_cut() -> Column:
 
 
 def count_copies(rows: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
-    """Add ``copies`` (0 to 3) and the plan's columns to rows with ``doc_id`` and ``source_key``."""
+    """Add ``copies`` (0 to 3) and the plan's columns to rows with ``doc_id``, ``source_key`` and ``size``."""
     swapped = F.coalesce(F.struct("rank", "doc_id") == F.col("swap"), F.lit(False))
     return _ranked(rows.join(plan, "source_key"), seed).withColumn(
         "copies", (F.col("whole") + (_before_cut() != swapped).cast("int")).cast("int"))
 
 
+def _n_words() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(_WORDS)), F.lit(0)).cast("long")
+
+
 def _sizes(documents: DataFrame) -> DataFrame:
     return materialize(documents.select(
-        "doc_id", source_key(F.col("source")).alias("source_key"),
-        F.coalesce(F.regexp_count("text", F.lit(_WORDS)), F.lit(0)).cast("long").alias("size")), "sizes")
+        "doc_id", source_key(F.col("source")).alias("source_key"), _n_words().alias("size")), "sizes")
 
 
 def mix_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 0) -> DataFrame:
     """The mixed corpus: every document as many times as the mix takes it, with the same columns.
 
     Sizes count words, runs of anything but ASCII white space; texts that are
-    null or blank have none and follow their source's sample. Documents without
-    a source form a source of their own. Rows that repeat an id are taken or
-    left together. The same input and seed give the same mix.
+    null or blank have none and are sampled like the shortest ones. Documents
+    without a source form a source of their own. Rows that repeat an id and a
+    size are taken or left together. The same input and seed give the same mix.
     """
     plan = plan_mix(_sizes(documents), weights, seed)
-    keyed = documents.select("doc_id", F.struct("*").alias("document"), source_key(F.col("source")).alias("source_key"))
+    keyed = documents.select("doc_id", F.struct("*").alias("document"), source_key(F.col("source")).alias("source_key"),
+                             _n_words().alias("size"))
     copies = count_copies(keyed, plan, seed).filter("copies > 0")
     return copies.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 

@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small rows, odd ones included. All texts and secrets are made up."""
 
 import itertools
+import math
 import os
 import re
 
@@ -77,6 +78,38 @@ def test_mix_reaches_targets_and_repeats(documents):
     assert first == again and max(first.count(i) for i in set(first)) <= 3
 
 
+def test_longer_documents_are_sampled_more_often(spark):
+    sizes = spark.range(8000).selectExpr("id as doc_id", "if(id % 9 = 0, 'b', 'a') as source_key", "if(id % 2 = 0, 8L, 399L) as size")
+    rows = mixing.count_copies(sizes, mixing.plan_mix(sizes, (1, 3))).filter("source_key = 'a'").groupBy("size").agg(
+        F.avg(F.col("copies") - F.col("whole")).alias("rate"), F.sum(F.col("copies") * F.col("size")).alias("taken"),
+        F.first("target").alias("target")).collect()
+    odds = {r["size"]: r.rate / (1 - r.rate) for r in rows}
+    assert odds[399] / odds[8] == pytest.approx(math.sqrt(400 / 9), rel=0.25)
+    assert sum(r.taken for r in rows) == pytest.approx(rows[0].target, abs=200)  # half a long document
+
+
+def test_sources_reach_their_targets(spark):
+    sizes = spark.range(3000).selectExpr(
+        "id as doc_id", "case when id % 10 = 0 then 'a' when id % 10 < 4 then 'b' else 'c' end as source_key", "id % 50 as size")
+    total = {r[0]: r[1] for r in sizes.groupBy("source_key").agg(F.sum("size")).collect()}
+    target, rest = {"a": min(3 * total["a"], sum(total.values()) / 6)}, {"b": 2, "c": 3}
+    target |= {s: (sum(total.values()) - target["a"]) * w / 5 for s, w in rest.items()}
+    got = mixing.count_copies(sizes, mixing.plan_mix(sizes)).groupBy("source_key").agg(
+        F.first("target").alias("target"), F.sum(F.col("copies") * F.col("size")).alias("taken"), F.max("copies").alias("most"))
+    for r in got.collect():
+        assert r.target == pytest.approx(target[r.source_key]) == pytest.approx(r.taken, abs=5) and r.most <= 3  # sizes in "a" are tens
+
+
+def test_notices_need_most_of_their_own_words(spark):
+    notice = license_scan.NOTICES["bsd"].split()
+    texts = {1: notice, 2: notice[:9] + ["also"] + notice[9:], 3: notice[:12],
+             4: notice[:11] + notice[9:11] * 8,  # votes enough, but from the same places
+             5: ["x"] * 5 + notice[::-1]}
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found = {r.doc_id: [(m.label, m.first_word) for m in r.matches] for r in license_scan.find_licenses(rows).collect()}
+    assert found == {1: [("bsd", 0)], 2: [("bsd", 0)], 3: [], 4: [], 5: []}
+
+
 def test_shards_are_even_and_gapless(documents):
     shards = sharding.assign_shards(documents, 4).groupBy("shard").agg(
         F.count("slot").alias("rows"), F.max("slot").alias("last"), F.count_distinct("slot").alias("slots")).collect()
