@@ -294,6 +294,34 @@ def test_mauve_of_a_run_ignores_other_runs(spark):
     assert [tuple(r) for r in alone] == [(("b", pytest.approx(together["b"].mauve), 40, 60))]
 
 
+def test_many_buckets_are_fitted_without_their_centres_on_the_driver(spark, monkeypatch):
+    from pairloom.operators import mauve as mauve_module
+
+    monkeypatch.setattr(mauve_module, "KMeans", None)
+    vectors = np.random.default_rng(3).random((3000, 3))
+    rows = spark.createDataFrame([(i % 3 == 0, v.tolist()) for i, v in enumerate(vectors)], "human boolean, embedding array<double>")
+    k = 300
+    counts = [{r.cluster: (r.references, r.generations) for r in bucket_counts(
+        mauve_module.quantize(part, k, variance=1.0, max_iter=4).withColumn("run_id", F.lit("r"))).collect()}
+        for part in (rows.repartition(3), rows.coalesce(1))]
+    assert counts[0] == counts[1] and len(counts[0]) == k
+    assert [sum(c[i] for c in counts[0].values()) for i in (0, 1)] == [1000, 2000]
+
+
+def test_each_vector_is_in_the_bucket_with_the_nearest_mean(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    from pairloom.operators.mauve import cluster_into_many
+
+    vectors = np.random.default_rng(4).random((500, 2))
+    rows = spark.createDataFrame([(True, v.tolist()) for v in vectors], "human boolean, v array<double>").coalesce(1)
+    clusters = np.array([r.cluster for r in cluster_into_many(
+        rows.select("human", array_to_vector("v").alias("features")), 20, 1, 100, 0.0).collect()])
+    means = np.array([vectors[clusters == c].mean(axis=0) for c in range(20)])
+    nearest = ((vectors[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest == clusters).all()
+
+
 # -- objectives -------------------------------------------------------------------------
 
 
