@@ -137,7 +137,8 @@ def load_counts_stream(spark: SparkSession, shards_path: str, paths: StreamPaths
         .foreachBatch(_write_updates(paths.output))
         .option("checkpointLocation", paths.checkpoint)
     )
-    return _run(builder, available_now)
+    with decode_batches(spark):  # a stream keeps the settings that it starts with
+        return _run(builder, available_now)
 
 
 def load_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:

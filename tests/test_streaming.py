@@ -76,6 +76,14 @@ def test_load_counts_stream_matches_batch(spark, data_root):
     }
 
 
+def test_streams_that_decode_start_with_small_batches(spark, monkeypatch):
+    rows, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    monkeypatch.setattr(jobs, "_run", lambda *_: seen.append(int(spark.conf.get(rows))))
+    before = spark.conf.get(rows)
+    jobs.load_counts_stream(spark, tempfile.mkdtemp(prefix="stream-empty-"), _paths())
+    assert seen == [2000] and spark.conf.get(rows) == before
+
+
 def test_run_metrics_count_each_generation_once(spark, data_root):
     folder, phases = _shard_files(data_root, "generations", "run_id", 2)
     paths = _paths()
