@@ -1,8 +1,10 @@
 """Hand-worked cases for the operators, on small tables built here (all content is made up for the tests)."""
 
+import json
 import math
 import os
 import tempfile
+import tracemalloc
 from datetime import datetime
 
 import numpy as np
@@ -12,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import bruteforce as B
-from pairloom.functions.jsonconv import validate_conversations
+from pairloom.functions.jsonconv import _decoder, validate_conversations
 from pairloom.functions.text import ngrams, words
 from pairloom.operators import diversity, inference, metrics, objectives, passages, prepare, profile, turns
 from pairloom.operators.mauve import bucket_counts, mauve, mauve_from_counts
@@ -84,6 +86,18 @@ def test_first_failing_column_and_null_score(spark):
     assert got == {1: ("chosen", "not_json"), 2: ("score_delta", "null_score"), 3: ("rejected", "not_array")}
 
 
+def test_decoding_holds_few_rows_as_python_objects():
+    turns = json.dumps([{"role": "user", "content": f"made-up turn {i} " * 20} for i in range(100)])
+    cells = pa.array([turns] * 1000)  # 34 MB
+    tracemalloc.start()
+    try:
+        decoded = _decoder(("prompt",)).func(cells)
+        assert len(decoded) == 1000 and decoded.null_count == 0
+        assert tracemalloc.get_traced_memory()[1] < 10e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_threshold_is_strict_and_drops_nan(spark):
     df = spark.createDataFrame([(-1.0,), (0.0,), (0.5,), (float("nan"),), (None,)], "score_delta double")
     assert [r.score_delta for r in prepare.filter_score_delta(df, 0.0).collect()] == [0.5]
