@@ -18,6 +18,7 @@ from pairloom.functions.jsonconv import _decoder, validate_conversations
 from pairloom.functions.text import ngrams, words
 from pairloom.operators import diversity, inference, metrics, objectives, passages, prepare, profile, turns
 from pairloom.operators.mauve import bucket_counts, mauve, mauve_from_counts
+from pairloom.session import decode_batches
 from pairloom.sources.shards import NoRowsError, NoShardsError, read_shard_folder
 
 CONV = "array<struct<role:string,content:string>>"
@@ -98,6 +99,16 @@ def test_decoding_holds_few_rows_as_python_objects():
         tracemalloc.stop()
 
 
+def test_batches_to_decode_are_small_in_bytes(spark):
+    @F.arrow_udf("int")
+    def size(texts: pa.Array) -> pa.Array:
+        return pa.array([len(texts)] * len(texts), pa.int32())
+
+    texts = spark.range(0, 64, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    with decode_batches(spark):
+        assert texts.select(size("text").alias("n")).agg(F.max("n")).first()[0] <= 5
+
+
 def test_threshold_is_strict_and_drops_nan(spark):
     df = spark.createDataFrame([(-1.0,), (0.0,), (0.5,), (float("nan"),), (None,)], "score_delta double")
     assert [r.score_delta for r in prepare.filter_score_delta(df, 0.0).collect()] == [0.5]
