@@ -31,6 +31,7 @@ ROUNDS = 4
 EXCHANGED = 150  # documents that each view labels for the other in a round
 RUN_BUCKETS = 256
 KEEP_FROM = 0.3  # a document must look clearly bad to be rejected
+SLICE_BYTES = 1 << 19  # text looked at at once; the views need up to sixty bytes of working arrays for each of its bytes
 _NAMES = 16  # hash buckets for languages and for sources
 _TEXT_WIDTH, _PAGE_WIDTH = RUN_BUCKETS + 2, 7 + 2 * _NAMES
 
@@ -137,7 +138,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
 
     def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in row_slices(batch.column(0)):
+            for rows in row_slices(batch.column(0), SLICE_BYTES):
                 part = batch.slice(rows.start, rows.stop - rows.start)
                 both = np.hstack([text_view(part.column(0)), page_view(*part.columns[:3])]).astype(np.float32)
                 yield pa.RecordBatch.from_arrays(
@@ -157,7 +158,7 @@ def _scored(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[
     """The rows in parts of bounded size, each with its scores."""
     for batch in batches:
         columns = [batch.schema.get_field_index(name) for name in ("text", "lang", "source")]
-        for rows in row_slices(batch.column(columns[0])):
+        for rows in row_slices(batch.column(columns[0]), SLICE_BYTES):
             part = batch.slice(rows.start, rows.stop - rows.start)
             texts, langs, sources = (part.column(i) for i in columns)
             yield part, model.scores(text_view(texts), page_view(texts, langs, sources))

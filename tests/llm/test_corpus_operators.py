@@ -4,8 +4,10 @@ import itertools
 import math
 import os
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,3 +206,16 @@ def test_classifiers_on_held_out_labels(spark):
     assert means[1] > means[0] + 1
     scores = toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, seen))
     assert scores.filter("score between 0 and 1").count() == documents.count()
+
+
+def test_scoring_quality_holds_little_beside_the_batch():
+    texts = pa.array(["some words of a made-up text " * 300] * 2000)  # 17 MB
+    names = pa.array(["en"] * len(texts))
+    batch = pa.RecordBatch.from_arrays([texts, names, names], ["text", "lang", "source"])
+    model = quality.QualityModel(np.zeros(quality._TEXT_WIDTH + 1), np.zeros(quality._PAGE_WIDTH + 1), np.zeros(3))
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part, _ in quality._scored(iter([batch]), model)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 50e6
+    finally:
+        tracemalloc.stop()
