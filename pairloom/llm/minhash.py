@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pairloom.llm.words import SPACES, hash_words, mix, row_slices, shingles
+from pairloom.llm.words import SLICE_BYTES, SPACES, hash_words, mix, row_slices, shingles
 from pairloom.operators.components import connected_components
 from pairloom.session import materialize, read_table
 
@@ -58,7 +58,7 @@ def sketch_texts(documents: DataFrame, size: int, coordinates: int = COORDINATES
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in row_slices(batch.column(1)):
+            for rows in row_slices(batch.column(1), SLICE_BYTES):
                 part = batch.slice(rows.start, rows.stop - rows.start)
                 runs = shingles(hash_words(part.column(1), SPACES), size)
                 filled = runs.counts() > 0
@@ -223,7 +223,7 @@ def _similar_to_hub(texts: DataFrame, size: int, percent: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in row_slices(batch.column(2)):
+            for rows in row_slices(batch.column(2), SLICE_BYTES):
                 part = batch.slice(rows.start, rows.stop - rows.start)
                 one, other = (shingles(hash_words(part.column(i), SPACES), size).sets() for i in (2, 3))
                 common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(one, other)])

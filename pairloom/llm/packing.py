@@ -33,14 +33,14 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from pairloom.llm.words import LOWER, byte_class, row_slices, text_bytes
+from pairloom.llm.words import LOWER, SLICE_BYTES, byte_class, row_slices, text_bytes
 from pairloom.session import materialize, read_table
 
 CAPACITY = 2048
 PACKER_PIECES = 20_000  # pieces for each packer; more change the result little and take longer
 FULL_GAP = 8  # a sequence with at most this many free tokens is finished
 LEAST_FINISHED = 0.1  # share of the pieces that packing again must finish to be worth another time
-CACHED_WORDS = 600_000  # about 100 MB for each Python worker
+CACHED_WORDS = 300_000  # about 50 MB for each Python worker
 _PUNCTUATION = ~byte_class(string.punctuation.replace("'", ""))  # an apostrophe can belong to what precedes it
 
 
@@ -111,7 +111,7 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, end_id: int = 0, cap
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_json)
         for batch in batches:
-            for rows in row_slices(batch.column(1)):
+            for rows in row_slices(batch.column(1), SLICE_BYTES):
                 part = batch.slice(rows.start, rows.stop - rows.start)
                 owners, pieces, starts, chunks = [], [], [], []
                 for row, ids in enumerate(tokenizer.encode(part.column(1))):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pairloom.llm.sampling import draw_per_class, fit_logistic, hash_share, logistic
-from pairloom.llm.words import mix, row_slices, text_bytes
+from pairloom.llm.words import SLICE_BYTES, mix, row_slices, text_bytes
 from pairloom.session import materialize, read_table
 
 LABELLED_PER_CLASS = 3000
@@ -31,7 +31,6 @@ ROUNDS = 4
 EXCHANGED = 150  # documents that each view labels for the other in a round
 RUN_BUCKETS = 256
 KEEP_FROM = 0.3  # a document must look clearly bad to be rejected
-SLICE_BYTES = 1 << 19  # text looked at at once; the views need up to sixty bytes of working arrays for each of its bytes
 _NAMES = 16  # hash buckets for languages and for sources
 _TEXT_WIDTH, _PAGE_WIDTH = RUN_BUCKETS + 2, 7 + 2 * _NAMES
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pairloom.llm.words import LOWER, row_slices, text_bytes
+from pairloom.llm.words import LOWER, SLICE_BYTES, row_slices, text_bytes
 from pairloom.session import read_table
 
 
@@ -166,7 +166,7 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
-            for rows in row_slices(batch.column(1)):
+            for rows in row_slices(batch.column(1), SLICE_BYTES):
                 part = batch.slice(rows.start, rows.stop - rows.start)
                 spans = [[dict(zip(("kind", "start", "end"), span)) for span in found]
                          for found in scan_texts(part.column(1), rules)]
@@ -197,7 +197,7 @@ def mask_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, mask: st
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place = batch.schema.get_field_index("text")
-            for rows in row_slices(batch.column(place)):
+            for rows in row_slices(batch.column(place), SLICE_BYTES):
                 part = batch.slice(rows.start, rows.stop - rows.start)
                 texts, found = part.column(place).to_pylist(), scan_texts(part.column(place), rules)
                 changed = {row: masked(texts[row], spans) for row, spans in enumerate(found) if spans}

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 18  # bytes worked on at once, few enough for the arrays to stay in cache
+SLICE_BYTES = 1 << 19  # text looked at at once where each text stands alone; working arrays take up to sixty times as much
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 

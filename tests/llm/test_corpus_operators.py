@@ -5,11 +5,13 @@ import math
 import os
 import re
 import tracemalloc
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pairloom.llm import (
     embedding_neighbours, license_scan, minhash, mixing, packing, quality, secret_scan, sharding, topk, toxicity,
@@ -219,3 +221,20 @@ def test_scoring_quality_holds_little_beside_the_batch():
         assert tracemalloc.get_traced_memory()[1] < 50e6
     finally:
         tracemalloc.stop()
+
+
+@pytest.mark.parametrize("work", [lambda docs: minhash.sketch_texts(docs, 5), secret_scan.mask_secrets])
+def test_work_on_single_texts_holds_little_beside_the_batch(work):
+    schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType())])
+    documents = Mock(schema=schema)
+    documents.select.return_value = documents
+    work(documents)
+    in_task = documents.mapInArrow.call_args.args[0]
+    texts = pa.array(["some words of a made-up text " * 300] * 2000)  # 17 MB
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), texts], ["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in in_task(iter([batch]))) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 20e6
+    finally:
+        tracemalloc.stop()
