@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pairloom.llm.words import SLICE_BYTES, SPACES, hash_words, mix, row_slices, shingles
-from pairloom.operators.components import connected_components
+from pairloom.operators.components import connected_components, merge_components
 from pairloom.session import materialize, read_table
 
 COORDINATES = 32
@@ -38,6 +38,7 @@ MATCHES = 7  # at similarity 0.8, fewer coordinates agree for one pair in five m
 COLLISIONS = 4  # of a text's posted pairs, so many must be shared
 HUB_ROUNDS = 2
 BLOCK = 64  # members of a group that are compared with as many others at once
+NEAR_BLOCKS = 4  # so many neighbouring blocks meet first, and so many times as many in each further round
 LIST_BLOCK = 1024  # the same for members of a posting list, whose signatures are compared
 TILE_ROWS = 20_000  # members of several short lists that are handed to a task together
 _COLUMNS = 4096
@@ -137,22 +138,34 @@ def _agreeing(pairs: DataFrame, signatures: DataFrame, matches: int, percent: in
     return pairs.filter(near_sizes & (agree >= matches)).select("a", "b")
 
 
-def _deal_tiles(rows: DataFrame) -> DataFrame:
-    """Copy each row into the tiles (``low, high``) that compare its block with every block of its group.
+def _deal_tiles(rows: DataFrame, start: int = 0, end: int = 1 << 30) -> DataFrame:
+    """Copy each row into the tiles (``low, high``) that compare its block with other blocks of its group.
 
-    ``blocks`` is the number of blocks of the row's group.
+    ``blocks`` is the number of blocks of the row's group. Blocks meet if their
+    numbers differ by at least ``start`` and less than ``end``.
     """
+    first = F.greatest(F.lit(0).cast("long"), F.col("block") - (end - 1))
+    last = F.least(F.col("blocks") - 1, F.col("block") + (end - 1))
     return rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumn(
+        "other", F.explode(F.sequence(first, last))).filter(F.abs(F.col("block") - F.col("other")) >= start).withColumn(
         "low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
 
 
-def _one_link_each(ids: np.ndarray, components: np.ndarray, similar: np.ndarray) -> pd.DataFrame:
-    """Of the similar pairs in a square table, one ``a, b`` for every two components."""
-    parts, part = np.unique(components, return_inverse=True)
-    a, b = np.nonzero(similar & (part[:, None] < part[None, :]))
-    _, first = np.unique(part[a] * len(parts) + part[b], return_index=True)
-    return pd.DataFrame({"a": ids[a[first]], "b": ids[b[first]]})
+def _connecting_links(ids: np.ndarray, components: np.ndarray, similar: np.ndarray) -> pd.DataFrame:
+    """Links ``a, b`` that connect the components which similar pairs in a square table connect, as few as can be."""
+    parts, member, part = np.unique(components, return_index=True, return_inverse=True)
+    linked = np.eye(len(parts), dtype=bool)
+    a, b = np.nonzero(similar)
+    linked[part[a], part[b]] = True
+    root = np.full(len(parts), -1)
+    for start in range(len(parts)):
+        ahead = [start] if root[start] < 0 else []
+        while ahead:
+            reached = np.flatnonzero(linked[ahead.pop()] & (root < 0))
+            root[reached] = start
+            ahead.extend(reached)
+    joined = np.flatnonzero(root != np.arange(len(parts)))
+    return pd.DataFrame({"a": ids[member[root[joined]]], "b": ids[member[joined]]})
 
 
 def _agreeing_in_lists(members: DataFrame, signatures: DataFrame, matches: int, percent: int) -> DataFrame:
@@ -177,7 +190,7 @@ def _agreeing_in_lists(members: DataFrame, signatures: DataFrame, matches: int,
             for values in signature[rows].T:
                 agree += values[:, None] == values
             near = 100 * np.minimum(size[:, None], size) >= percent * np.maximum(size[:, None], size)
-            found.append(_one_link_each(ids[rows], components[rows], near & (agree >= matches)))
+            found.append(_connecting_links(ids[rows], components[rows], near & (agree >= matches)))
         return pd.concat(found).drop_duplicates()
 
     kind = signatures.schema["doc_id"].dataType
@@ -189,24 +202,22 @@ def _meet(postings: DataFrame, signatures: DataFrame, matches: int, percent: int
     """``id, component``: texts connected by agreeing signatures.
 
     Every list first compares its members with a hub, which connects large
-    groups with one comparison a member. Members of a list that are still apart
-    then meet each other.
+    groups with one comparison a member. The next round takes a hub from the
+    first component of each list and compares only the members outside of it.
+    Members of a list that are still apart then meet each other.
     """
-    agreeing, components = None, None
+    components = None
     for turn in range(HUB_ROUNDS):
         members = _with_component(postings, components)
         drawn = F.struct("component", F.xxhash64("doc_id", F.lit(turn)).alias("draw"), "doc_id")
-        lists = materialize(members.groupBy("pair").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high")).filter(
-            "low.component != high.component"), "lists")
-        apart = F.col("component") != F.col("low.component")
-        hub = F.when(apart, F.col("low.doc_id")).otherwise(F.col("high.doc_id"))
-        candidates = members.join(lists, "pair").select(
-            F.least("doc_id", hub).alias("a"), F.greatest("doc_id", hub).alias("b")).distinct()
+        lists = materialize(members.groupBy("pair").agg(F.min(drawn).alias("hub"), F.max("component").alias("last")).filter(
+            "hub.component != last").select("pair", "hub"), "lists")
+        candidates = members.join(lists, "pair").filter("component != hub.component").select(
+            F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct()
         found = materialize(_agreeing(candidates, signatures, matches, percent), "agreeing")
-        agreeing = found if agreeing is None else agreeing.union(found)
-        components = connected_components(agreeing)
+        components = connected_components(found) if components is None else merge_components(components, found)
     found = _agreeing_in_lists(_with_component(postings, components), signatures, matches, percent)
-    return connected_components(agreeing.union(materialize(found, "agreeing")))
+    return merge_components(components, materialize(found, "agreeing"))
 
 
 def _with_component(members: DataFrame, components: DataFrame | None) -> DataFrame:
@@ -235,17 +246,19 @@ def _similar_to_hub(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return pairs.mapInArrow(compare, T.StructType([pairs.schema["a"], pairs.schema["b"]]))
 
 
-def _similar_in_tiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``a, b`` that connect the components within each group, comparing all members on their whole sets.
+def _similar_in_tiles(texts: DataFrame, size: int, percent: int, start: int = 0, end: int = 1 << 30) -> DataFrame:
+    """Links ``a, b`` that connect the components within each group, comparing members on their whole sets.
 
     A group is dealt into blocks of about BLOCK members, and each pair of blocks
-    is compared by itself, so a task never holds a whole group. Of the links
-    between two components, one is returned.
+    is compared by itself, so a task never holds a whole group. Only blocks
+    whose numbers differ by ``start`` to ``end - 1`` are compared.
     """
     blocks = texts.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    tiles = _deal_tiles(texts.join(blocks, "group"))
+    tiles = _deal_tiles(texts.join(blocks, "group"), start, end)
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        if tile["component"].nunique() == 1:
+            return tile.iloc[:0][["doc_id", "component"]].set_axis(["a", "b"], axis=1)
         sets = shingles(hash_words(pa.array(tile["text"]), SPACES), size).sets()
         counts = np.array([len(x) for x in sets])
         owner = np.repeat(np.arange(len(sets)), counts)
@@ -261,7 +274,7 @@ def _similar_in_tiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
                 present[owner[first:last], column[first:last] - start] = 1
                 common += present @ present.T
         similar = 100 * common >= percent * (counts[:, None] + counts[None, :] - common)
-        return _one_link_each(tile["doc_id"].to_numpy(), tile["component"].to_numpy(), similar)
+        return _connecting_links(tile["doc_id"].to_numpy(), tile["component"].to_numpy(), similar)
 
     kind = texts.schema["doc_id"].dataType
     tiles = tiles.select("group", "low", "high", "doc_id", "component", "text").repartition("group", "low", "high")  # not by group alone
@@ -269,6 +282,27 @@ def _similar_in_tiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
         compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
 
 
+def _meet_in_groups(texts: DataFrame, components: DataFrame, size: int, percent: int) -> DataFrame:
+    """``components`` after all members of each group that are still apart have met on their whole sets.
+
+    Neighbouring blocks of a group meet first, more distant ones in later rounds.
+    What one round connects needs no further link, so the number of links grows
+    with the size of a group and not with its square.
+    """
+    start, end = 0, NEAR_BLOCKS
+    while True:
+        texts = _with_component(texts, components)
+        split = materialize(texts.groupBy("group").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("texts")).filter(
+            (F.col("low") != F.col("high")) & (F.col("texts") > start * BLOCK)).select("group"), "split")
+        if split.isEmpty():
+            return components
+        texts = texts.join(split, "group", "left_semi")
+        links = materialize(_similar_in_tiles(texts, size, percent, start, end), "links")
+        components, texts = merge_components(components, links), texts.drop("component")
+        start, end = end, end * NEAR_BLOCKS
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, coordinates: int = COORDINATES,
                     matches: int = MATCHES) -> DataFrame:
     """Groups of texts linked by a shingle-set similarity of ``percent`` or more.
@@ -294,11 +328,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, coor
     groups = _meet(postings, signatures, matches, percent).select(F.col("id").alias("doc_id"), F.col("component").alias("group"))
     texts = materialize(_only(documents, groups.select("doc_id")).join(groups, "doc_id"), "texts")
     links = materialize(_similar_to_hub(texts, size, percent), "links")
-    texts = _with_component(texts, connected_components(links))
-    split = materialize(texts.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
-        "low != high").select("group"), "split")
-    links = links.union(materialize(_similar_in_tiles(texts.join(split, "group", "left_semi"), size, percent), "links"))
-    classes = materialize(_with_component(classes, connected_components(links)).select("set_key", "component"), "classes")
+    components = _meet_in_groups(texts, connected_components(links), size, percent)
+    classes = materialize(_with_component(classes, components).select("set_key", "component"), "classes")
     return sketches.drop("signature").join(classes, "set_key", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pairloom.llm import (
     embedding_neighbours, license_scan, minhash, mixing, packing, quality, secret_scan, sharding, topk, toxicity,
 )
+from pairloom.operators.components import connected_components, merge_components
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, component string, size int"
 
@@ -59,6 +60,23 @@ def test_similar_texts_with_few_equal_coordinates_are_linked(spark):
     assert {r.component_id for r in minhash.near_duplicates(texts, size=1).collect()} == {1}
 
 
+def test_a_group_of_similar_texts_is_connected_by_few_links(spark):
+    words = " ".join(f"w{i}" for i in range(50))
+    texts = spark.createDataFrame([(0, i, i, f"{words} x{i}") for i in range(100)],
+                                  "group long, doc_id long, component long, text string")
+    links = minhash._similar_in_tiles(texts, 1, 80).collect()
+    assert len(links) <= 3 * 99  # three tiles of two blocks, not all 4,950 pairs
+    assert {r.component for r in connected_components(spark.createDataFrame(links)).collect()} == {0}
+
+
+def test_further_links_merge_components(spark):
+    first, further = [(9, 8), (8, 7), (3, 4), (20, 21)], [(9, 4), (30, 3), (40, 41), (5, 5)]
+    merged = merge_components(*(f(spark.createDataFrame(rows, "a long, b long")) for f, rows in (
+        (connected_components, first), (lambda links: links, further))))
+    assert sorted(map(tuple, merged.collect())) == [
+        (3, 3), (4, 3), (7, 3), (8, 3), (9, 3), (20, 20), (21, 20), (30, 3), (40, 40), (41, 40)]
+
+
 def test_secrets_and_licenses_of_whole_texts(documents):
     spans = {r.doc_id: [tuple(s) for s in r.spans] for r in secret_scan.find_secrets(documents).collect()}
     assert len(spans) == documents.count()
